@@ -1,9 +1,64 @@
-"""Streaming queries (being built)."""
+"""Streaming queries over the drawing tables, each run until the input is consumed.
 
+Every call starts a fresh query with its checkpoint and sink under new folders in the
+checkpoint directory, processes all available input, and returns the sink's contents.
+"""
 
-def _todo(spark, tables_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-streaming_recognition_counts = streaming_country_counts_by_distance = streaming_hourly_counts = _todo
-streaming_dedup_drawings = streaming_drawing_upsert = _todo
+from sketchrank.config import scratch_path
+from sketchrank.plans.batches import DrawingStore
+from sketchrank.sources.drawings import RECORD_COLUMNS
+from sketchrank.sources.tables import ARRIVAL, read_table, table_path
+from sketchrank.streaming import jobs
+from sketchrank.streaming.sinks import KeyedUpsertSink
+from sketchrank.streaming.sources import read_stream
+
+
+def _drawing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_stream(spark, table_path(tables_dir, "drawings"))
+
+
+def _run(spark: SparkSession, stream: DataFrame, keys: list[str], schema: str, name: str) -> DataFrame:
+    sink = KeyedUpsertSink(spark, scratch_path(spark, f"{name}-sink"), keys)
+    jobs.run_available(stream, sink, scratch_path(spark, f"{name}-checkpoint"))
+    return sink.read(schema)
+
+
+def streaming_recognition_counts(spark: SparkSession, tables_dir: str, word: str = "kite") -> DataFrame:
+    """Recognition counts of a word kept up to date as drawing records arrive."""
+    s = jobs.recognition_counts_stream(_drawing_stream(spark, tables_dir), word)
+    return _run(spark, s, ["outcome"], "outcome string, n bigint", "recognition-counts")
+
+
+def streaming_country_counts_by_distance(spark: SparkSession, tables_dir: str, word: str = "kite", distance: float = 100) -> DataFrame:
+    """Per-country counts of a word's drawings starting beyond a distance, as records arrive."""
+    s = jobs.country_counts_stream(_drawing_stream(spark, tables_dir), word, distance)
+    return _run(spark, s, ["countrycode"], "countrycode string, n bigint", "country-counts")
+
+
+def streaming_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drawings per UTC hour of event time, tolerating records up to four days late."""
+    s = jobs.hourly_counts(_drawing_stream(spark, tables_dir), "4 days")
+    return _run(
+        spark, s, ["window_start"], "window_start timestamp, drawings bigint, recognized bigint", "hourly-counts"
+    )
+
+
+def streaming_dedup_drawings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first arrival of every drawing key, re-sent records dropped."""
+    s = jobs.first_arrivals(_drawing_stream(spark, tables_dir), "key_id", RECORD_COLUMNS[1:])
+    schema = read_table(spark, tables_dir, "drawings").schema.simpleString()[7:-1]
+    return _run(spark, s, ["key_id"], schema, "first-arrivals").select(*RECORD_COLUMNS)
+
+
+def streaming_drawing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean drawing table after applying the stream of raw lines as upserts by key."""
+    store = DrawingStore(spark, scratch_path(spark, "drawing-store"))
+    store.create(read_table(spark, tables_dir, "drawings", arrival=True), F.col(ARRIVAL))
+    lines = read_stream(spark, table_path(tables_dir, "drawing_lines"))
+    jobs.upsert_lines(lines, store, scratch_path(spark, "upsert-checkpoint"), f"{store.path}/quarantine")
+    return store.current()

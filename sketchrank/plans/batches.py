@@ -123,19 +123,32 @@ class DrawingStore:
     def apply(self, lines: DataFrame, batch_id: int, order: F.Column, quarantine_path: str | None = None) -> DataFrame:
         """Apply one batch of raw lines; returns the batch's clean records.
 
-        The partition of this batch id is overwritten as a whole (dynamic partition
-        overwrite), so re-running a batch after a failure replaces its earlier attempt.
+        Lines that are not JSON objects, and records failing a cleaning rule, go to the
+        quarantine with their raw text and a reason. The partitions of this batch id are
+        overwritten as a whole (dynamic partition overwrite), so re-running a batch after
+        a failure replaces its earlier attempt instead of adding to it.
         """
-        parsed, bad = ingest_lines(lines)
-        if quarantine_path:
-            bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(quarantine_path)
-        rows = clean_batch_records(parsed, batch_id, order).withColumn("batch_id", F.lit(batch_id))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id"
-        ).parquet(self.batches_path)
-        return rows.drop("batch_id")
+        staged = lines.withColumn("raw_line", F.col("line")).withColumn("_order", order)
+        parsed = parse_drawing_lines(staged).persist()
+        try:
+            if quarantine_path:
+                bad = quarantined_lines(staged).select(
+                    F.col("raw_line").alias("line"), F.lit("unparseable").alias("reason")
+                ).unionByName(
+                    parsed.where(~F.col("clean")).select(
+                        F.col("raw_line").alias("line"), F.lit("unclean").alias("reason")
+                    )
+                )
+                _overwrite_batch(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_path)
+            rows = clean_batch_records(parsed, batch_id, F.col("_order"))
+            _overwrite_batch(rows.withColumn("batch_id", F.lit(batch_id)), self.batches_path)
+        finally:
+            parsed.unpersist()
+        return self.spark.read.parquet(f"{self.batches_path}/batch_id={batch_id}")
+
+
+def _overwrite_batch(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def write_partitioned_by_date(clean: DataFrame, path: str) -> None:

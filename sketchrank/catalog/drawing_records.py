@@ -246,13 +246,12 @@ def late_drawings(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 3
         "key_id", "event_time", seen.alias("max_seen")
     ).withColumn(
         "late_seconds",
-        F.unix_micros(F.col("max_seen")).cast("double") / 1e6
-        - F.unix_micros(F.col("event_time")).cast("double") / 1e6,
+        (F.unix_micros(F.col("max_seen")) - F.unix_micros(F.col("event_time"))).cast("double") / 1e6,
     )
     return late.where(F.col("late_seconds") > F.lit(float(max_lag_seconds)))
 
 
-def sample_drawings_by_word(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def sample_drawings_by_word(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 1) -> DataFrame:
     """A reproducible Bernoulli sample of clean records (one percent by default).
 
     Every clean row is kept independently with the same probability, so each word is

@@ -2,27 +2,32 @@
 
 Layout, chosen once and reused by every step:
 
-* Links ``src, dst, out_degree`` are hash-partitioned by ``src`` and checkpointed, so
-  each step joins them with ranks (also partitioned by page) without moving the links.
+* Links ``src, dst, out_degree`` are stored once as a table bucketed by ``src``, and every
+  step's ranks as a table bucketed by ``page`` with the same bucket count as the shuffle.
+  The join of links with ranks and the join of ranks with the summed contributions then
+  need no exchange: only the per-target sums move. (A checkpoint would not do: under
+  adaptive execution it forgets the partitioning, and the links would be shuffled again
+  in every step.)
 * Sources with a very large out-degree would make one partition hold a large share of
   all links. Their links are split off and spread evenly; the ranks of those few
   sources are broadcast to them. Their number is bounded by construction (at most
   ``HEAVY_FACTOR * partitions``), so the broadcast has a proven size bound.
 * Contributions are summed per target with partial aggregation, so a target with a huge
   in-degree (a hub) is combined inside each task before the shuffle.
-* Every step's ranks are checkpointed to the shared checkpoint folder: the plan does not
-  grow with the number of steps and a lost executor re-reads the checkpoint instead of
+* Every step's ranks are written to the shared checkpoint folder: the plan does not
+  grow with the number of steps and a lost executor re-reads the written step instead of
   recomputing earlier steps. Only one small row of step statistics reaches the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchrank.config import checkpoint_dir
+from sketchrank.config import scratch_path
 from sketchrank.functions.numeric import q5
 from sketchrank.operators.graph import DAMPING, out_degrees
 from sketchrank.sources.sinks import write_ranks
@@ -31,16 +36,52 @@ from sketchrank.sources.sinks import write_ranks
 HEAVY_FACTOR = 4
 
 
+class BucketedTables:
+    """Tables bucketed by one column, stored under a fresh folder of the checkpoint
+    directory and registered in the session catalog under unique names."""
+
+    def __init__(self, spark: SparkSession, buckets: int):
+        self.spark = spark
+        self.buckets = buckets
+        self.root = scratch_path(spark, "pagerank")
+        self.names: list[str] = []
+
+    def save(self, df: DataFrame, key: str, label: str) -> DataFrame:
+        name = f"sketchrank_{label}_{uuid.uuid4().hex}"
+        (
+            df.repartition(self.buckets, key)
+            .write.bucketBy(self.buckets, key)
+            .sortBy(key)
+            .option("path", f"{self.root}/{name}")
+            .saveAsTable(name)
+        )
+        self.names.append(name)
+        return self.spark.table(name)
+
+    def save_plain(self, df: DataFrame, label: str) -> DataFrame:
+        path = f"{self.root}/{label}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def release(self, keep: int = 0) -> None:
+        """Forget all but the newest ``keep`` catalog entries (the files stay)."""
+        drop = self.names[: len(self.names) - keep] if keep else list(self.names)
+        for name in drop:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        self.names = self.names[len(drop):]
+
+
 @dataclass
 class LinkLayout:
     """Links prepared once for many steps."""
 
-    light: DataFrame  # src, dst, out_degree; hash-partitioned by src, checkpointed
+    light: DataFrame  # src, dst, out_degree; bucketed by src
     heavy: DataFrame | None  # src, dst, out_degree of heavy sources, evenly spread
     heavy_sources: DataFrame | None  # src of heavy sources (bounded size)
-    pages: DataFrame  # page: every source, partitioned like ``light``
+    pages: DataFrame  # page: every source, bucketed like ``light``
     partitions: int
     n_pages: int
+    store: BucketedTables
 
 
 @dataclass
@@ -62,9 +103,9 @@ class RunResult:
 def prepare_links(edges: DataFrame, partitions: int | None = None) -> LinkLayout:
     """Build and store the link layout from ``src, dst`` edges."""
     spark = edges.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    degrees = out_degrees(edges).checkpoint()
+    store = BucketedTables(spark, n)
+    degrees = store.save(out_degrees(edges), "src", "degrees")
     totals = degrees.agg(
         F.coalesce(F.sum("out_degree"), F.lit(0)).alias("e"), F.count(F.lit(1)).alias("p")
     ).first()
@@ -72,26 +113,23 @@ def prepare_links(edges: DataFrame, partitions: int | None = None) -> LinkLayout
     threshold = max(1, n_edges // (HEAVY_FACTOR * n))
     heavy_sources = degrees.where(F.col("out_degree") > threshold).select("src")
     links = edges.join(degrees, "src")
-    has_heavy = heavy_sources.limit(1).count() > 0
-    if has_heavy:
+    if heavy_sources.limit(1).count() > 0:
+        # At most HEAVY_FACTOR * n sources can each hold more than 1 / (HEAVY_FACTOR * n)
+        # of the edges, so this table is small by construction.
+        heavy_sources = store.save_plain(heavy_sources, "heavy-sources")
         hs = F.broadcast(heavy_sources.withColumn("_h", F.lit(True)))
         marked = links.join(hs, "src", "left")
         light = marked.where(F.col("_h").isNull()).drop("_h")
-        heavy = marked.where(F.col("_h").isNotNull()).drop("_h").repartition(n).checkpoint()
-        heavy_sources = heavy_sources.checkpoint()
+        heavy = store.save_plain(marked.where(F.col("_h").isNotNull()).drop("_h").repartition(n), "heavy-links")
     else:
         light, heavy, heavy_sources = links, None, None
-    light = light.repartition(n, "src").checkpoint()
-    pages = degrees.select(F.col("src").alias("page")).repartition(n, "page").checkpoint()
-    return LinkLayout(light, heavy, heavy_sources, pages, n, n_pages)
-
-
-def _partitioned(ranks: DataFrame, n: int) -> DataFrame:
-    return ranks.select("page", "rank").repartition(n, "page")
+    light = store.save(light, "src", "links")
+    pages = degrees.select(F.col("src").alias("page"))
+    return LinkLayout(light, heavy, heavy_sources, pages, n, n_pages, store)
 
 
 def step(layout: LinkLayout, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """``page, rank, old_rank``: one update of ``ranks`` (partitioned by page)."""
+    """``page, rank, old_rank``: one update of ``ranks`` (bucketed by page)."""
     r = ranks.select(F.col("page").alias("src"), "rank")
     parts = [
         layout.light.join(r, "src").select(
@@ -139,17 +177,19 @@ def iterate(
     """Run steps ``first_step..max_step`` from ``start`` ranks (``page, rank`` over all pages).
 
     Stops after the first step in which every page moved strictly less than ``tol``
-    (when ``test_convergence``). Each step's ranks are checkpointed; with
-    ``ranks_output`` they are also written as ``page,rank`` text under ``step=<n>``;
-    ``on_step(step_no, ranks)`` lets callers save them elsewhere. An exception in a
-    step propagates: a failed step is never reported as converged.
+    (when ``test_convergence``). Each step's ranks are written as a bucketed table in
+    the checkpoint folder; with ``ranks_output`` they are also written as ``page,rank``
+    text under ``step=<n>``; ``on_step(step_no, ranks)`` lets callers save them
+    elsewhere. An exception in a step propagates: a failed step is never reported as
+    converged.
     """
-    ranks = _partitioned(start, layout.partitions).checkpoint()
+    store = layout.store
+    ranks = store.save(start.select("page", "rank"), "page", "ranks")
     history: list[StepStats] = []
     converged = False
     step_no = first_step - 1
     for step_no in range(first_step, max_step + 1):
-        stepped = step(layout, ranks, damping).checkpoint()
+        stepped = store.save(step(layout, ranks, damping), "page", "ranks")
         stats = _stats(stepped, step_no, tol)
         if stats.pages != layout.n_pages:
             raise RuntimeError(
@@ -157,6 +197,7 @@ def iterate(
             )
         history.append(stats)
         ranks = stepped.select("page", "rank")
+        store.release(keep=1)
         if ranks_output:
             write_ranks(ranks, f"{ranks_output.rstrip('/')}/step={step_no}")
         if on_step is not None:

@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sketchrank.config import scratch_path
@@ -46,11 +46,13 @@ class BucketedTables:
         self.root = scratch_path(spark, "pagerank")
         self.names: list[str] = []
 
-    def save(self, df: DataFrame, key: str, label: str) -> DataFrame:
+    def save(self, df: DataFrame, key: str, label: str, repartition: bool = True) -> DataFrame:
+        """Write ``df`` bucketed by ``key``; ``repartition=False`` when ``df`` is already
+        hash-partitioned by ``key`` (each task then writes its own buckets)."""
         name = f"sketchrank_{label}_{uuid.uuid4().hex}"
+        out = df.repartition(self.buckets, key) if repartition else df
         (
-            df.repartition(self.buckets, key)
-            .write.bucketBy(self.buckets, key)
+            out.write.bucketBy(self.buckets, key)
             .sortBy(key)
             .option("path", f"{self.root}/{name}")
             .saveAsTable(name)
@@ -154,12 +156,21 @@ def step(layout: LinkLayout, ranks: DataFrame, damping: float = DAMPING) -> Data
     return new
 
 
-def _stats(stepped: DataFrame, step_no: int, tol: float) -> StepStats:
-    row = stepped.agg(
-        F.max(F.abs(F.col("rank") - F.col("old_rank"))).alias("m"),
-        F.count_if(F.abs(F.col("rank") - F.col("old_rank")) < F.lit(float(tol))).alias("s"),
+def _observed(stepped: DataFrame, step_no: int, tol: float) -> tuple[DataFrame, Observation]:
+    """Attach the step statistics, gathered while the step is written (no extra job)."""
+    delta = F.abs(F.col("rank") - F.col("old_rank"))
+    obs = Observation(f"pagerank-step-{step_no}-{uuid.uuid4().hex}")
+    observed = stepped.observe(
+        obs,
+        F.max(delta).alias("m"),
+        F.count_if(delta < F.lit(float(tol))).alias("s"),
         F.count(F.lit(1)).alias("p"),
-    ).first()
+    )
+    return observed, obs
+
+
+def _stats(obs: Observation, step_no: int) -> StepStats:
+    row = obs.get
     return StepStats(step_no, row["m"], int(row["s"]), int(row["p"]))
 
 
@@ -189,8 +200,10 @@ def iterate(
     converged = False
     step_no = first_step - 1
     for step_no in range(first_step, max_step + 1):
-        stepped = store.save(step(layout, ranks, damping), "page", "ranks")
-        stats = _stats(stepped, step_no, tol)
+        observed, obs = _observed(step(layout, ranks, damping), step_no, tol)
+        # The step's output is already hash-partitioned by page (the join with the sums).
+        stepped = store.save(observed, "page", "ranks", repartition=False)
+        stats = _stats(obs, step_no)
         if stats.pages != layout.n_pages:
             raise RuntimeError(
                 f"step {step_no} produced {stats.pages} ranks for {layout.n_pages} pages"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sketchrank.catalog.sql_rules import CLEAN, DISTANCE, DRAWING_DATE, RECOGNIZED, X0, Y0
 from sketchrank.functions.dates import day_name, drawing_date, event_time, is_weekend
-from sketchrank.functions.geometry import bbox, n_points, n_strokes
+from sketchrank.functions.geometry import bbox, n_points, n_strokes, stroke_lengths
 from sketchrank.functions.validation import is_clean
 from sketchrank.operators.cleaning import (
     clean_records,
@@ -261,3 +261,34 @@ def sample_drawings_by_word(spark: SparkSession, tables_dir: str, fraction: floa
     d = _drawings(spark, tables_dir, arrival=True).where(is_clean())
     s = bernoulli_sample(d, fraction, seed, [f"{ARRIVAL}.file", f"{ARRIVAL}.row"])
     return s.select(*RECORD_COLUMNS)
+
+
+def stroke_length_by_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word of clean drawings: strokes and mean drawn length per stroke.
+
+    A stroke's length is the sum of the distances between its consecutive points.
+    """
+    d = clean_records(_drawings(spark, tables_dir)).where(F.col("drawing").isNotNull())
+    per_row = d.select(
+        "word",
+        F.size("drawing").alias("k"),
+        F.aggregate(stroke_lengths("drawing"), F.lit(0.0), lambda acc, v: acc + v).alias("len"),
+    )
+    agg = per_row.groupBy("word").agg(F.sum("k").cast("bigint").alias("strokes"), F.sum("len").alias("total"))
+    return agg.where(F.col("strokes") > 0).select(
+        "word", "strokes", (F.col("total") / F.col("strokes")).alias("avg_length")
+    )
+
+
+STROKE_LENGTH_BY_WORD_SQL = f"""
+WITH s AS (
+  SELECT word, unnest(drawing) AS st FROM drawings WHERE {CLEAN} AND drawing IS NOT NULL
+), l AS (
+  SELECT word, coalesce(list_sum([
+    sqrt(CAST((coalesce(st[1], [])[i + 1] - coalesce(st[1], [])[i]) AS DOUBLE) ** 2
+       + CAST((coalesce(st[2], [])[i + 1] - coalesce(st[2], [])[i]) AS DOUBLE) ** 2)
+    FOR i IN range(1, least(len(coalesce(st[1], [])), len(coalesce(st[2], []))))]), 0.0) AS len
+  FROM s
+)
+SELECT word, count(*) AS strokes, sum(len) / count(*) AS avg_length FROM l GROUP BY word
+"""

@@ -248,3 +248,15 @@ def pagerank_resume(spark: SparkSession, tables_dir: str, tol: float = 0.5, max_
         F.lit(result.iterations).cast("int").alias("iterations"),
         F.lit(result.converged).alias("converged"),
     )
+
+
+def rank_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ranked page of the current edge list: its newest saved rank, its converged rank
+    now, and the difference (null when the page was not saved)."""
+    saved = snapshot_step(_snapshots(spark, tables_dir), "max").groupBy("page").agg(
+        F.max("rank").alias("saved_rank")
+    )
+    current = _run(spark, tables_dir).ranks
+    return current.join(saved, "page", "left").select(
+        "page", "saved_rank", "rank", (F.col("rank") - F.col("saved_rank")).alias("drift")
+    )

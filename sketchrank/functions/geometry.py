@@ -67,3 +67,21 @@ def bbox(c: str | Column = "drawing") -> dict[str, Column]:
         "min_y": F.array_min(ys),
         "max_y": F.array_max(ys),
     }
+
+
+def stroke_lengths(c: str | Column = "drawing") -> Column:
+    """Drawn length of every stroke: the sum of its segment lengths, as doubles.
+
+    A stroke's points pair x and y by position, over the shorter of its two axes; a
+    stroke with fewer than two points has length 0.
+    """
+
+    def length(s: Column) -> Column:
+        xs = F.coalesce(F.get(s, 0), F.array().cast("array<int>"))
+        ys = F.coalesce(F.get(s, 1), F.array().cast("array<int>"))
+        n = F.least(F.size(xs), F.size(ys))
+        seg = lambda a: F.zip_with(F.slice(a, 2, n - 1), F.slice(a, 1, n - 1), lambda u, v: (u - v).cast("double"))
+        lengths = F.zip_with(seg(xs), seg(ys), lambda dx, dy: F.sqrt(dx * dx + dy * dy))
+        return F.when(n >= 2, F.aggregate(lengths, F.lit(0.0), lambda acc, v: acc + v)).otherwise(F.lit(0.0))
+
+    return F.transform(_col(c), length)

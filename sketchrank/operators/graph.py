@@ -168,9 +168,17 @@ def graph_profile(lines: DataFrame, line: str = "line") -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("is_src").isNull(), F.col("ins"))), F.lit(0)).cast("bigint").alias("edges_to_unranked"),
         F.count_if(F.col("is_src").isNotNull() & F.col("ins").isNull()).alias("ranked_without_inlinks"),
     )
-    out = line_counts.crossJoin(edge_counts).crossJoin(page_counts)
-    return out.select(
-        "lines", "malformed_lines", "edges", "distinct_edges",
-        (F.col("edges") - F.col("distinct_edges")).alias("duplicate_edges"),
-        "self_loops", "ranked_pages", "target_pages", "edges_to_unranked", "ranked_without_inlinks",
+    # Each block is one row; the edge and page blocks join the line counts as scalar subqueries.
+    e, p = edge_counts, page_counts
+    return line_counts.select(
+        "lines",
+        "malformed_lines",
+        e.select("edges").scalar().alias("edges"),
+        e.select("distinct_edges").scalar().alias("distinct_edges"),
+        e.select((F.col("edges") - F.col("distinct_edges")).alias("d")).scalar().alias("duplicate_edges"),
+        e.select("self_loops").scalar().alias("self_loops"),
+        p.select("ranked_pages").scalar().alias("ranked_pages"),
+        p.select("target_pages").scalar().alias("target_pages"),
+        p.select("edges_to_unranked").scalar().alias("edges_to_unranked"),
+        p.select("ranked_without_inlinks").scalar().alias("ranked_without_inlinks"),
     )

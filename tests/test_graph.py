@@ -150,3 +150,21 @@ def test_deltas_and_convergence_check(spark):
     assert (row.pages, row.settled, row.converged) == (3, 1, False)
     empty = graph.check_convergence(graph.rank_deltas(old.limit(0), new.limit(0))).first()
     assert (empty.pages, empty.settled, empty.converged) == (0, 0, True)
+
+
+def test_rank_drift_compares_converged_and_saved_ranks(spark):
+    from sketchrank.catalog import graph_queries
+
+    folder = tables("sf0.001")
+    drift = {r.page: r for r in graph_queries.rank_drift(spark, folder).collect()}
+    ranks = ranks_of(graph_queries.pagerank(spark, folder))
+    snaps = read_table(spark, folder, "rank_snapshots")
+    newest = snaps.agg(F.max("step")).first()[0]
+    saved = {r.page.strip(): r.rank for r in snaps.where(F.col("step") == newest).collect()}
+    assert set(drift) == set(ranks)
+    for p, r in drift.items():
+        assert r.rank == ranks[p]
+        assert r.saved_rank == saved.get(p)
+        assert (r.drift is None) == (p not in saved)
+        if r.drift is not None:
+            assert r.drift == pytest.approx(ranks[p] - saved[p])

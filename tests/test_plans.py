@@ -85,3 +85,12 @@ def test_pagerank_step_does_not_shuffle_links_or_ranks(spark, broadcast):
     # Only the per-target sums are exchanged: links and ranks are bucketed alike.
     assert text.count("Exchange hashpartitioning") == 1, text
     assert "Bucketed: true" in text
+
+
+def test_positions_are_dense_and_ordered_across_many_partitions(spark):
+    from sketchrank.operators.ordering import with_position
+
+    df = spark.range(0, 5000, numPartitions=7).selectExpr("cast(id * 7919 % 5003 as string) AS k")
+    got = with_position(df.repartition(11), ["k"]).collect()
+    assert sorted(r.position for r in got) == list(range(1, 5001))
+    assert [r.k for r in sorted(got, key=lambda r: r.position)] == sorted(r.k for r in got)

@@ -14,7 +14,8 @@ from sketchrank.operators.drawings import count_by, recognition_split
 from sketchrank.operators.ordering import top_n, top_n_per_group
 from sketchrank.operators.sketches import approx_distinct, frequent_items
 from sketchrank.plans import drawing_jobs
-from sketchrank.sources.sinks import numbered_lines
+from sketchrank.config import scratch_path
+from sketchrank.sources.sinks import numbered_lines, write_lines
 from sketchrank.sources.tables import read_table
 
 
@@ -55,9 +56,15 @@ WHERE outcome IS NOT NULL GROUP BY word, outcome
 
 
 def outcome_count_lines(spark: SparkSession, tables_dir: str, word: str = "kite") -> DataFrame:
-    """The recognition counts as ``outcome<TAB>n`` lines, numbered in outcome order."""
+    """The recognition counts as ``outcome<TAB>n`` lines, numbered in outcome order.
+
+    The lines are also written as one text file under a fresh folder of the checkpoint
+    directory (an existing path would be refused).
+    """
     counts = recognition_counts(spark, tables_dir, word)
-    return numbered_lines(counts, F.concat_ws("\t", "outcome", F.col("n").cast("string")), ["outcome"])
+    lines = numbered_lines(counts, F.concat_ws("\t", "outcome", F.col("n").cast("string")), ["outcome"])
+    write_lines(lines, scratch_path(spark, "outcome-lines"), single_file=True)
+    return lines
 
 
 OUTCOME_COUNT_LINES_SQL = f"""

@@ -12,7 +12,7 @@ from sketchrank.operators import graph
 from sketchrank.operators.ordering import top_n
 from sketchrank.plans import pagerank as pr
 from sketchrank.sources.ranks import snapshot_step
-from sketchrank.sources.sinks import numbered_lines
+from sketchrank.sources.sinks import numbered_lines, write_lines
 from sketchrank.sources.tables import read_table
 
 
@@ -191,7 +191,9 @@ FROM ({RANK_DELTAS_SQL})
 def rank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest saved ranks as ``page,rank`` lines with five decimals, numbered by page."""
     ranks = snapshot_step(_snapshots(spark, tables_dir), "max")
-    return numbered_lines(ranks, F.concat_ws(",", F.col("page"), fixed5("rank")), ["page"])
+    lines = numbered_lines(ranks, F.concat_ws(",", F.col("page"), fixed5("rank")), ["page"])
+    write_lines(lines, scratch_path(spark, "rank-lines"))
+    return lines
 
 
 RANK_LINES_SQL = f"""

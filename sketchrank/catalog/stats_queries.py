@@ -13,7 +13,8 @@ from sketchrank.operators.duplicates import differing_values, one_sided_keys, re
 from sketchrank.operators.stats import avg_strokes_by_country as avg_by_country
 from sketchrank.operators.stats import join_shapes_stats, typed_stats as type_stats
 from sketchrank.plans import drawing_jobs
-from sketchrank.sources.sinks import count_report
+from sketchrank.config import scratch_path
+from sketchrank.sources.sinks import count_report, write_lines
 from sketchrank.sources.tables import read_table
 
 
@@ -114,8 +115,11 @@ GROUP BY t.word, s.countrycode
 
 
 def country_count_report(spark: SparkSession, tables_dir: str, word: str = "kite", max_strokes: float = 10) -> DataFrame:
-    """The unrecognized-by-country counts as ``country,n`` lines, or one line ``0``."""
-    return count_report(unrecognized_by_country(spark, tables_dir, word, max_strokes), "countrycode")
+    """The unrecognized-by-country counts as ``country,n`` lines, or one line ``0``; the
+    lines are also written as text under a fresh folder of the checkpoint directory."""
+    report = count_report(unrecognized_by_country(spark, tables_dir, word, max_strokes), "countrycode")
+    write_lines(report, scratch_path(spark, "country-report"), single_file=True)
+    return report
 
 
 COUNTRY_COUNT_REPORT_SQL = f"""

@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sketchrank.config import scratch_path
@@ -156,21 +156,14 @@ def step(layout: LinkLayout, ranks: DataFrame, damping: float = DAMPING) -> Data
     return new
 
 
-def _observed(stepped: DataFrame, step_no: int, tol: float) -> tuple[DataFrame, Observation]:
-    """Attach the step statistics, gathered while the step is written (no extra job)."""
+def _stats(stepped: DataFrame, step_no: int, tol: float) -> StepStats:
+    """One row of statistics from the written step (a scan of one small table)."""
     delta = F.abs(F.col("rank") - F.col("old_rank"))
-    obs = Observation(f"pagerank-step-{step_no}-{uuid.uuid4().hex}")
-    observed = stepped.observe(
-        obs,
+    row = stepped.agg(
         F.max(delta).alias("m"),
         F.count_if(delta < F.lit(float(tol))).alias("s"),
         F.count(F.lit(1)).alias("p"),
-    )
-    return observed, obs
-
-
-def _stats(obs: Observation, step_no: int) -> StepStats:
-    row = obs.get
+    ).first()
     return StepStats(step_no, row["m"], int(row["s"]), int(row["p"]))
 
 
@@ -200,10 +193,9 @@ def iterate(
     converged = False
     step_no = first_step - 1
     for step_no in range(first_step, max_step + 1):
-        observed, obs = _observed(step(layout, ranks, damping), step_no, tol)
         # The step's output is already hash-partitioned by page (the join with the sums).
-        stepped = store.save(observed, "page", "ranks", repartition=False)
-        stats = _stats(obs, step_no)
+        stepped = store.save(step(layout, ranks, damping), "page", "ranks", repartition=False)
+        stats = _stats(stepped, step_no, tol)
         if stats.pages != layout.n_pages:
             raise RuntimeError(
                 f"step {step_no} produced {stats.pages} ranks for {layout.n_pages} pages"

@@ -22,7 +22,7 @@ def _drawing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stream(spark, table_path(tables_dir, "drawings"))
 
 
-def _run(spark: SparkSession, stream: DataFrame, keys: list[str], schema: str, name: str) -> DataFrame:
+def _run(spark: SparkSession, stream: DataFrame, keys: list[str], schema, name: str) -> DataFrame:
     sink = KeyedUpsertSink(spark, scratch_path(spark, f"{name}-sink"), keys)
     jobs.run_available(stream, sink, scratch_path(spark, f"{name}-checkpoint"))
     return sink.read(schema)
@@ -51,7 +51,7 @@ def streaming_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_dedup_drawings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first arrival of every drawing key, re-sent records dropped."""
     s = jobs.first_arrivals(_drawing_stream(spark, tables_dir), "key_id", RECORD_COLUMNS[1:])
-    schema = read_table(spark, tables_dir, "drawings").schema.simpleString()[7:-1]
+    schema = read_table(spark, tables_dir, "drawings").select(*RECORD_COLUMNS).schema
     return _run(spark, s, ["key_id"], schema, "first-arrivals").select(*RECORD_COLUMNS)
 
 

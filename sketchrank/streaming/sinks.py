@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class KeyedUpsertSink:
@@ -23,7 +24,8 @@ class KeyedUpsertSink:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(self.path)
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: str | StructType | None = None) -> DataFrame:
+        """Latest row per key; ``schema`` gives an empty result before any batch was written."""
         try:
             rows = self.spark.read.parquet(self.path)
         except Exception as exc:

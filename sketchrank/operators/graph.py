@@ -55,13 +55,14 @@ def inlink_counts(edges: DataFrame) -> DataFrame:
 def pages_without_inlinks(edges: DataFrame) -> DataFrame:
     """``page``: sources that no edge points to."""
     srcs = edges.select(F.col("src").alias("page")).distinct()
-    return srcs.join(edges.select(F.col("dst").alias("page")), "page", "left_anti")
+    # Distinct targets first: a hub target then costs one row, not all its in-links.
+    return srcs.join(edges.select(F.col("dst").alias("page")).distinct(), "page", "left_anti")
 
 
 def unranked_targets(edges: DataFrame) -> DataFrame:
     """``page, inlinks``: targets that are no edge's source, with their in-link count."""
     ins = edges.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("inlinks"))
-    return ins.join(edges.select(F.col("src").alias("page")), "page", "left_anti")
+    return ins.join(edges.select(F.col("src").alias("page")).distinct(), "page", "left_anti")
 
 
 def build_adjacency(edges: DataFrame) -> DataFrame:

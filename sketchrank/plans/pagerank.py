@@ -113,19 +113,20 @@ def prepare_links(edges: DataFrame, partitions: int | None = None) -> LinkLayout
     ).first()
     n_edges, n_pages = int(totals["e"]), int(totals["p"])
     threshold = max(1, n_edges // (HEAVY_FACTOR * n))
-    heavy_sources = degrees.where(F.col("out_degree") > threshold).select("src")
-    links = edges.join(degrees, "src")
-    if heavy_sources.limit(1).count() > 0:
+    heavy_degrees = degrees.where(F.col("out_degree") > threshold)
+    if heavy_degrees.limit(1).count() > 0:
         # At most HEAVY_FACTOR * n sources can each hold more than 1 / (HEAVY_FACTOR * n)
-        # of the edges, so this table is small by construction.
-        heavy_sources = store.save_plain(heavy_sources, "heavy-sources")
-        hs = F.broadcast(heavy_sources.withColumn("_h", F.lit(True)))
-        marked = links.join(hs, "src", "left")
-        light = marked.where(F.col("_h").isNull()).drop("_h")
-        heavy = store.save_plain(marked.where(F.col("_h").isNotNull()).drop("_h").repartition(n), "heavy-links")
+        # of the edges, so this table is small by construction and safe to broadcast.
+        # Heavy sources are split off before any join on src, so no join ever gathers
+        # one of them in a single task.
+        heavy_degrees = store.save_plain(heavy_degrees, "heavy-sources")
+        hb = F.broadcast(heavy_degrees)
+        heavy = store.save_plain(edges.join(hb, "src").repartition(n), "heavy-links")
+        heavy_sources = heavy_degrees.select("src")
+        light_edges = edges.join(hb.select("src"), "src", "left_anti")
     else:
-        light, heavy, heavy_sources = links, None, None
-    light = store.save(light, "src", "links")
+        heavy, heavy_sources, light_edges = None, None, edges
+    light = store.save(light_edges.join(degrees, "src"), "src", "links")
     pages = degrees.select(F.col("src").alias("page"))
     return LinkLayout(light, heavy, heavy_sources, pages, n, n_pages, store)
 

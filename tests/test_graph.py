@@ -168,3 +168,20 @@ def test_rank_drift_compares_converged_and_saved_ranks(spark):
         assert (r.drift is None) == (p not in saved)
         if r.drift is not None:
             assert r.drift == pytest.approx(ranks[p] - saved[p])
+
+
+def test_source_with_a_third_of_all_edges(spark):
+    lines = read_table(spark, tables("sf0.001"), "link_lines")
+    base = [(r.src, r.dst) for r in graph.parse_link_lines(lines).collect()]
+    targets = sorted({d for _, d in base})
+    hot = [("hot", targets[i % len(targets)]) for i in range(len(base) // 2)]
+    edge_list = base + hot + [(targets[0], "hot")]
+    edges = spark.createDataFrame(edge_list, "src string, dst string").repartition(4)
+    layout = pr.prepare_links(edges, partitions=4)
+    assert layout.heavy is not None
+    assert [r.src for r in layout.heavy_sources.collect()] == ["hot"]
+    got = pr.iterate(layout, layout.pages.withColumn("rank", F.lit(1.0)))
+    want, steps, conv = brute_force(edge_list)
+    assert (got.iterations, got.converged) == (steps, conv)
+    g = ranks_of(got.ranks)
+    assert set(g) == set(want) and max(abs(g[p] - want[p]) for p in want) <= 1e-5

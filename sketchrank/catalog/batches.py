@@ -37,22 +37,27 @@ def ingest_drawing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _store_with_batch(spark: SparkSession, tables_dir: str) -> tuple[DrawingStore, DataFrame, DataFrame]:
-    """A new store holding the clean drawings, the current rows before the batch, and the
-    batch's clean rows after applying it."""
+def _new_store(spark: SparkSession, tables_dir: str) -> DrawingStore:
+    """A new drawing store whose base holds the clean records of the drawing table.
+
+    The input folder is read-only, so each call stores its own base copy; a deployed
+    store is created once and then only receives batches.
+    """
     store = DrawingStore(spark, scratch_path(spark, "drawing-store"))
-    drawings = read_table(spark, tables_dir, "drawings", arrival=True)
-    store.create(drawings, F.col(ARRIVAL))
-    before = store.current()
-    lines = read_table(spark, tables_dir, "drawing_lines", arrival=True)
-    if BATCH_ID not in store.applied_batches():
-        store.apply(lines, BATCH_ID, F.col(ARRIVAL), quarantine_path=f"{store.path}/quarantine")
-    return store, before, lines
+    store.create(read_table(spark, tables_dir, "drawings", arrival=True), F.col(ARRIVAL))
+    return store
 
 
 def merge_drawing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The drawing table after upserting the batch's clean records: one row per key."""
-    store, _, _ = _store_with_batch(spark, tables_dir)
+    """The drawing table after upserting the batch's clean records: one row per key.
+
+    The batch is applied under its batch id unless that id is already committed, so a
+    restarted job does not apply it twice.
+    """
+    store = _new_store(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "drawing_lines", arrival=True)
+    if BATCH_ID not in store.applied_batches():
+        store.apply(lines, BATCH_ID, F.col(ARRIVAL), quarantine_path=f"{store.path}/quarantine")
     return store.current()
 
 
@@ -62,9 +67,7 @@ def incremental_country_counts(spark: SparkSession, tables_dir: str) -> DataFram
     Counts before the batch are stored; the update subtracts the replaced records of the
     changed keys and adds their new records, without recounting the table.
     """
-    store = DrawingStore(spark, scratch_path(spark, "drawing-store"))
-    drawings = read_table(spark, tables_dir, "drawings", arrival=True)
-    store.create(drawings, F.col(ARRIVAL))
+    store = _new_store(spark, tables_dir)
     before = store.current()
     counts_path = scratch_path(spark, "country-counts")
     country_counts(before).write.parquet(counts_path)

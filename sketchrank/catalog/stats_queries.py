@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchrank.catalog.sql_rules import STATS_FLAG, STATS_NUMBER, TYPED_STATS, q5
+from sketchrank.catalog.sql_rules import TYPED_STATS, q5
 from sketchrank.functions.geometry import n_strokes
 from sketchrank.functions.stats_typing import stats_number
 from sketchrank.operators.duplicates import differing_values, one_sided_keys, repeated_keys

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sketchrank.functions.validation import is_clean, recognized_from_text
+from sketchrank.functions.validation import (
+    recognized_from_text,
+    valid_countrycode,
+    valid_key_id,
+    valid_recognized,
+    valid_word,
+)
 
 STROKES = T.ArrayType(T.ArrayType(T.ArrayType(T.IntegerType())))
 
@@ -84,13 +90,6 @@ def parse_drawing_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def is_clean_raw(struct_col: str) -> Column:
     """Cleaning rules over a struct column holding raw record fields."""
-    from sketchrank.functions.validation import (
-        valid_countrycode,
-        valid_key_id,
-        valid_recognized,
-        valid_word,
-    )
-
     return (
         valid_word(F.col(f"{struct_col}.word"))
         & valid_countrycode(F.col(f"{struct_col}.countrycode"))
@@ -106,6 +105,6 @@ def quarantined_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 __all__ = [
-    "DRAWING_RECORD_SCHEMA", "RECORD_COLUMNS", "STROKES", "is_clean", "parse_drawing_lines",
+    "DRAWING_RECORD_SCHEMA", "RECORD_COLUMNS", "STROKES", "is_clean_raw", "parse_drawing_lines",
     "quarantined_lines", "read_drawings", "read_drawings_ndjson_lines",
 ]

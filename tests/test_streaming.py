@@ -5,11 +5,9 @@ import os
 import re
 from collections import Counter
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
-from sketchrank.catalog import batches, drawing_counts, drawing_records, streams
+from sketchrank.catalog import batches, drawing_counts, streams
 from sketchrank.streaming import KeyedUpsertSink, jobs, read_stream
 from tests.conftest import tables
 

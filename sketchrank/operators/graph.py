@@ -87,25 +87,51 @@ def with_out_degree(edges: DataFrame) -> DataFrame:
     return edges.join(out_degrees(edges), "src")
 
 
-def contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``page, contribution``: ``rank(src) / out_degree(src)`` sent along each link.
+def attach_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``src, dst, out_degree, rank``: each link with its source's current rank.
 
-    Sources without a rank send nothing.
+    Sources without a rank drop out. The planner picks the join strategy from the sizes
+    it sees at run time.
     """
-    r = ranks.select(F.col("page").alias("src"), "rank")
-    return links.join(r, "src").select(
+    return links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
+
+
+def spread_rank(ranked_links: DataFrame) -> DataFrame:
+    """``page, contribution``: each link carries ``rank / out_degree`` to its target."""
+    return ranked_links.select(
         F.col("dst").alias("page"), (F.col("rank") / F.col("out_degree")).alias("contribution")
     )
 
 
+def contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``page, contribution`` sent along every link whose source has a rank."""
+    return spread_rank(attach_ranks(links, ranks))
+
+
+def keep_ranked_targets(contribs: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Contributions to pages that have a rank; the rest is lost."""
+    return contribs.join(ranks.select("page"), "page", "left_semi")
+
+
+def seed_contributions(contribs: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Adds a zero contribution for every ranked page, so pages without in-links remain."""
+    return contribs.unionByName(ranks.select("page", F.lit(0.0).alias("contribution")))
+
+
+def sum_contributions(contribs: DataFrame) -> DataFrame:
+    """``page, total``: incoming rank per page, summed partially before the shuffle."""
+    return contribs.groupBy("page").agg(F.sum("contribution").alias("total"))
+
+
 def contribution_totals(links: DataFrame, ranks: DataFrame) -> DataFrame:
     """``page, total``: rank received by each ranked page, 0.0 without in-links.
 
     Contributions are summed per target before the join back to the ranked pages, and
-    the sum aggregates partially, so a target with a huge in-degree stays cheap.
-    Contributions to pages without a rank are dropped by the left join from ``ranks``.
+    the sum aggregates partially, so a target with a huge in-degree stays cheap. The
+    left join from ``ranks`` both drops contributions to unranked pages and keeps
+    ranked pages without in-links (at 0.0), in one join.
     """
-    sums = contributions(links, ranks).groupBy("page").agg(F.sum("contribution").alias("total"))
+    sums = sum_contributions(contributions(links, ranks))
     return ranks.select("page").join(sums, "page", "left").select(
         "page", F.coalesce("total", F.lit(0.0)).alias("total")
     )

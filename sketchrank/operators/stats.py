@@ -41,6 +41,21 @@ def shape_counts(shapes: DataFrame) -> DataFrame:
     )
 
 
+def filter_strokes_below(typed: DataFrame, max_strokes: float) -> DataFrame:
+    """Typed statistics rows whose stroke count is strictly below ``max_strokes``."""
+    return typed.where(F.col("Total_Strokes") < F.lit(float(max_strokes)))
+
+
+def count_known_countries(pairs: DataFrame) -> DataFrame:
+    """``countrycode, n``: joined rows per non-null country code."""
+    return pairs.groupBy("countrycode").agg(F.count("countrycode").alias("n")).where(F.col("n") > 0)
+
+
+def avg_strokes(typed: DataFrame) -> DataFrame:
+    """``avg_strokes``: mean of non-null stroke counts, 0.0 when there are none."""
+    return typed.agg(F.coalesce(F.avg("Total_Strokes"), F.lit(0.0)).alias("avg_strokes"))
+
+
 def unrecognized_below(typed: DataFrame, max_strokes: float, word: str | None = None) -> DataFrame:
     """Typed statistics rows that are unrecognized and strictly below ``max_strokes``."""
     cond = (F.col("recognized") == F.lit(False)) & (F.col("Total_Strokes") < F.lit(float(max_strokes)))

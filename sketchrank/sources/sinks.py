@@ -47,3 +47,14 @@ def count_report(counts: DataFrame, key: str = "countrycode") -> DataFrame:
         F.lit(1).alias("position"), F.lit("0").alias("line")
     ).join(lines.select(F.lit(1).alias("position")).limit(1), "position", "left_anti")
     return lines.unionByName(empty)
+
+
+def save_adjacency(adjacency: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store an adjacency table (``src, links``) once and return the stored table."""
+    adjacency.write.mode(mode).parquet(path)
+    return adjacency.sparkSession.read.parquet(path)
+
+
+def with_fixed5(df: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_text``: the value rounded to five decimals as text (null as 0)."""
+    return df.withColumn(f"{column}_text", fixed5(column))

@@ -185,3 +185,23 @@ def test_source_with_a_third_of_all_edges(spark):
     assert (got.iterations, got.converged) == (steps, conv)
     g = ranks_of(got.ranks)
     assert set(g) == set(want) and max(abs(g[p] - want[p]) for p in want) <= 1e-5
+
+
+def test_step_parts_compose_to_the_step(spark, edges):
+    links = graph.with_out_degree(edges)
+    ranks = graph.init_ranks(edges)
+    parts = graph.sum_contributions(
+        graph.seed_contributions(graph.keep_ranked_targets(graph.spread_rank(graph.attach_ranks(links, ranks)), ranks), ranks)
+    )
+    assert ranks_of(graph.apply_damping(parts)) == ranks_of(graph.pagerank_step(links, ranks))
+    assert ranks_of(graph.explode_links(graph.build_adjacency(edges)).transform(
+        lambda l: graph.pagerank_step(l, ranks))) == pytest.approx(EDGE_STEPS[1])
+
+
+def test_strict_edge_reading_fails_on_a_bad_line(spark, workdir):
+    from sketchrank.sources import read_edges
+
+    path = write_text(workdir, "bad-edges.txt", EDGES_TEXT + "one-token\n")
+    assert read_edges(spark, path).count() == 9
+    with pytest.raises(Exception):
+        read_edges(spark, path, strict=True).collect()

@@ -1,6 +1,6 @@
 """SQL fragments (DuckDB dialect) for the cleaning rules and derived values.
 
-They mirror ``sketchrank.functions`` and are spliced into the reference SQL of queries.
+They mirror ``sketchrank.functions`` and are spliced into the DuckDB statements that restate queries.
 """
 
 # A drawing record is clean: word, country code, key and recognized text all valid.

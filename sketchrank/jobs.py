@@ -1,4 +1,4 @@
-"""Command-line jobs, one per original task, run with ``spark-submit`` or ``python -m``.
+"""Command-line jobs for the four drawing questions and PageRank, run with ``spark-submit`` or ``python -m``.
 
     python -m sketchrank.jobs recognition-counts <input.ndjson> <output> <word>
     python -m sketchrank.jobs country-counts <input.ndjson> <output> <word> <distance> [--clean]
@@ -7,7 +7,7 @@
     python -m sketchrank.jobs pagerank <edges> <output> [--tol 0.5] [--max-iter 100]
 
 Output folders are refused when they already exist. The CSV jobs print their lines to
-standard output, as the original scripts did.
+standard output.
 """
 
 from __future__ import annotations

@@ -275,7 +275,7 @@ def pagerank_resume(
 
     ``snapshots``: ``page, rank, step``. With ``save_to``, every new step is appended as
     a ``step=<n>`` partition of a Parquet table there; passing the union of the
-    original snapshots and that table to a later call resumes again.
+    given snapshots and that table to a later call resumes again.
     """
     from sketchrank.functions.stats_typing import trimmed
 

@@ -1,4 +1,4 @@
-"""Text outputs in the formats the original jobs printed.
+"""Text outputs: ``key<TAB>n`` counts, ``page,rank`` lines and ``country,n`` reports.
 
 All writers refuse an existing output path unless told otherwise, as a MapReduce job
 does. Line numbering is computed in a distributed way (``operators.ordering``).

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force versions over the tables."""
+"""Queries without an equivalent SQL statement, checked against brute-force versions over the tables."""
 
 import datetime as dt
 import math

@@ -205,3 +205,40 @@ def test_strict_edge_reading_fails_on_a_bad_line(spark, workdir):
     assert read_edges(spark, path).count() == 9
     with pytest.raises(Exception):
         read_edges(spark, path, strict=True).collect()
+
+
+def test_resume_on_saved_snapshots_matches_model(spark):
+    import math
+
+    from sketchrank.catalog import graph_queries
+
+    folder = tables("sf0.01")
+    edge_list = [(r.src, r.dst) for r in graph.parse_link_lines(read_table(spark, folder, "link_lines")).collect()]
+    out = {}
+    for s, d in edge_list:
+        out.setdefault(s, []).append(d)
+    saved = {}
+    for r in read_table(spark, folder, "rank_snapshots").collect():
+        if r.page.strip() in out:
+            saved.setdefault(r.step, {})[r.page.strip()] = r.rank
+    complete = [s for s, pages in saved.items() if len(pages) == len(out)]
+    start = max(complete) if complete else max(saved)
+    ranks = {p: saved[start].get(p, 1.0) for p in out}
+    step, converged = start, False
+    while step < 100:
+        step += 1
+        total = {p: 0.0 for p in ranks}
+        for s, targets in out.items():
+            for d in targets:
+                if d in total:
+                    total[d] += ranks[s] / len(targets)
+        new = {p: math.floor((0.15 + 0.85 * total[p]) * 100000 + 0.500001) / 100000 for p in ranks}
+        done = all(abs(new[p] - ranks[p]) < 0.5 for p in ranks)
+        ranks = new
+        if done:
+            converged = True
+            break
+    got = graph_queries.pagerank_resume(spark, folder).collect()
+    assert {(r.iterations, r.converged) for r in got} == {(step, converged)}
+    g = {r.page: r.rank for r in got}
+    assert set(g) == set(ranks) and max(abs(g[p] - ranks[p]) for p in ranks) <= 1e-5

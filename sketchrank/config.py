@@ -34,3 +34,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for a job's working tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/sketchrank/{name}-{uuid.uuid4().hex}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    hpath, fs = _fs_path(spark, path)
+    return fs.exists(hpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a file."""
+    hpath, fs = _fs_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    hpath, fs = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sketchrank.config import child_names
 from sketchrank.functions.validation import is_clean, recognized_from_text
 from sketchrank.operators.ordering import latest_per_key
 from sketchrank.sources.drawings import RECORD_COLUMNS, parse_drawing_lines, quarantined_lines
@@ -95,30 +96,17 @@ class DrawingStore:
 
     def records(self) -> DataFrame:
         base = self.spark.read.parquet(self.base_path)
-        try:
-            batches = self.spark.read.parquet(self.batches_path).drop("batch_id")
-        except Exception as exc:  # no batch applied yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
+        if not self.applied_batches():
             return base
-        return base.unionByName(batches)
+        return base.unionByName(self.spark.read.parquet(self.batches_path).drop("batch_id"))
 
     def current(self) -> DataFrame:
         return current_records(self.records())
 
     def applied_batches(self) -> set[int]:
         """Batch ids whose write committed (their partition folder exists)."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.batches_path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return set()
-        done = set()
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.startswith("batch_id="):
-                done.add(int(name.split("=", 1)[1]))
-        return done
+        names = child_names(self.spark, self.batches_path)
+        return {int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")}
 
     def apply(self, lines: DataFrame, batch_id: int, order: F.Column, quarantine_path: str | None = None) -> DataFrame:
         """Apply one batch of raw lines; returns the batch's clean records.

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sketchrank.config import child_names
+
 
 class KeyedUpsertSink:
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
@@ -26,12 +28,9 @@ class KeyedUpsertSink:
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """Latest row per key; ``schema`` gives an empty result before any batch was written."""
-        try:
-            rows = self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if schema is not None and ("PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
-                return self.spark.createDataFrame([], schema)
-            raise
+        if schema is not None and not any(n.startswith("batch_id=") for n in child_names(self.spark, self.path)):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.parquet(self.path)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")

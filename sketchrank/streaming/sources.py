@@ -4,20 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sketchrank.config import is_file
 from sketchrank.sources.tables import with_arrival
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def _stream_path(spark: SparkSession, path: str) -> str:
     # The streaming file source lists a directory; a single file is addressed by a glob
     # that matches only itself.
-    if _is_file(spark, path) and not any(ch in path for ch in "*?[{"):
+    if is_file(spark, path) and not any(ch in path for ch in "*?[{"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 

@@ -93,3 +93,8 @@ def test_upsert_stream_equals_batch_merge(spark):
     folder = tables(SCALE)
     assert as_set(streams.streaming_drawing_upsert(spark, folder).drop("drawing")) == as_set(
         batches.merge_drawing_batch(spark, folder).drop("drawing"))
+
+
+def test_empty_sink_reads_as_empty_table(spark, workdir):
+    sink = KeyedUpsertSink(spark, os.path.join(workdir, "never-written"), ["outcome"])
+    assert sink.read("outcome string, n bigint").count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sketchrank.functions.dates import event_time
 from sketchrank.operators.cleaning import clean_records
@@ -55,6 +56,18 @@ def first_arrivals(records: DataFrame, key: str, columns: list[str]) -> DataFram
     return agg.select(key, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
+def start(stream: DataFrame, sink: KeyedUpsertSink, checkpoint: str, processing_time: str = "1 minute",
+          output_mode: str = "update") -> StreamingQuery:
+    """Run continuously, one micro-batch per ``processing_time``; returns the running query."""
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(sink.write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=processing_time)
+        .start()
+    )
+
+
 def run_available(stream: DataFrame, sink: KeyedUpsertSink, checkpoint: str, output_mode: str = "update") -> None:
     """Process everything available now, then stop; state and progress stay in ``checkpoint``."""
     q = (
@@ -88,5 +101,5 @@ def upsert_lines(lines: DataFrame, store: DrawingStore, checkpoint: str, quarant
 
 __all__ = [
     "country_counts_stream", "first_arrivals", "hourly_counts",
-    "recognition_counts_stream", "run_available", "upsert_lines",
+    "recognition_counts_stream", "run_available", "start", "upsert_lines",
 ]

@@ -98,3 +98,14 @@ def test_upsert_stream_equals_batch_merge(spark):
 def test_empty_sink_reads_as_empty_table(spark, workdir):
     sink = KeyedUpsertSink(spark, os.path.join(workdir, "never-written"), ["outcome"])
     assert sink.read("outcome string, n bigint").count() == 0
+
+
+def test_continuous_run_reaches_the_batch_result(spark, workdir):
+    sink = KeyedUpsertSink(spark, os.path.join(workdir, "sink"), ["countrycode"])
+    stream = jobs.country_counts_stream(read_stream(spark, f"{tables(SCALE)}/drawings.parquet"), "kite", 100)
+    q = jobs.start(stream, sink, os.path.join(workdir, "ckpt"), processing_time="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert as_set(sink.read()) == as_set(drawing_counts.country_counts_by_distance(spark, tables(SCALE)))

@@ -14,10 +14,11 @@ from sketchrank.streaming.jobs import (
     recognition_counts_stream,
     country_counts_stream,
     run_available,
+    start,
     upsert_lines,
 )
 
 __all__ = [
     "KeyedUpsertSink", "read_stream", "first_arrivals", "hourly_counts",
-    "recognition_counts_stream", "country_counts_stream", "run_available", "upsert_lines",
+    "recognition_counts_stream", "country_counts_stream", "run_available", "start", "upsert_lines",
 ]

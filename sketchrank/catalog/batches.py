@@ -68,24 +68,19 @@ def incremental_country_counts(spark: SparkSession, tables_dir: str) -> DataFram
     changed keys and adds their new records, without recounting the table.
     """
     store = _new_store(spark, tables_dir)
-    before = store.current()
     counts_path = scratch_path(spark, "country-counts")
-    country_counts(before).write.parquet(counts_path)
+    country_counts(store.current()).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
 
     lines = read_table(spark, tables_dir, "drawing_lines", arrival=True)
-    batch = store.apply(lines, BATCH_ID, F.col(ARRIVAL))
-    changed = batch.select("key_id").distinct()
-    replaced = before.join(changed, "key_id", "left_semi")
-    added = store.current().join(changed, "key_id", "left_semi")
+    changed_path = scratch_path(spark, "changed-keys")
+    ingest_lines(lines)[0].where(F.col("clean")).select("key_id").distinct().write.parquet(changed_path)
+    changed = spark.read.parquet(changed_path)
+    # The changed keys' records as they are before the batch, stored before applying it.
+    before_path = scratch_path(spark, "replaced")
+    store.current_for(changed).write.parquet(before_path)
+    replaced = spark.read.parquet(before_path)
+
+    store.apply(lines, BATCH_ID, F.col(ARRIVAL))
+    added = store.current_for(changed)
     return update_country_counts(counts, replaced, added)
-
-
-def drawings_by_date_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean records written partitioned by drawing date, read back from the table."""
-    clean = clean_records(read_table(spark, tables_dir, "drawings")).select(
-        *RECORD_COLUMNS, drawing_date("timestamp").alias("drawing_date")
-    )
-    path = scratch_path(spark, "drawings-by-date")
-    write_partitioned_by_date(clean, path)
-    return spark.read.schema(clean.schema).parquet(path)

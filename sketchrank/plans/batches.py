@@ -103,6 +103,10 @@ class DrawingStore:
     def current(self) -> DataFrame:
         return current_records(self.records())
 
+    def current_for(self, keys: DataFrame) -> DataFrame:
+        """Current records of the given keys only (``keys``: a ``key_id`` column)."""
+        return current_records(self.records().join(keys, "key_id", "left_semi"))
+
     def applied_batches(self) -> set[int]:
         """Batch ids whose write committed (their partition folder exists)."""
         names = child_names(self.spark, self.batches_path)

@@ -262,3 +262,49 @@ def rank_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.join(saved, "page", "left").select(
         "page", "saved_rank", "rank", (F.col("rank") - F.col("saved_rank")).alias("drift")
     )
+
+
+def _unrolled_steps_sql(steps: int) -> str:
+    """DuckDB CTEs ``r0`` .. ``r<steps>``: the ranks after each step, and ``s``: all of them."""
+    parts = [
+        f"e AS ({EDGES})",
+        "d AS (SELECT src, count(*) AS od FROM e GROUP BY src)",
+        "r0 AS MATERIALIZED (SELECT src AS page, 1.0e0 AS rank FROM d)",
+    ]
+    for i in range(1, steps + 1):
+        parts.append(
+            f"r{i} AS MATERIALIZED (SELECT r.page, {q5('0.15e0 + 0.85e0 * coalesce(c.total, 0.0e0)')} AS rank "
+            f"FROM r{i - 1} r LEFT JOIN (SELECT e.dst AS page, sum(p.rank / d.od) AS total "
+            f"FROM e JOIN d ON e.src = d.src JOIN r{i - 1} p ON p.page = e.src GROUP BY e.dst) c "
+            f"ON r.page = c.page)"
+        )
+    union = " UNION ALL ".join(f"SELECT {i} AS step, page, rank FROM r{i}" for i in range(steps + 1))
+    parts.append(f"s AS ({union})")
+    return "WITH " + ",\n".join(parts)
+
+
+_CONVERGENCE_SQL = """,
+h AS (SELECT n.step, max(abs(n.rank - o.rank)) AS max_delta,
+             CAST(count_if(abs(n.rank - o.rank) < 0.5e0) AS BIGINT) AS settled, count(*) AS pages
+      FROM s n JOIN s o ON n.page = o.page AND o.step = n.step - 1 GROUP BY n.step),
+pick AS (SELECT coalesce(min(step) FILTER (WHERE settled = pages),
+                         CASE WHEN (SELECT count(*) FROM r0) = 0 THEN 1 ELSE 100 END) AS it,
+                coalesce(bool_or(settled = pages), (SELECT count(*) FROM r0) = 0) AS conv FROM h),
+final AS (SELECT s.page, s.rank, CAST(pick.it AS INTEGER) AS iterations, pick.conv AS converged
+          FROM s, pick WHERE s.step = pick.it)
+"""
+
+PAGERANK_FIXED_STEPS_SQL = _unrolled_steps_sql(5) + "\nSELECT page, rank FROM r5"
+
+PAGERANK_SQL = _unrolled_steps_sql(100) + _CONVERGENCE_SQL + "SELECT * FROM final"
+
+PAGERANK_CONVERGENCE_HISTORY_SQL = (
+    _unrolled_steps_sql(100) + _CONVERGENCE_SQL
+    + "SELECT CAST(h.step AS INTEGER) AS step, h.max_delta, h.settled FROM h, pick WHERE h.step <= pick.it"
+)
+
+TOP_RANKED_PAGES_SQL = (
+    _unrolled_steps_sql(100) + _CONVERGENCE_SQL
+    + "SELECT CAST(row_number() OVER (ORDER BY rank DESC, page COLLATE C) AS INTEGER) AS position, page, rank "
+    + "FROM final QUALIFY position <= 20"
+)

@@ -264,12 +264,16 @@ def rank_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _unrolled_steps_sql(steps: int) -> str:
-    """DuckDB CTEs ``r0`` .. ``r<steps>``: the ranks after each step, and ``s``: all of them."""
+def _unrolled_steps_sql(steps: int, start: list[str] | None = None) -> str:
+    """DuckDB CTEs ``r0`` .. ``r<steps>``: the ranks after each step, and ``s``: all of them.
+
+    ``start`` replaces the definition of ``r0`` (rank 1 for every source) with CTEs that
+    end in ``r0``.
+    """
     parts = [
         f"e AS ({EDGES})",
         "d AS (SELECT src, count(*) AS od FROM e GROUP BY src)",
-        "r0 AS MATERIALIZED (SELECT src AS page, 1.0e0 AS rank FROM d)",
+        *(start or ["r0 AS MATERIALIZED (SELECT src AS page, 1.0e0 AS rank FROM d)"]),
     ]
     for i in range(1, steps + 1):
         parts.append(
@@ -308,3 +312,27 @@ TOP_RANKED_PAGES_SQL = (
     + "SELECT CAST(row_number() OVER (ORDER BY rank DESC, page COLLATE C) AS INTEGER) AS position, page, rank "
     + "FROM final QUALIFY position <= 20"
 )
+
+_RESUME_START = [
+    "saved AS (SELECT trim(k.page) AS page, k.rank, k.step FROM rank_snapshots k JOIN d ON trim(k.page) = d.src)",
+    "per_step AS (SELECT step, count(DISTINCT page) AS n FROM saved GROUP BY step)",
+    "st AS (SELECT coalesce(max(step) FILTER (WHERE n = (SELECT count(*) FROM d)), max(step), 0) AS st FROM per_step)",
+    "r0 AS MATERIALIZED (SELECT d.src AS page, coalesce(x.rank, 1.0e0) AS rank FROM d LEFT JOIN "
+    "(SELECT page, max(rank) AS rank FROM saved WHERE step = (SELECT st FROM st) GROUP BY page) x ON x.page = d.src)",
+]
+
+PAGERANK_RESUME_SQL = _unrolled_steps_sql(100, _RESUME_START) + """,
+h AS (SELECT n.step, CAST(count_if(abs(n.rank - o.rank) < 0.5e0) AS BIGINT) AS settled, count(*) AS pages
+      FROM s n JOIN s o ON n.page = o.page AND o.step = n.step - 1 GROUP BY n.step),
+pick AS (SELECT coalesce(min(h.step) FILTER (WHERE settled = pages AND h.step + st.st <= 100), 100 - st.st) AS it,
+                coalesce(bool_or(settled = pages AND h.step + st.st <= 100), false) AS conv, st.st
+         FROM h, st GROUP BY st.st)
+SELECT s.page, s.rank, CAST(pick.it + pick.st AS INTEGER) AS iterations, pick.conv AS converged
+FROM s, pick WHERE s.step = pick.it
+"""
+
+RANK_DRIFT_SQL = _unrolled_steps_sql(100) + _CONVERGENCE_SQL + """,
+nw AS (SELECT trim(page) AS page, max(rank) AS saved_rank FROM rank_snapshots
+       WHERE step = (SELECT max(step) FROM rank_snapshots) GROUP BY 1)
+SELECT f.page, nw.saved_rank, f.rank, f.rank - nw.saved_rank AS drift FROM final f LEFT JOIN nw ON f.page = nw.page
+"""

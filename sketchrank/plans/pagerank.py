@@ -126,7 +126,9 @@ def prepare_links(edges: DataFrame, partitions: int | None = None) -> LinkLayout
         light_edges = edges.join(hb.select("src"), "src", "left_anti")
     else:
         heavy, heavy_sources, light_edges = None, None, edges
-    light = store.save(light_edges.join(degrees, "src"), "src", "links")
+    # One shuffle of the edges: by src, the bucketing of ``degrees``, so the join adds none
+    # and the bucketed write needs no second shuffle.
+    light = store.save(light_edges.repartition(n, "src").join(degrees, "src"), "src", "links", repartition=False)
     pages = degrees.select(F.col("src").alias("page"))
     return LinkLayout(light, heavy, heavy_sources, pages, n, n_pages, store)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """``group, distinct_<value>s`` estimated with relative standard deviation ``rsd``."""
+    """``group, distinct``: distinct values of ``value`` per group, relative standard deviation ``rsd``."""
     return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("distinct"))
 
 

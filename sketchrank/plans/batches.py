@@ -22,7 +22,7 @@ from sketchrank.sources.drawings import RECORD_COLUMNS, parse_drawing_lines, qua
 ORDER = "record_order"
 
 
-def ingest_lines(lines: DataFrame, order: str | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse raw lines: ``(records with a clean flag, quarantined raw lines)``."""
     return parse_drawing_lines(lines), quarantined_lines(lines)
 

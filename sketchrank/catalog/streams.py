@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sketchrank.catalog import drawing_counts
 from sketchrank.config import scratch_path
 from sketchrank.plans.batches import DrawingStore
 from sketchrank.sources.drawings import RECORD_COLUMNS
@@ -62,3 +63,19 @@ def streaming_drawing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_stream(spark, table_path(tables_dir, "drawing_lines"))
     jobs.upsert_lines(lines, store, scratch_path(spark, "upsert-checkpoint"), f"{store.path}/quarantine")
     return store.current()
+
+
+# Equivalent DuckDB statements: the streams' final results equal these batch queries.
+STREAMING_RECOGNITION_COUNTS_SQL = drawing_counts.RECOGNITION_COUNTS_SQL
+
+STREAMING_COUNTRY_COUNTS_BY_DISTANCE_SQL = drawing_counts.COUNTRY_COUNTS_BY_DISTANCE_SQL
+
+STREAMING_HOURLY_COUNTS_SQL = """
+SELECT date_trunc('hour', t) AS window_start, count(*) AS drawings,
+       CAST(count_if(coalesce(lower(recognized) = 'true', false)) AS BIGINT) AS recognized
+FROM (SELECT recognized,
+             CASE WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})? UTC')
+                  THEN try_strptime(substr("timestamp", 1, 19), '%Y-%m-%d %H:%M:%S') END AS t
+      FROM drawings)
+WHERE t IS NOT NULL GROUP BY 1
+"""

@@ -2,11 +2,11 @@
 
 import pytest
 
-from sketchrank.catalog import drawing_counts, drawing_records, graph_queries, stats_queries
+from sketchrank.catalog import drawing_counts, drawing_records, graph_queries, stats_queries, streams
 from tests.conftest import tables
 from tests.sql_compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
 
-MODULES = [drawing_records, drawing_counts, stats_queries, graph_queries]
+MODULES = [drawing_records, drawing_counts, stats_queries, graph_queries, streams]
 
 
 def _cases():

@@ -70,11 +70,11 @@ WITH d AS (SELECT
   NOT coalesce(regexp_full_match(key_id, '[0-9]{{16}}'), false) AS fk,
   NOT coalesce(lower(recognized) IN ('true', 'false'), false) AS fr,
   {CLEAN} AS ok FROM drawings)
-SELECT 'word' AS rule, CAST(count_if(fw) AS BIGINT) AS n FROM d
-UNION ALL SELECT 'countrycode', CAST(count_if(fc) AS BIGINT) FROM d
-UNION ALL SELECT 'key_id', CAST(count_if(fk) AS BIGINT) FROM d
-UNION ALL SELECT 'recognized', CAST(count_if(fr) AS BIGINT) FROM d
-UNION ALL SELECT 'clean', CAST(count_if(ok) AS BIGINT) FROM d
+SELECT 'word' AS rule, CAST(coalesce(count_if(fw), 0) AS BIGINT) AS n FROM d
+UNION ALL SELECT 'countrycode', CAST(coalesce(count_if(fc), 0) AS BIGINT) FROM d
+UNION ALL SELECT 'key_id', CAST(coalesce(count_if(fk), 0) AS BIGINT) FROM d
+UNION ALL SELECT 'recognized', CAST(coalesce(count_if(fr), 0) AS BIGINT) FROM d
+UNION ALL SELECT 'clean', CAST(coalesce(count_if(ok), 0) AS BIGINT) FROM d
 UNION ALL SELECT 'total', CAST(count(*) AS BIGINT) FROM d
 """
 

@@ -182,8 +182,8 @@ def check_convergence(spark: SparkSession, tables_dir: str, tol: float = 0.5) ->
 
 
 CHECK_CONVERGENCE_SQL = f"""
-SELECT count(*) AS pages, CAST(count_if(coalesce(delta < 0.5, false)) AS BIGINT) AS settled,
-       count(*) = count_if(coalesce(delta < 0.5, false)) AS converged
+SELECT count(*) AS pages, CAST(coalesce(count_if(delta < 0.5), 0) AS BIGINT) AS settled,
+       count(*) = coalesce(count_if(delta < 0.5), 0) AS converged
 FROM ({RANK_DELTAS_SQL})
 """
 

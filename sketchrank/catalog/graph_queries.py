@@ -304,7 +304,9 @@ PAGERANK_SQL = _unrolled_steps_sql(100) + _CONVERGENCE_SQL + "SELECT * FROM fina
 
 PAGERANK_CONVERGENCE_HISTORY_SQL = (
     _unrolled_steps_sql(100) + _CONVERGENCE_SQL
-    + "SELECT CAST(h.step AS INTEGER) AS step, h.max_delta, h.settled FROM h, pick WHERE h.step <= pick.it"
+    + "SELECT CAST(g.step AS INTEGER) AS step, h.max_delta, coalesce(h.settled, 0) AS settled "
+    + "FROM (SELECT range AS step FROM range(1, 101)) g LEFT JOIN h ON h.step = g.step, pick "
+    + "WHERE g.step <= pick.it"
 )
 
 TOP_RANKED_PAGES_SQL = (

@@ -136,6 +136,8 @@ class DrawingStore:
             _overwrite_batch(rows.withColumn("batch_id", F.lit(batch_id)), self.batches_path)
         finally:
             parsed.unpersist()
+        if f"batch_id={batch_id}" not in child_names(self.spark, self.batches_path):
+            return rows.limit(0)  # a batch without clean records writes no partition
         return self.spark.read.parquet(f"{self.batches_path}/batch_id={batch_id}")
 
 

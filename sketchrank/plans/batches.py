@@ -6,6 +6,10 @@ current table is the latest record per key, computed with ``max_by`` (partial
 aggregation, so a hot key stays cheap). Applying a batch writes only that batch's rows,
 so its cost does not grow with the table, and re-applying the same batch id overwrites
 the same partition, so a restart never applies a batch twice.
+
+Compaction folds everything applied so far into ``compacted/upto=<n>``: one current row
+per key, with its order. A compaction counts once Spark's ``_SUCCESS`` marker is written;
+readers then start from the newest such compaction and add only the batches after it.
 """
 
 from __future__ import annotations
@@ -94,11 +98,47 @@ class DrawingStore:
         """Store the clean records of the table as the base (refuses an existing store)."""
         clean_table_records(drawings, order).write.mode("errorifexists").parquet(self.base_path)
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.path}/compacted"
+
+    def compactions(self) -> list[int]:
+        """Batch ids up to which a committed compaction exists, oldest first."""
+        done = []
+        for name in child_names(self.spark, self.compacted_path):
+            if name.startswith("upto=") and "_SUCCESS" in child_names(self.spark, f"{self.compacted_path}/{name}"):
+                done.append(int(name.split("=", 1)[1]))
+        return sorted(done)
+
     def records(self) -> DataFrame:
-        base = self.spark.read.parquet(self.base_path)
-        if not self.applied_batches():
-            return base
-        return base.unionByName(self.spark.read.parquet(self.batches_path).drop("batch_id"))
+        """Every record that can still be current: the newest compaction (or the base) and
+        the batches applied after it."""
+        done = self.compactions()
+        upto = done[-1] if done else None
+        start = self.spark.read.parquet(
+            f"{self.compacted_path}/upto={upto}" if upto is not None else self.base_path
+        )
+        later = [b for b in self.applied_batches() if upto is None or b > upto]
+        if not later:
+            return start
+        batches = self.spark.read.parquet(self.batches_path)
+        if upto is not None:
+            batches = batches.where(F.col("batch_id") > F.lit(upto))
+        return start.unionByName(batches.drop("batch_id"))
+
+    def compact(self) -> int | None:
+        """Fold all applied batches into a new compaction; returns its batch id bound."""
+        applied = self.applied_batches()
+        if not applied:
+            return None
+        upto = max(applied)
+        if upto in self.compactions():
+            return upto
+        keep = RECORD_COLUMNS[1:] + ["from_batch", ORDER]
+        latest_per_key(self.records(), "key_id", ORDER, keep).select(*RECORD_COLUMNS, "from_batch", ORDER).write.mode(
+            "overwrite"
+        ).parquet(f"{self.compacted_path}/upto={upto}")
+        return upto
 
     def current(self) -> DataFrame:
         return current_records(self.records())

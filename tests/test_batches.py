@@ -129,3 +129,18 @@ def test_partitioned_table_round_trip_and_rerun(spark, workdir):
     assert again.count() == rows.count()
     pruned = again.where("drawing_date = DATE'2026-03-02'")
     assert "PartitionFilters: [isnotnull(drawing_date" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compaction_keeps_the_current_table(spark, workdir):
+    store = DrawingStore(spark, os.path.join(workdir, "store"))
+    store.create(read_table(spark, tables(SCALE), "drawings", arrival=True), F.col(ARRIVAL))
+    assert store.compact() is None
+    lines = read_table(spark, tables(SCALE), "drawing_lines", arrival=True)
+    store.apply(lines, 1, F.col(ARRIVAL))
+    assert store.compact() == 1 and store.compactions() == [1]
+    assert merged_dict(store.current()) == expected_merge()
+    # A later batch (the same lines again, as a newer batch) lands on top of the compaction.
+    store.apply(lines, 2, F.col(ARRIVAL))
+    assert merged_dict(store.current()) == expected_merge()
+    assert store.records().count() < store.spark.read.parquet(store.base_path).count() + 2 * lines.count()
+    assert store.compact() == 2 and merged_dict(store.current()) == expected_merge()

@@ -230,6 +230,7 @@ def top_ranked_pages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
 def pagerank_convergence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: the largest rank change and the pages that moved less than the tolerance."""
     result = _run(spark, tables_dir)
+    # One row per step (at most max_iter), gathered from each step's one-row statistics.
     rows = [(h.step, h.max_delta, h.settled) for h in result.history]
     return spark.createDataFrame(rows, "step int, max_delta double, settled bigint")
 

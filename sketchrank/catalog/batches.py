@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sketchrank.catalog.sql_rules import CLEAN, DRAWING_DATE, RECOGNIZED
 from sketchrank.config import scratch_path
 from sketchrank.functions.dates import drawing_date
 from sketchrank.operators.cleaning import clean_records
@@ -94,3 +95,34 @@ def drawings_by_date_partition(spark: SparkSession, tables_dir: str) -> DataFram
     path = scratch_path(spark, "drawings-by-date")
     write_partitioned_by_date(clean, path)
     return spark.read.schema(clean.schema).parquet(path)
+
+
+# Equivalent DuckDB statements.
+DRAWINGS_BY_DATE_PARTITION_SQL = f"""
+SELECT key_id, word, countrycode, "timestamp", {RECOGNIZED} AS recognized, drawing, {DRAWING_DATE} AS drawing_date
+FROM drawings WHERE {CLEAN}
+"""
+
+_FIELD_TEXT = "CASE WHEN json_type(line, '$.{f}') = 'VARCHAR' THEN line ->> '$.{f}' END"
+_LINE_KEY = (
+    "CASE WHEN json_type(line, '$.key_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN line ->> '$.key_id' END"
+)
+_LINE_FLAG = (
+    "CASE json_type(line, '$.recognized') WHEN 'BOOLEAN' THEN CAST(line ->> '$.recognized' AS BOOLEAN) "
+    "WHEN 'VARCHAR' THEN CASE lower(line ->> '$.recognized') WHEN 'true' THEN true WHEN 'false' THEN false END END"
+)
+
+INGEST_DRAWING_LINES_SQL = f"""
+WITH p AS (
+  SELECT {_LINE_KEY} AS key_id, {_FIELD_TEXT.format(f="word")} AS word,
+         {_FIELD_TEXT.format(f="countrycode")} AS countrycode, {_FIELD_TEXT.format(f="timestamp")} AS "timestamp",
+         {_LINE_FLAG} AS recognized, TRY_CAST(line -> '$.drawing' AS INTEGER[][][]) AS drawing
+  FROM drawing_lines
+  WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+)
+SELECT *, coalesce(regexp_full_match(word, '[ A-Za-z]+'), false)
+          AND coalesce(regexp_full_match(countrycode, '[A-Z]{{2}}'), false)
+          AND coalesce(regexp_full_match(key_id, '[0-9]{{16}}'), false)
+          AND recognized IS NOT NULL AS clean
+FROM p
+"""

@@ -65,12 +65,14 @@ class BucketedTables:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def release(self, keep: int = 0) -> None:
-        """Forget all but the newest ``keep`` catalog entries (the files stay)."""
-        drop = self.names[: len(self.names) - keep] if keep else list(self.names)
+    def release(self, label: str, keep: int = 1) -> None:
+        """Forget all but the newest ``keep`` catalog entries saved under ``label`` (the
+        files stay); tables of other labels, such as the links, are kept."""
+        mine = [n for n in self.names if n.startswith(f"sketchrank_{label}_")]
+        drop = mine[: max(0, len(mine) - keep)]
         for name in drop:
             self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        self.names = self.names[len(drop):]
+        self.names = [n for n in self.names if n not in drop]
 
 
 @dataclass
@@ -205,7 +207,7 @@ def iterate(
             )
         history.append(stats)
         ranks = stepped.select("page", "rank")
-        store.release(keep=1)
+        store.release("ranks", keep=1)
         if ranks_output:
             write_ranks(ranks, f"{ranks_output.rstrip('/')}/step={step_no}")
         if on_step is not None:

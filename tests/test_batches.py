@@ -144,3 +144,17 @@ def test_compaction_keeps_the_current_table(spark, workdir):
     assert merged_dict(store.current()) == expected_merge()
     assert store.records().count() < store.spark.read.parquet(store.base_path).count() + 2 * lines.count()
     assert store.compact() == 2 and merged_dict(store.current()) == expected_merge()
+
+
+def test_leftovers_of_a_crashed_batch_are_invisible(spark, workdir):
+    store = DrawingStore(spark, os.path.join(workdir, "store"))
+    store.create(read_table(spark, tables(SCALE), "drawings", arrival=True), F.col(ARRIVAL))
+    lines = read_table(spark, tables(SCALE), "drawing_lines", arrival=True)
+    # Made-up leftovers of an attempt that died before its commit: staged rows for batch 1.
+    staged = os.path.join(store.batches_path, ".spark-staging-crashed", "batch_id=1")
+    bogus = store.records().limit(5).withColumn("word", F.lit("never committed"))
+    bogus.write.parquet(staged)
+    assert store.applied_batches() == set()
+    assert store.current().where("word = 'never committed'").count() == 0
+    store.apply(lines, 1, F.col(ARRIVAL))
+    assert merged_dict(store.current()) == expected_merge()

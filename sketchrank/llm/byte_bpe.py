@@ -149,7 +149,7 @@ def default_ranks() -> str:
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` (binary, little-endian unsigned 32-bit) of each document.
 
     One row per input row: repeated rows are encoded again, an empty or null text gives
@@ -161,7 +161,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
         encode_text = codec().encode
         return lambda texts: {"token_ids": list(map(encode_text, texts))}
 
-    return map_texts(texts_of(docs, id_col, text_col), start, "token_ids BINARY")
+    return map_texts(texts_of(docs, id_col, text_col, carry), start, "token_ids BINARY")
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:

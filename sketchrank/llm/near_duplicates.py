@@ -183,3 +183,9 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (described.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any others) without all but one document of each group."""
+    dropped = find_components(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sketchrank.llm import (
     byte_bpe,
     decontamination,
+    language_model,
     near_duplicates,
     quality,
+    repeated_passages,
     token_records,
     toxicity,
     url_filter,
@@ -34,6 +36,16 @@ def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates.find_components(_table(spark, tables, "documents"))
 
 
+def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses when passages that earlier documents have are removed."""
+    return repeated_passages.removal_digests(_table(spark, tables, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable each text is by a word model of the documents that are not held out."""
+    return language_model.held_out_scores(spark, _table(spark, tables, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other numbers, names or units."""
     return decontamination.find_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

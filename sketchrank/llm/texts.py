@@ -22,11 +22,16 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 8 << 20
 
 
-def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The columns ``doc_id`` (bigint) and ``text`` (binary, never null) of ``docs``."""
+def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
+    """The columns ``doc_id`` (bigint) and ``text`` (binary, never null) of ``docs``.
+
+    ``carry`` adds ``row``, a struct of all columns of ``docs``, which results then have too:
+    a filter needs no join to get back to its input rows.
+    """
     return docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"),
         F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"),
+        *([F.struct(*(docs[name] for name in docs.columns)).alias("row")] if carry else []),
     )
 
 
@@ -47,23 +52,24 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], dict]],
               columns: str) -> DataFrame:
-    """``doc_id`` and computed ``columns`` (a DDL string) for each document.
+    """``doc_id`` (and ``row``, if carried) and computed ``columns`` (a DDL string) for each document.
 
     ``start`` runs once in every task and returns the function that turns a list of texts
     into one list of values per column.
     """
-    schema = StructType.fromDDL(f"doc_id BIGINT, {columns}")
-    arrow = to_arrow_schema(schema)
+    kept = ["doc_id", *(["row"] if "row" in docs.columns else [])]
+    new = StructType.fromDDL(columns)
+    schema = StructType([*docs.select(*kept).schema, *new])
+    arrow, types = to_arrow_schema(schema), to_arrow_schema(new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for part in slices(batches):
             values = compute(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *(pa.array(values[f.name], f.type) for f in arrow if f.name != "doc_id")],
-                schema=arrow)
+                [*map(part.column, kept), *(pa.array(values[f.name], f.type) for f in types)], names=arrow.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select(*kept, "text").mapInArrow(run, schema)
 
 
 def hash_words(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Bytes of text that a Python worker handles at once (a longer document is handled alone).
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sketchrank.config import scratch_path
 from sketchrank.llm.components import connected_components
+from sketchrank.llm.packed import rows_with_ids
 from sketchrank.llm.texts import hash_windows, hash_words, map_texts, mix, texts_of
 
 SHINGLE_WORDS = 5
@@ -83,7 +84,7 @@ def describe_texts(texts: list[bytes]) -> dict[str, list]:
 def confirm(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = map_texts(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+    sets = map_texts(rows_with_ids(texts, wanted, f"{folder}-ids"),
                      lambda: lambda batch: {"shingles": [x.view(np.int64) for x in shingle_sets(batch)]},
                      "shingles ARRAY<BIGINT>")
     sets.write.parquet(folder)
@@ -91,18 +92,18 @@ def confirm(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     joined = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
               .withColumn("both", F.size(F.array_intersect("left", "right"))))
     either = F.size("left") + F.size("right") - F.col("both")
-    return joined.where(100 * F.col("both") >= SIMILAR_PERCENT * either).select("a", "b")
+    return joined.where(100 * F.col("both") >= SIMILAR_PERCENT * either).select("a", "b").distinct()
 
 
-def similar_in_blocks(members: DataFrame) -> DataFrame:
+def similar_in_blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of band members in different components whose sketches are alike.
 
-    ``members`` has key, doc_id, component and sketch. Each is compared with the members
+    ``members`` has key, doc_id and component. Each is compared with the members
     outside the band's largest component, which are sent to every block of the band.
     """
     bands = members.groupBy("key").agg(F.count("*").alias("n"), F.mode("component").alias("largest"),
                                        F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = members.join(bands.where("low <> high"), "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    mixed = members.join(bands.where("low <> high"), "key").join(sketches, "doc_id").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     own = mixed.withColumn("block", F.pmod(F.hash("doc_id"), "blocks")).withColumn("asks", F.lit(False))
     asking = (mixed.where("component <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("asks", F.lit(True)))
@@ -160,19 +161,27 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Documents with equal sets are represented by the first of them.
     filled = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "firsts")
-    chosen = filled.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    chosen = stored(rows_with_ids(filled.select("doc_id", "bands", "sketch"), firsts.select(F.col("first_id").alias("doc_id")),
+                                  f"{folder}/first-ids"), "chosen")
     bands = chosen.select("doc_id", F.explode("bands").alias("key"))
-    shared = stored(bands.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-                    .where("n > 1").select("key", "least"), "bands")
+    shared = stored(bands.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
+                    .where("least < greatest").select("key", "least"), "bands")
     members = stored(bands.join(shared, "key"), "members")
     stars = stored(members.where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(),
                    "stars")
-    links = stored(confirm(stars, texts, f"{folder}/star-sets"), "links")
+    # First the smallest candidate of each document; the others only where that has not connected them.
+    nearest = stored(stars.groupBy("a").agg(F.min("b").alias("b")), "nearest")
+    links = stored(confirm(nearest, texts, f"{folder}/nearest-sets"), "nearest-links")
+    of = connected_components(links)
+    apart = (stars.join(nearest, ["a", "b"], "left_anti")
+             .join(of.toDF("a", "component_a"), "a", "left").join(of.toDF("b", "component_b"), "b", "left")
+             .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+    links = stored(links.union(confirm(stored(apart, "apart"), texts, f"{folder}/apart-sets")), "links")
     components = connected_components(links)
 
     placed = (members.select("key", "doc_id").join(components, F.col("doc_id") == F.col("node"), "left")
               .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    rest = similar_in_blocks(placed.join(chosen.select("doc_id", "sketch"), "doc_id"))
+    rest = similar_in_blocks(placed, chosen.select("doc_id", "sketch"))
     rest = stored(rest.join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         components = connected_components(links.union(confirm(rest, texts, f"{folder}/rest-sets")))

@@ -7,8 +7,12 @@ are stored in shared files, which workers map into memory and search.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sketchrank.llm import files
 
@@ -61,3 +65,32 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
     place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return place, keys[place] == wanted
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, folder: str) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is among ``ids`` (one column of that name, no nulls).
+
+    The ids are stored as sorted files in ``folder`` and looked up there, so that wide rows,
+    such as whole texts, are never shuffled, however many ids there are.
+    """
+    spark = rows.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def store(table: pa.Table) -> pa.Table:
+        return pa.table({"bucket": table["bucket"][:1], "ids": [store_array(folder, "ids", np.unique(table["doc_id"].to_numpy()))]})
+
+    (ids.select("doc_id", F.pmod("doc_id", F.lit(n)).cast("bigint").alias("bucket")).groupBy("bucket")
+     .applyInArrow(store, "bucket BIGINT, ids STRING").write.parquet(f"{folder}/ids"))
+    paths = {row["bucket"]: row["ids"] for row in spark.read.parquet(f"{folder}/ids").collect()}  # a row per bucket
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {bucket: map_array(path, "<i8") for bucket, path in paths.items()}
+        for batch in batches:
+            valid = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+            doc, chosen = batch.column("doc_id").fill_null(0).to_numpy(), np.zeros(batch.num_rows, bool)
+            for bucket in np.unique(doc % n).tolist():
+                own = np.flatnonzero(doc % n == bucket)
+                chosen[own] = look_up(known.get(bucket, doc[:0]), doc[own])[1]
+            yield batch.filter(pa.array(chosen & valid))
+
+    return rows.mapInArrow(choose, rows.schema)

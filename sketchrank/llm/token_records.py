@@ -19,6 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,11 @@ class TextEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    return TextEncoder(definition)  # a worker keeps the words it knows from task to task
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 0,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write the records of all documents in ascending id order; return the stored index.
@@ -121,7 +127,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = Non
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out = TextEncoder(definition.value), None
+        encoder, out = _encoder(definition.value), None
         end = np.array([end_id], np.uint32).tobytes()
         offset = first = 0
         for part in slices(batches):

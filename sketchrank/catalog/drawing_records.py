@@ -255,11 +255,11 @@ def sample_drawings_by_word(spark: SparkSession, tables_dir: str, fraction: floa
     """A reproducible Bernoulli sample of clean records (one percent by default).
 
     Every clean row is kept independently with the same probability, so each word is
-    sampled in proportion; the decision is a hash of the seed and the row's arrival
-    position, independent of partitioning.
+    sampled in proportion; the decision is a hash of the seed and the row's key,
+    time and place in its file, independent of partitioning and of where the table lies.
     """
     d = _drawings(spark, tables_dir, arrival=True).where(is_clean())
-    s = bernoulli_sample(d, fraction, seed, [f"{ARRIVAL}.file", f"{ARRIVAL}.row"])
+    s = bernoulli_sample(d, fraction, seed, ["key_id", "timestamp", f"{ARRIVAL}.row"])
     return s.select(*RECORD_COLUMNS)
 
 

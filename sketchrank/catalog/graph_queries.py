@@ -319,7 +319,8 @@ TOP_RANKED_PAGES_SQL = (
 _RESUME_START = [
     "saved AS (SELECT trim(k.page) AS page, k.rank, k.step FROM rank_snapshots k JOIN d ON trim(k.page) = d.src)",
     "per_step AS (SELECT step, count(DISTINCT page) AS n FROM saved GROUP BY step)",
-    "st AS (SELECT coalesce(max(step) FILTER (WHERE n = (SELECT count(*) FROM d)), max(step), 0) AS st FROM per_step)",
+    "st AS (SELECT coalesce(max(step) FILTER (WHERE n = (SELECT count(*) FROM d)), "
+    "(SELECT max(step) FROM rank_snapshots), 0) AS st FROM per_step)",
     "r0 AS MATERIALIZED (SELECT d.src AS page, coalesce(x.rank, 1.0e0) AS rank FROM d LEFT JOIN "
     "(SELECT page, max(rank) AS rank FROM saved WHERE step = (SELECT st FROM st) GROUP BY page) x ON x.page = d.src)",
 ]

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 DATE_PREFIX_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})? UTC\z"
 
+WEEKDAYS = ("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -20,12 +23,12 @@ def _col(c: str | Column) -> Column:
 def drawing_date(c: str | Column = "timestamp") -> Column:
     """The date in the first ten characters, or null when they are not a real date."""
     prefix = F.substring(_col(c), 1, 10)
-    return F.when(prefix.rlike(DATE_PREFIX_PATTERN), F.try_to_date(prefix, "yyyy-MM-dd"))
+    return F.when(prefix.rlike(DATE_PREFIX_PATTERN), prefix.try_cast("date"))
 
 
 def day_name(d: str | Column = "drawing_date") -> Column:
     """Upper-case English weekday name of a date column ('MONDAY' ... 'SUNDAY')."""
-    return F.upper(F.date_format(_col(d), "EEEE"))
+    return F.get(F.array(*map(F.lit, WEEKDAYS)), F.weekday(_col(d)))
 
 
 def is_weekend(d: str | Column = "drawing_date") -> Column:

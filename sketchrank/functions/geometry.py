@@ -54,7 +54,7 @@ def n_points(c: str | Column = "drawing") -> Column:
     return F.aggregate(
         _col(c),
         F.lit(0).cast("bigint"),
-        lambda acc, s: acc + F.coalesce(F.size(F.get(s, 0)), F.lit(0)).cast("bigint"),
+        lambda acc, s: acc + F.coalesce(F.array_size(F.get(s, 0)), F.lit(0)).cast("bigint"),
     )
 
 

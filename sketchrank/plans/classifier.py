@@ -27,8 +27,8 @@ NUMERIC_FEATURES = [
 def drawing_features(records: DataFrame) -> DataFrame:
     """Numeric stroke features per record (nulls as 0) next to the input columns."""
     b = bbox("drawing")
-    first = F.size(F.get(F.get(F.col("drawing"), 0), 0))
-    last = F.size(F.get(F.element_at(F.col("drawing"), -1), 0))
+    first = F.array_size(F.get(F.get(F.col("drawing"), 0), 0))
+    last = F.array_size(F.get(F.element_at(F.col("drawing"), -1), 0))
     f = records.where(F.col("drawing").isNotNull() & (F.size("drawing") > 0)).select(
         "*",
         n_strokes("drawing").cast("double").alias("n_strokes"),

@@ -250,11 +250,9 @@ def resume_start(layout: LinkLayout, snapshots: DataFrame) -> tuple[DataFrame, i
     """
     saved = snapshots.join(layout.pages, "page")  # only current pages
     per_step = saved.groupBy("step").agg(F.countDistinct("page").alias("n"))
-    best = per_step.agg(
-        F.max(F.when(F.col("n") == F.lit(layout.n_pages), F.col("step"))).alias("complete"),
-        F.max("step").alias("newest"),
-    ).first()
-    start_step = best["complete"] if best["complete"] is not None else best["newest"]
+    complete = per_step.agg(F.max(F.when(F.col("n") == F.lit(layout.n_pages), F.col("step")))).first()[0]
+    newest = snapshots.agg(F.max("step")).first()[0]  # it may rank no current page at all
+    start_step = complete if complete is not None else newest
     if start_step is None:
         return layout.pages.withColumn("rank", F.lit(1.0)), 0
     chosen = saved.where(F.col("step") == F.lit(start_step)).groupBy("page").agg(

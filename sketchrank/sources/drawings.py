@@ -41,10 +41,13 @@ def read_drawings(spark: SparkSession, path: str, strict: bool = False) -> DataF
     """Scan NDJSON drawing files into raw records (recognized as text).
 
     With ``strict=True`` the scan fails on the first malformed line; otherwise a
-    malformed value becomes null and the row drops at the first rule that needs it.
+    malformed line or value becomes null and the row drops at the first rule that needs it.
     """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    return spark.read.schema(DRAWING_RECORD_SCHEMA).option("mode", mode).json(path)
+    if strict:
+        return spark.read.schema(DRAWING_RECORD_SCHEMA).option("mode", "FAILFAST").json(path)
+    line = F.col("line")
+    record = F.when(_is_object(line), raw_record(line))
+    return read_drawings_ndjson_lines(spark, path).where(~_is_blank(line)).select(record.alias("_r")).select("_r.*")
 
 
 def read_drawings_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,8 +60,22 @@ def _is_blank(line: Column) -> Column:
 
 
 def _is_object(line: Column) -> Column:
-    # json_object_keys is non-null only for text that is a JSON object.
-    return F.json_object_keys(line).isNotNull()
+    # json_object_keys reads the first object only; as an array's first item, the line must be all of it.
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(line).isNotNull() & alone, F.lit(False))
+
+
+def raw_record(line: Column) -> Column:
+    """The record in a JSON line, each text field null unless its JSON value is a string.
+
+    A key may also be an integer, and ``recognized`` a boolean; both arrive as text.
+    """
+    record, value = F.from_json(line, DRAWING_RECORD_SCHEMA), F.try_parse_json(line)
+    kind = lambda name: F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
+    allowed = {"key_id": ["STRING", "BIGINT"], "word": ["STRING"], "countrycode": ["STRING"], "timestamp": ["STRING"]}
+    return F.struct(*(
+        (F.when(kind(name).isin(allowed[name]), record[name]) if name in allowed else record[name]).alias(name)
+        for name in RECORD_COLUMNS))
 
 
 def parse_drawing_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -69,7 +86,7 @@ def parse_drawing_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``lines`` (for example an arrival order) are carried along.
     """
     line = F.col(line_col)
-    rec = F.from_json(line, DRAWING_RECORD_SCHEMA)
+    rec = raw_record(line)
     extra = [c for c in lines.columns if c != line_col]
     parsed = (
         lines.where(~_is_blank(line) & _is_object(line))

@@ -242,3 +242,12 @@ def test_resume_on_saved_snapshots_matches_model(spark):
     assert {(r.iterations, r.converged) for r in got} == {(step, converged)}
     g = {r.page: r.rank for r in got}
     assert set(g) == set(ranks) and max(abs(g[p] - ranks[p]) for p in ranks) <= 1e-5
+
+
+def test_resume_takes_the_newest_step_even_if_it_ranks_no_current_page(spark):
+    from sketchrank.plans import pagerank as pr
+
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    saved = spark.createDataFrame([("a", 2.0, 3), ("gone", 5.0, 4)], "page string, rank double, step int")
+    start, step = pr.resume_start(pr.prepare_links(edges), saved)
+    assert step == 4 and {r.page: r["rank"] for r in start.collect()} == {"a": 1.0, "b": 1.0, "c": 1.0}

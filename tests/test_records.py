@@ -127,3 +127,12 @@ def test_approx_stroke_quantiles_rank_error(spark):
             target, slack = p * n, math.ceil(0.01 * n)
             lo, hi = vs.index(q), n - 1 - vs[::-1].index(q)
             assert lo - slack <= target <= hi + 1 + slack
+
+
+def test_sample_does_not_depend_on_where_the_table_lies(spark, workdir):
+    import os
+    import shutil
+
+    shutil.copy(os.path.join(tables("sf0.01"), "drawings.parquet"), workdir)
+    keys = lambda folder: sorted(r.key_id for r in drawing_records.sample_drawings_by_word(spark, folder).select("key_id").collect())
+    assert keys(workdir) == keys(tables("sf0.01")) != []

@@ -101,3 +101,35 @@ def test_q5_breaks_ties_up_and_fixed5_formats(spark):
     assert got[:4] == [1.01563, 0.63876, 0.15, 2.0]
     text = evaluate(spark, vals, fixed5, "double")
     assert text == ["1.01563", "0.63876", "0.15000", "2.00000", "0.00000", "1234567.50000"]
+
+
+def test_only_single_objects_with_text_fields_are_records(spark):
+    from sketchrank.sources.drawings import parse_drawing_lines, quarantined_lines
+
+    # Lines made up for the test.
+    good = '{"word":"kite","countrycode":"US","timestamp":"2024-01-06 00:00:00 UTC","recognized":true,"key_id":"0000000000000001","drawing":[[[1],[2]]]}'
+    lines = [good, good + " xyz", good + '{"a":1}', "[" + good + "]", good.replace('"kite"', "true"), good.replace('"US"', "7"),
+             good.replace('"0000000000000001"', "1000000000000001"), good.replace('"0000000000000001"', "1.5"), "  "]
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    rows = {r.n: r for r in parse_drawing_lines(df).collect()}
+    assert rows.keys() == {0, 4, 5, 6, 7} and {r.n for r in quarantined_lines(df).collect()} == {1, 2, 3}
+    assert rows[0].clean and rows[6].clean and rows[6].key_id == "1000000000000001"
+    assert rows[4].word is None and rows[5].countrycode is None and rows[7].key_id is None
+    assert not (rows[4].clean or rows[5].clean or rows[7].clean)
+
+
+def test_dates_and_point_counts_do_not_depend_on_the_session(spark):
+    from sketchrank.functions.dates import day_name, drawing_date
+    from sketchrank.functions.geometry import n_points
+
+    old = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        df = spark.createDataFrame([("2011-12-30 10:00:00 UTC", [[[1, 2], [3, 4]], [], None])],
+                                   "timestamp string, drawing array<array<array<int>>>")
+        row = df.select(drawing_date().cast("string").alias("date"), day_name(drawing_date()).alias("day"), n_points().alias("n")).first()
+        assert (row.date, row.day, row.n) == ("2011-12-30", "FRIDAY", 2)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

@@ -32,6 +32,8 @@ SIMILAR_PERCENT = 75
 #: 32 bands of 4 coordinates miss a pair of similarity 0.75 with a chance of 5 in a million.
 BANDS, BAND_SIZE = 32, 4
 COORDINATES = BANDS * BAND_SIZE
+#: Bands that propose each document's first candidate.
+FIRST_BANDS = 4
 #: Sketches with fewer equal coordinates are not compared in full: six standard deviations below 0.75.
 LEAST_EQUAL = 64
 #: Members of a band are compared in blocks of about this many.
@@ -95,6 +97,24 @@ def confirm(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     return joined.where(100 * F.col("both") >= SIMILAR_PERCENT * either).select("a", "b").distinct()
 
 
+def apart_in_bands(placed: DataFrame, n_bands: int) -> DataFrame:
+    """Each document (``a``) with the smallest one (``b``) of every band where their components differ.
+
+    ``placed`` has doc_id, component and bands, of which the first ``n_bands`` are looked at.
+    """
+    members = placed.select("doc_id", "component", F.explode(F.slice("bands", 1, n_bands)).alias("key"))
+    mixed = (members.groupBy("key").agg(F.min("doc_id").alias("b"), F.min_by("component", "doc_id").alias("of"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("key", "b", "of"))
+    return members.join(mixed, "key").where("component <> of").select(F.col("doc_id").alias("a"), "b")
+
+
+def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
+    """``docs`` with their ``component``, their own id if they are linked with nothing."""
+    return (docs.join(components, F.col("doc_id") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
+
+
 def similar_in_blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of band members in different components whose sketches are alike.
 
@@ -163,26 +183,18 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "firsts")
     chosen = stored(rows_with_ids(filled.select("doc_id", "bands", "sketch"), firsts.select(F.col("first_id").alias("doc_id")),
                                   f"{folder}/first-ids"), "chosen")
-    bands = chosen.select("doc_id", F.explode("bands").alias("key"))
-    shared = stored(bands.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
-                    .where("least < greatest").select("key", "least"), "bands")
-    members = stored(bands.join(shared, "key"), "members")
-    stars = stored(members.where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(),
-                   "stars")
-    # First the smallest candidate of each document; the others only where that has not connected them.
-    nearest = stored(stars.groupBy("a").agg(F.min("b").alias("b")), "nearest")
+    # First one candidate of each document, from a few bands; the others only where that has not connected them.
+    found = apart_in_bands(chosen.withColumn("component", F.col("doc_id")), FIRST_BANDS)
+    nearest = stored(found.groupBy("a").agg(F.min("b").alias("b")), "nearest")
     links = stored(confirm(nearest, texts, f"{folder}/nearest-sets"), "nearest-links")
-    of = connected_components(links)
-    apart = (stars.join(nearest, ["a", "b"], "left_anti")
-             .join(of.toDF("a", "component_a"), "a", "left").join(of.toDF("b", "component_b"), "b", "left")
-             .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
-    links = stored(links.union(confirm(stored(apart, "apart"), texts, f"{folder}/apart-sets")), "links")
+    placed = _with_component(chosen, connected_components(links))
+    apart = stored(apart_in_bands(placed, BANDS).distinct().join(nearest, ["a", "b"], "left_anti"), "apart")
+    links = stored(links.union(confirm(apart, texts, f"{folder}/apart-sets")), "links")
     components = connected_components(links)
 
-    placed = (members.select("key", "doc_id").join(components, F.col("doc_id") == F.col("node"), "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    rest = similar_in_blocks(placed, chosen.select("doc_id", "sketch"))
-    rest = stored(rest.join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "rest")
+    members = _with_component(chosen, components).select("doc_id", "component", F.explode("bands").alias("key"))
+    tried = nearest.select("b", "a").union(apart.select("b", "a")).toDF("a", "b")
+    rest = stored(similar_in_blocks(members, chosen.select("doc_id", "sketch")).join(tried, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         components = connected_components(links.union(confirm(rest, texts, f"{folder}/rest-sets")))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sketchrank.config import scratch_path
 from sketchrank.llm.components import connected_components
-from sketchrank.llm.packed import rows_with_ids
+from sketchrank.llm.packed import look_up, rows_with_ids
 from sketchrank.llm.texts import hash_windows, hash_words, map_texts, mix, texts_of
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ FIRST_BANDS = 4
 #: Sketches with fewer equal coordinates are not compared in full: six standard deviations below 0.75.
 LEAST_EQUAL = 64
 #: Members of a band are compared in blocks of about this many.
-BLOCK = 512
+BLOCK = 1024
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -83,14 +83,18 @@ def describe_texts(texts: list[bytes]) -> dict[str, list]:
             "bands": list(keys.view(np.int64)), "sketch": [x.tobytes() for x in short]}
 
 
+def stored_sets(ids: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """``doc_id`` and ``shingles`` (sorted hashes) of the documents named in ``ids``."""
+    sets = map_texts(rows_with_ids(texts, ids, f"{folder}-ids"),
+                     lambda: lambda batch: {"shingles": [np.sort(x.view(np.int64)) for x in shingle_sets(batch)]},
+                     "shingles ARRAY<BIGINT>")
+    sets.dropDuplicates(["doc_id"]).write.parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = map_texts(rows_with_ids(texts, wanted, f"{folder}-ids"),
-                     lambda: lambda batch: {"shingles": [x.view(np.int64) for x in shingle_sets(batch)]},
-                     "shingles ARRAY<BIGINT>")
-    sets.write.parquet(folder)
-    sets = texts.sparkSession.read.parquet(folder)
+    sets = stored_sets(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), texts, folder)
     joined = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
               .withColumn("both", F.size(F.array_intersect("left", "right"))))
     either = F.size("left") + F.size("right") - F.col("both")
@@ -115,19 +119,25 @@ def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
 
 
-def similar_in_blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of band members in different components whose sketches are alike.
+def linked_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Similar pairs (``a``, ``b``) of band members that are still in different components.
 
-    ``members`` has key, doc_id and component. Each is compared with the members
-    outside the band's largest component, which are sent to every block of the band.
+    ``members`` has key, doc_id and component. Those outside a band's largest component are
+    compared with all others, block by block: by sketch, then by their full sets, so that
+    only true links leave a task, however many members look nearly similar enough.
     """
     bands = members.groupBy("key").agg(F.count("*").alias("n"), F.mode("component").alias("largest"),
                                        F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = members.join(bands.where("low <> high"), "key").join(sketches, "doc_id").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    own = mixed.withColumn("block", F.pmod(F.hash("doc_id"), "blocks")).withColumn("asks", F.lit(False))
-    asking = (mixed.where("component <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.join(bands.where("low <> high"), "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    members.write.parquet(f"{folder}-members")
+    members = texts.sparkSession.read.parquet(f"{folder}-members")
+    sets = stored_sets(members.select("doc_id").distinct(), texts, folder)
+    mixed = members.join(sketches.join(sets, "doc_id"), "doc_id")
+    own, every = F.pmod(F.hash("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["key", "block", "asking_block", "asks", "doc_id", "component", "sketch", "shingles"]
+    asked = mixed.withColumn("block", own).withColumn("asking_block", every).withColumn("asks", F.lit(False))
+    asking = (mixed.where("component <> largest").withColumn("asking_block", own).withColumn("block", every)
               .withColumn("asks", F.lit(True)))
-    columns = ["key", "block", "asks", "doc_id", "component", "sketch"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -136,25 +146,35 @@ def similar_in_blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
             if not parts:
                 continue
             table = pa.Table.from_batches(parts).combine_chunks()
-            key, block = table["key"].to_numpy(), table["block"].to_numpy()
-            cuts = np.flatnonzero((key[1:] != key[:-1]) | (block[1:] != block[:-1])) + 1
-            cuts = np.concatenate([[0], cuts, [len(key)]] if batch is None else [[0], cuts])
-            asks, doc, component = (table[c].to_numpy() for c in ("asks", "doc_id", "component"))
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
-            found = []
+            group = np.stack([table[c].to_numpy() for c in columns[:3]])
+            cuts = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1
+            cuts = np.concatenate([[0], cuts, [table.num_rows]] if batch is None else [[0], cuts])
             for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                rows = np.arange(start, stop)
-                base = rows[~asks[start:stop]]
-                for i in rows[asks[start:stop]]:
-                    alike = base[((sketch[base] == sketch[i]).sum(1) >= LEAST_EQUAL) & (component[base] != component[i])]
-                    found.append(np.stack([np.minimum(doc[alike], doc[i]), np.maximum(doc[alike], doc[i])], 1))
-            pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+                yield _links(table.slice(start, stop - start).combine_chunks())
             rest = table.slice(int(cuts[-1])).combine_chunks().to_batches()
             held = rest[0] if rest else None
 
-    return (own.select(columns).union(asking.select(columns)).repartition("key", "block")
-            .sortWithinPartitions("key", "block").mapInArrow(compare, "a BIGINT, b BIGINT").distinct())
+    return (asked.select(columns).union(asking.select(columns)).repartition(*columns[:3])
+            .sortWithinPartitions(*columns[:3]).mapInArrow(compare, "a BIGINT, b BIGINT").distinct())
+
+
+def _links(block: pa.Table) -> pa.RecordBatch:
+    """Links between the asking and the other rows of one block."""
+    asks, doc, component = (block[c].to_numpy() for c in ("asks", "doc_id", "component"))
+    sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
+    sets = [block["shingles"][i].values.to_numpy() for i in range(len(doc))]
+    size, others, found = np.array([len(x) for x in sets]), np.flatnonzero(~asks), [np.zeros((2, 0), np.int64)]
+    for i in np.flatnonzero(asks).tolist():
+        alike = others[component[others] != component[i]]
+        alike = alike[(100 * np.minimum(size[alike], size[i]) >= SIMILAR_PERCENT * np.maximum(size[alike], size[i]))]
+        alike = alike[(sketch[alike] == sketch[i]).sum(1) >= LEAST_EQUAL]
+        if len(alike):
+            inside = look_up(sets[i], np.concatenate([sets[k] for k in alike]))[1]
+            both = np.add.reduceat(inside.astype(np.int64), np.cumsum(size[alike]) - size[alike])
+            alike = alike[100 * both >= SIMILAR_PERCENT * (size[alike] + size[i] - both)]
+            found.append(np.stack([np.minimum(doc[alike], doc[i]), np.maximum(doc[alike], doc[i])]))
+    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -193,10 +213,9 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = connected_components(links)
 
     members = _with_component(chosen, components).select("doc_id", "component", F.explode("bands").alias("key"))
-    tried = nearest.select("b", "a").union(apart.select("b", "a")).toDF("a", "b")
-    rest = stored(similar_in_blocks(members, chosen.select("doc_id", "sketch")).join(tried, ["a", "b"], "left_anti"), "rest")
+    rest = stored(linked_in_blocks(members, chosen.select("doc_id", "sketch"), texts, f"{folder}/rest-sets"), "rest")
     if not rest.isEmpty():
-        components = connected_components(links.union(confirm(rest, texts, f"{folder}/rest-sets")))
+        components = connected_components(links.union(rest))
 
     named = stored(firsts.join(components, F.col("first_id") == F.col("node"), "left")
                    .select("digest", F.coalesce("component", "first_id").alias("component_id")), "named")

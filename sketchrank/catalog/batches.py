@@ -13,9 +13,7 @@ from sketchrank.functions.dates import drawing_date
 from sketchrank.operators.cleaning import clean_records
 from sketchrank.plans.batches import (
     DrawingStore,
-    country_counts,
     ingest_lines,
-    update_country_counts,
     write_partitioned_by_date,
 )
 from sketchrank.sources.drawings import RECORD_COLUMNS
@@ -65,26 +63,12 @@ def merge_drawing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country counts of current drawings, updated from the batch's changed keys only.
 
-    Counts before the batch are stored; the update subtracts the replaced records of the
-    changed keys and adds their new records, without recounting the table.
+    Counts are stored before the batch and again with it, ready for the next one.
     """
     store = _new_store(spark, tables_dir)
-    counts_path = scratch_path(spark, "country-counts")
-    country_counts(store.current()).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-
-    lines = read_table(spark, tables_dir, "drawing_lines", arrival=True)
-    changed_path = scratch_path(spark, "changed-keys")
-    ingest_lines(lines)[0].where(F.col("clean")).select("key_id").distinct().write.parquet(changed_path)
-    changed = spark.read.parquet(changed_path)
-    # The changed keys' records as they are before the batch, stored before applying it.
-    before_path = scratch_path(spark, "replaced")
-    store.current_for(changed).write.parquet(before_path)
-    replaced = spark.read.parquet(before_path)
-
-    store.apply(lines, BATCH_ID, F.col(ARRIVAL))
-    added = store.current_for(changed)
-    return update_country_counts(counts, replaced, added)
+    store.count_countries()
+    store.apply(read_table(spark, tables_dir, "drawing_lines", arrival=True), BATCH_ID, F.col(ARRIVAL))
+    return store.count_countries()
 
 
 def drawings_by_date_partition(spark: SparkSession, tables_dir: str) -> DataFrame:

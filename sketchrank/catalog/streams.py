@@ -51,9 +51,10 @@ def streaming_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_dedup_drawings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first arrival of every drawing key, re-sent records dropped."""
-    s = jobs.first_arrivals(_drawing_stream(spark, tables_dir), "key_id", RECORD_COLUMNS[1:])
-    schema = read_table(spark, tables_dir, "drawings").select(*RECORD_COLUMNS).schema
-    return _run(spark, s, ["key_id"], schema, "first-arrivals").select(*RECORD_COLUMNS)
+    s = jobs.first_arrivals(_drawing_stream(spark, tables_dir), "key_id")
+    firsts = _run(spark, s, ["key_id"], f"key_id string, {ARRIVAL} struct<file: string, row: bigint>", "first-arrivals")
+    drawings = read_table(spark, tables_dir, "drawings", arrival=True)
+    return drawings.join(firsts, ["key_id", ARRIVAL], "left_semi").select(*RECORD_COLUMNS)
 
 
 def streaming_drawing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

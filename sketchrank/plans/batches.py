@@ -5,9 +5,11 @@ clean records per applied batch (``batch_id=<n>``), each row carrying its order.
 current table is the latest record per key, computed with ``max_by`` (partial
 aggregation, so a hot key stays cheap). Applying a batch writes only that batch's rows,
 so its cost does not grow with the table, and re-applying the same batch id overwrites
-the same partition, so a restart never applies a batch twice.
+the same partition, so a restart never applies a batch twice. A batch counts once Spark's
+``_SUCCESS`` marker is in its partition, also where a rename is a copy.
 
-Compaction folds everything applied so far into ``compacted/upto=<n>``: one current row
+Country counts are stored with the batch up to which they hold, and brought up to date
+from the keys of later batches. Compaction folds everything applied so far into ``compacted/upto=<n>``: one current row
 per key, with its order. A compaction counts once Spark's ``_SUCCESS`` marker is written;
 readers then start from the newest such compaction and add only the batches after it.
 """
@@ -49,11 +51,13 @@ def clean_batch_records(parsed: DataFrame, batch: int, order: F.Column) -> DataF
     )
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """One row per key: the record with the largest order (batches win over the table)."""
-    return latest_per_key(records, "key_id", ORDER, RECORD_COLUMNS[1:] + ["from_batch"]).select(
-        *RECORD_COLUMNS, "from_batch"
-    )
+def current_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per key: the record with the largest order (batches win over the table).
+
+    With ``columns``, only these are read next to the key.
+    """
+    columns = columns or RECORD_COLUMNS[1:] + ["from_batch"]
+    return latest_per_key(records, "key_id", ORDER, columns).select("key_id", *columns)
 
 
 def country_counts(current: DataFrame) -> DataFrame:
@@ -104,27 +108,22 @@ class DrawingStore:
 
     def compactions(self) -> list[int]:
         """Batch ids up to which a committed compaction exists, oldest first."""
-        done = []
-        for name in child_names(self.spark, self.compacted_path):
-            if name.startswith("upto=") and "_SUCCESS" in child_names(self.spark, f"{self.compacted_path}/{name}"):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+        return sorted(_committed(self.spark, self.compacted_path, "upto"))
 
-    def records(self) -> DataFrame:
+    def records(self, before: int | None = None) -> DataFrame:
         """Every record that can still be current: the newest compaction (or the base) and
-        the batches applied after it."""
-        done = self.compactions()
-        upto = done[-1] if done else None
+        the batches applied after it; with ``before``, as they were before that batch."""
+        included = lambda b: before is None or b < before
+        upto = max(filter(included, self.compactions()), default=None)
         start = self.spark.read.parquet(
             f"{self.compacted_path}/upto={upto}" if upto is not None else self.base_path
         )
-        later = [b for b in self.applied_batches() if upto is None or b > upto]
-        if not later:
-            return start
-        batches = self.spark.read.parquet(self.batches_path)
-        if upto is not None:
-            batches = batches.where(F.col("batch_id") > F.lit(upto))
-        return start.unionByName(batches.drop("batch_id"))
+        later = sorted(b for b in self.applied_batches() if included(b) and (upto is None or b > upto))
+        return start.unionByName(self.batch(*later)) if later else start
+
+    def batch(self, *batch_ids: int) -> DataFrame:
+        """The clean records of applied batches."""
+        return self.spark.read.parquet(*[f"{self.batches_path}/batch_id={b}" for b in batch_ids])
 
     def compact(self) -> int | None:
         """Fold all applied batches into a new compaction; returns its batch id bound."""
@@ -143,21 +142,44 @@ class DrawingStore:
     def current(self) -> DataFrame:
         return current_records(self.records())
 
-    def current_for(self, keys: DataFrame) -> DataFrame:
-        """Current records of the given keys only (``keys``: a ``key_id`` column)."""
-        return current_records(self.records().join(keys, "key_id", "left_semi"))
-
     def applied_batches(self) -> set[int]:
-        """Batch ids whose write committed (their partition folder exists)."""
-        names = child_names(self.spark, self.batches_path)
-        return {int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")}
+        """Ids of the batches whose write committed."""
+        return _committed(self.spark, self.batches_path, "batch_id")
+
+    def count_countries(self) -> DataFrame:
+        """``countrycode, drawings, recognized`` of the current table.
 
-    def apply(self, lines: DataFrame, batch_id: int, order: F.Column, quarantine_path: str | None = None) -> DataFrame:
+        Only the first call counts the whole table. Later ones take the stored counts and,
+        for each batch applied since, subtract the records that it replaced and add its own.
+        Batches must have been applied in the order of their ids.
+        """
+        path, columns = f"{self.path}/country_counts", ["countrycode", "recognized"]
+
+        def store(counts: DataFrame, batch_id: int) -> DataFrame:
+            _overwrite_batch(counts, path, batch_id)
+            return self.spark.read.parquet(f"{path}/batch_id={batch_id}")
+
+        counted = max(_committed(self.spark, path, "batch_id"), default=None)
+        if counted is None:
+            counted = max(self.applied_batches(), default=-1)
+            return store(country_counts(current_records(self.records(), columns)), counted)
+        counts = self.spark.read.parquet(f"{path}/batch_id={counted}")
+        for batch_id in sorted(b for b in self.applied_batches() if b > counted):
+            added = current_records(self.batch(batch_id), columns)
+            touched = self.records(before=batch_id).join(added.select("key_id"), "key_id", "left_semi")
+            counts = store(update_country_counts(counts, current_records(touched, columns), added), batch_id)
+        return counts
+
+    def apply(self, lines: DataFrame, batch_id: int, order: F.Column, quarantine_path: str | None = None,
+              sequence: int | None = None) -> DataFrame:
         """Apply one batch of raw lines; returns the batch's clean records.
 
+        A record replaces those of batches with a smaller ``sequence`` (the batch id unless
+        given); among batches of the same sequence, ``order`` decides.
+
         Lines that are not JSON objects, and records failing a cleaning rule, go to the
         quarantine with their raw text and a reason. The partitions of this batch id are
-        overwritten as a whole (dynamic partition overwrite), so re-running a batch after
+        overwritten as a whole, so re-running a batch after
         a failure replaces its earlier attempt instead of adding to it.
         """
         staged = lines.withColumn("raw_line", F.col("line")).withColumn("_order", order)
@@ -171,23 +193,30 @@ class DrawingStore:
                         F.col("raw_line").alias("line"), F.lit("unclean").alias("reason")
                     )
                 )
-                _overwrite_batch(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_path)
-            rows = clean_batch_records(parsed, batch_id, F.col("_order"))
-            _overwrite_batch(rows.withColumn("batch_id", F.lit(batch_id)), self.batches_path)
+                _overwrite_batch(bad, quarantine_path, batch_id)
+            rows = clean_batch_records(parsed, batch_id if sequence is None else sequence, F.col("_order"))
+            _overwrite_batch(rows, self.batches_path, batch_id)
         finally:
             parsed.unpersist()
-        if f"batch_id={batch_id}" not in child_names(self.spark, self.batches_path):
-            return rows.limit(0)  # a batch without clean records writes no partition
-        return self.spark.read.parquet(f"{self.batches_path}/batch_id={batch_id}")
+        return self.batch(batch_id)
+
 
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-def _overwrite_batch(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+def _committed(spark: SparkSession, path: str, name: str) -> set[int]:
+    """The numbers ``n`` of the folders ``<name>=<n>`` under ``path`` whose write committed."""
+    found = [x for x in child_names(spark, path) if x.startswith(f"{name}=")]
+    return {int(x.split("=", 1)[1]) for x in found if "_SUCCESS" in child_names(spark, f"{path}/{x}")}
 
 
 def write_partitioned_by_date(clean: DataFrame, path: str) -> None:
-    """Write records partitioned by ``drawing_date``; a rerun replaces only its partitions."""
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    """Write records partitioned by ``drawing_date``; a rerun replaces only its partitions.
+
+    Rows are gathered by date first, and large dates split, so files follow the data's size.
+    """
+    clean.hint("rebalance", F.col("drawing_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "drawing_date"
     ).parquet(path)
 

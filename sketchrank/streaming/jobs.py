@@ -44,16 +44,12 @@ def hourly_counts(records: DataFrame, lateness: str = "4 days") -> DataFrame:
     return agg.select(F.col("window.start").alias("window_start"), "drawings", "recognized")
 
 
-def first_arrivals(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key, the record that arrived first; the seen keys live in the query's state.
+def first_arrivals(records: DataFrame, key: str) -> DataFrame:
+    """``arrival`` of each key's first record; the seen keys live in the query's state.
 
-    Within a micro-batch the earliest arrival is chosen by position, not by the order in
-    which rows happen to reach a task, and later batches never replace it.
+    The state holds no other columns: the records are looked up by their arrival afterwards.
     """
-    agg = records.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(ARRIVAL)).alias("_v")
-    )
-    return agg.select(key, *[F.col(f"_v.{c}").alias(c) for c in columns])
+    return records.groupBy(key).agg(F.min(ARRIVAL).alias(ARRIVAL))
 
 
 def start(stream: DataFrame, sink: KeyedUpsertSink, checkpoint: str, processing_time: str = "1 minute",
@@ -84,11 +80,12 @@ def upsert_lines(lines: DataFrame, store: DrawingStore, checkpoint: str, quarant
     """Apply a stream of raw NDJSON lines to ``store``, one batch per micro-batch.
 
     Each micro-batch is applied under its batch id, so a replay after a restart rewrites
-    the same partitions and nothing is applied twice.
+    the same partitions and nothing is applied twice. Lines keep the order of their files'
+    names, in whatever order the stream picks the files up.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id, F.col(ARRIVAL), quarantine_path)
+        store.apply(batch, batch_id, F.col(ARRIVAL), quarantine_path, sequence=0)
 
     q = (
         lines.writeStream.foreachBatch(apply)

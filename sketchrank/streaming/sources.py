@@ -16,8 +16,11 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a file or a folder), adding ``arrival``."""
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the Parquet files at ``path`` (a file or a folder), adding ``arrival``.
+
+    Each micro-batch takes up to ``max_files_per_trigger`` files.
+    """
     schema = spark.read.parquet(path).schema
     df = (
         spark.readStream.schema(schema)

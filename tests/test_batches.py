@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sketchrank.catalog import batches
 from sketchrank.functions.dates import drawing_date
 from sketchrank.operators.cleaning import clean_records
-from sketchrank.plans.batches import DrawingStore, write_partitioned_by_date
+from sketchrank.plans.batches import DrawingStore, country_counts, write_partitioned_by_date
 from sketchrank.sources.drawings import parse_drawing_lines, quarantined_lines
 from sketchrank.sources.tables import ARRIVAL, read_table
 from tests.conftest import tables
@@ -115,11 +115,28 @@ def test_incremental_counts_equal_counts_from_scratch(spark):
     assert got == want
 
 
+def test_stored_counts_follow_every_batch(spark, workdir):
+    store = DrawingStore(spark, os.path.join(workdir, "store"))
+    store.create(read_table(spark, tables(SCALE), "drawings", arrival=True), F.col(ARRIVAL))
+    store.count_countries()
+    lines = read_table(spark, tables(SCALE), "drawing_lines", arrival=True)
+    store.apply(lines, 1, F.col(ARRIVAL))
+    store.count_countries()
+    moved = lines.withColumn("line", F.regexp_replace("line", '"countrycode": ?"[A-Z]{2}"', '"countrycode": "ZZ"'))
+    store.apply(moved, 2, F.col(ARRIVAL))
+    reopened = DrawingStore(spark, store.path)
+    counts = sorted(map(tuple, reopened.count_countries().collect()))
+    assert counts == sorted(map(tuple, country_counts(reopened.current()).collect()))
+    assert max(counts)[0] == "ZZ"
+    assert sorted(map(tuple, reopened.count_countries().collect())) == counts
+
+
 def test_partitioned_table_round_trip_and_rerun(spark, workdir):
     got = batches.drawings_by_date_partition(spark, tables(SCALE))
     clean = clean_records(read_table(spark, tables(SCALE), "drawings"))
     assert got.count() == clean.count()
     assert got.where("drawing_date IS NULL").count() == clean.where(drawing_date("timestamp").isNull()).count()
+    assert len(got.inputFiles()) == got.select("drawing_date").distinct().count()
     path = os.path.join(workdir, "by-date")
     rows = clean.withColumn("drawing_date", drawing_date("timestamp"))
     write_partitioned_by_date(rows, path)
@@ -154,6 +171,8 @@ def test_leftovers_of_a_crashed_batch_are_invisible(spark, workdir):
     staged = os.path.join(store.batches_path, ".spark-staging-crashed", "batch_id=1")
     bogus = store.records().limit(5).withColumn("word", F.lit("never committed"))
     bogus.write.parquet(staged)
+    # The same in the batch's own folder, without the marker that a finished write leaves.
+    bogus.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store.batches_path}/batch_id=1")
     assert store.applied_batches() == set()
     assert store.current().where("word = 'never committed'").count() == 0
     store.apply(lines, 1, F.col(ARRIVAL))

@@ -1,13 +1,19 @@
 """Streaming jobs equal their batch forms, survive restarts, and keep first arrivals."""
 
 import datetime as dt
+import json
 import os
 import re
+import time
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from sketchrank.catalog import batches, drawing_counts, streams
+from sketchrank.plans.batches import DrawingStore
+from sketchrank.sources.tables import ARRIVAL, read_table, with_arrival
 from sketchrank.streaming import KeyedUpsertSink, jobs, read_stream
 from tests.conftest import tables
 
@@ -59,11 +65,11 @@ def test_dedup_stream_keeps_first_arrival_across_batches(spark, workdir):
     first = {}
     for r in pq.read_table(f"{tables(SCALE)}/drawings.parquet").to_pylist():
         first.setdefault(r["key_id"], (r["word"], r["countrycode"], r["timestamp"], r["recognized"]))
-    stream = jobs.first_arrivals(read_stream(spark, live, max_files_per_trigger=1), "key_id",
-                                 ["word", "countrycode", "timestamp", "recognized", "drawing"])
+    stream = jobs.first_arrivals(read_stream(spark, live, max_files_per_trigger=1), "key_id")
     sink = KeyedUpsertSink(spark, os.path.join(workdir, "sink"), ["key_id"])
     jobs.run_available(stream, sink, os.path.join(workdir, "ckpt"))
-    got = {r.key_id: (r.word, r.countrycode, r.timestamp, r.recognized) for r in sink.read().collect()}
+    rows = with_arrival(spark.read.parquet(live)).join(sink.read(), ["key_id", ARRIVAL])
+    got = {r.key_id: (r.word, r.countrycode, r.timestamp, r.recognized) for r in rows.collect()}
     assert got == first
     whole = {r.key_id: (r.word, r.countrycode, r.timestamp, r.recognized)
              for r in streams.streaming_dedup_drawings(spark, tables(SCALE)).collect()}
@@ -91,8 +97,23 @@ def test_hourly_counts_match_model(spark):
 
 def test_upsert_stream_equals_batch_merge(spark):
     folder = tables(SCALE)
-    assert as_set(streams.streaming_drawing_upsert(spark, folder).drop("drawing")) == as_set(
-        batches.merge_drawing_batch(spark, folder).drop("drawing"))
+    assert as_set(streams.streaming_drawing_upsert(spark, folder)) == as_set(batches.merge_drawing_batch(spark, folder))
+
+
+def test_upsert_stream_orders_lines_by_file_name_not_by_age(spark, workdir):
+    # Made-up lines for one key; the file with the later name is the older one.
+    os.makedirs(os.path.join(workdir, "lines"))
+    for age, name, country in ((10, "a", "AA"), (5000, "b", "BB")):
+        path = os.path.join(workdir, "lines", f"{name}.parquet")
+        line = json.dumps({"word": "kite", "countrycode": country, "key_id": "1" * 16, "recognized": True, "drawing": [[[1], [2]]]})
+        pq.write_table(pa.table({"line": [line]}), path)
+        os.utime(path, (time.time() - age,) * 2)
+    store = DrawingStore(spark, os.path.join(workdir, "store"))
+    store.create(read_table(spark, tables(SCALE), "drawings", arrival=True).limit(0), F.col(ARRIVAL))
+    lines = read_stream(spark, os.path.join(workdir, "lines"), max_files_per_trigger=1)
+    jobs.upsert_lines(lines, store, os.path.join(workdir, "ckpt"), os.path.join(workdir, "quarantine"))
+    assert store.applied_batches() == {0, 1}
+    assert [(r.countrycode, r.drawing) for r in store.current().collect()] == [("BB", [[[1], [2]]])]
 
 
 def test_empty_sink_reads_as_empty_table(spark, workdir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sketchrank.catalog.sql_rules import CLEAN, DISTANCE, DRAWING_DATE, RECOGNIZED
 from sketchrank.functions.dates import day_name, drawing_date, is_weekend
+from sketchrank.functions.geometry import signed_area
 from sketchrank.functions.validation import is_clean
 from sketchrank.operators.cleaning import clean_records
 from sketchrank.operators.drawings import count_by, recognition_split
@@ -74,6 +75,50 @@ FROM ({RECOGNITION_COUNTS_SQL})
 """
 
 
+def recognition_count_output(spark: SparkSession, tables_dir: str, word: str = "kite") -> DataFrame:
+    """The recognition counts as bare numbers, one numbered line per outcome, in outcome order.
+
+    For consumers that expect a file without labels; it is written like ``outcome_count_lines``.
+    """
+    lines = numbered_lines(recognition_counts(spark, tables_dir, word), F.col("n").cast("string"), ["outcome"])
+    write_lines(lines, scratch_path(spark, "outcome-numbers"), single_file=True)
+    return lines
+
+
+RECOGNITION_COUNT_OUTPUT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY outcome COLLATE C) AS INTEGER) AS position, CAST(n AS VARCHAR) AS line
+FROM ({RECOGNITION_COUNTS_SQL})
+"""
+
+
+def stroke_direction_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word and country, how many clean drawings begin with a clockwise or counterclockwise stroke.
+
+    Habits of drawing a circle differ by country. A first stroke without area is undecided.
+    """
+    area = signed_area(F.get(F.col("drawing"), 0))
+    counts = _clean(spark, tables_dir).select("word", "countrycode", area.alias("area")).groupBy("word", "countrycode").agg(
+        F.count(F.lit(1)).alias("drawings"),
+        F.count_if(F.col("area") > 0).alias("clockwise"),
+        F.count_if(F.col("area") < 0).alias("counterclockwise"),
+    )
+    turned = F.col("clockwise") + F.col("counterclockwise")
+    return counts.withColumn("undecided", F.col("drawings") - turned).withColumn(
+        "clockwise_share", F.try_divide("clockwise", turned))
+
+
+STROKE_DIRECTION_BY_COUNTRY_SQL = f"""
+WITH s AS (SELECT word, countrycode, drawing[1][1] AS x, drawing[1][2] AS y FROM drawings WHERE {CLEAN}),
+n AS (SELECT *, least(len(x), len(y)) AS n FROM s),
+a AS (SELECT word, countrycode, list_sum([CAST(x[i] AS BIGINT) * y[i % n + 1] - CAST(x[i % n + 1] AS BIGINT) * y[i]
+                                          FOR i IN range(1, n + 1)]) AS a FROM n),
+c AS (SELECT word, countrycode, count(*) AS drawings, CAST(count_if(coalesce(a > 0, false)) AS BIGINT) AS clockwise,
+             CAST(count_if(coalesce(a < 0, false)) AS BIGINT) AS counterclockwise FROM a GROUP BY word, countrycode)
+SELECT *, drawings - clockwise - counterclockwise AS undecided,
+       clockwise / nullif(clockwise + counterclockwise, 0) AS clockwise_share FROM c
+"""
+
+
 def country_counts_by_distance(spark: SparkSession, tables_dir: str, word: str = "kite", distance: float = 100) -> DataFrame:
     """Per country, a word's drawings whose first point lies beyond ``distance``; no cleaning."""
     return drawing_jobs.country_counts_by_distance(_drawings(spark, tables_dir), word, distance)

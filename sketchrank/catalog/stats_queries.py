@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchrank.catalog.sql_rules import TYPED_STATS, q5
+from sketchrank.catalog.sql_rules import CLEAN, RECOGNIZED, TYPED_STATS, q5
 from sketchrank.functions.geometry import n_strokes
 from sketchrank.functions.stats_typing import stats_number
+from sketchrank.operators.cleaning import clean_records
 from sketchrank.operators.duplicates import differing_values, one_sided_keys, repeated_keys
 from sketchrank.operators.stats import avg_strokes_by_country as avg_by_country
 from sketchrank.operators.stats import join_shapes_stats, typed_stats as type_stats
@@ -201,3 +202,26 @@ def approx_stroke_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = type_stats(_stats(spark, tables_dir)).where(F.col("word").isNotNull())
     q = approx_quantiles(t, "word", "Total_Strokes", [0.5, 0.9])
     return q.select("word", "n", F.col("q_0").alias("p50"), F.col("q_1").alias("p90"))
+
+
+def recognition_by_stroke_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word and recorded stroke count, the share of clean drawings that were recognized.
+
+    Drawings pair with every statistics row of their key. Each side is first reduced to one
+    row per key and value, so repeated keys cost no more than single ones.
+    """
+    drawings = clean_records(read_table(spark, tables_dir, "drawings")).groupBy("key_id", "word").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("recognized").alias("r"))
+    strokes = type_stats(_stats(spark, tables_dir)).where("Total_Strokes IS NOT NULL").groupBy(
+        "key_id", F.col("Total_Strokes").alias("strokes")).agg(F.count(F.lit(1)).alias("m"))
+    counts = drawings.join(strokes, "key_id").groupBy("word", "strokes").agg(
+        F.sum(F.col("n") * F.col("m")).alias("drawings"), F.sum(F.col("r") * F.col("m")).alias("recognized"))
+    return counts.withColumn("rate", F.col("recognized") / F.col("drawings"))
+
+
+RECOGNITION_BY_STROKE_COUNT_SQL = f"""
+SELECT d.word, s.Total_Strokes AS strokes, count(*) AS drawings, CAST(count_if(d.r) AS BIGINT) AS recognized,
+       count_if(d.r) / count(*) AS rate
+FROM (SELECT key_id, word, {RECOGNIZED} AS r FROM drawings WHERE {CLEAN}) d JOIN ({TYPED_STATS}) s ON s.key_id = d.key_id
+WHERE s.Total_Strokes IS NOT NULL GROUP BY 1, 2
+"""

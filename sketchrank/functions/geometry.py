@@ -85,3 +85,16 @@ def stroke_lengths(c: str | Column = "drawing") -> Column:
         return F.when(n >= 2, F.aggregate(lengths, F.lit(0.0), lambda acc, v: acc + v)).otherwise(F.lit(0.0))
 
     return F.transform(_col(c), length)
+
+
+def signed_area(stroke: Column) -> Column:
+    """Twice the area that a stroke encloses once closed; positive if drawn clockwise (y grows downwards).
+
+    Surplus values of the longer axis are ignored; null without points.
+    """
+    n = F.least(F.array_size(F.get(stroke, 0)), F.array_size(F.get(stroke, 1)))
+    xs, ys = (F.slice(F.get(stroke, axis), F.lit(1), n).cast("array<bigint>") for axis in (0, 1))
+    following = lambda v: F.concat(F.slice(v, F.lit(2), n), F.slice(v, 1, 1))
+    total = lambda a, b: F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0).cast("bigint"),
+                                     lambda s, v: s + F.coalesce(v, F.lit(0)))
+    return F.when(n > 0, total(xs, following(ys)) - total(following(xs), ys))

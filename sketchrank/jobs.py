@@ -1,6 +1,6 @@
 """Command-line jobs for the four drawing questions and PageRank, run with ``spark-submit`` or ``python -m``.
 
-    python -m sketchrank.jobs recognition-counts <input.ndjson> <output> <word>
+    python -m sketchrank.jobs recognition-counts <input.ndjson> <output> <word> [--numbers-only]
     python -m sketchrank.jobs country-counts <input.ndjson> <output> <word> <distance> [--clean]
     python -m sketchrank.jobs avg-strokes <word> <shapes.csv> <stats.csv>
     python -m sketchrank.jobs unrecognized-by-country <word> <max_strokes> <shapes.csv> <stats.csv>
@@ -24,10 +24,10 @@ from sketchrank.plans.pagerank import pagerank
 from sketchrank.sources import count_report, read_drawings, read_edge_lines, read_header_csv, write_counts
 
 
-def recognition_counts_job(spark: SparkSession, input_path: str, output_path: str, word: str) -> None:
-    """Write ``outcome<TAB>n`` lines for a word's clean drawings, in outcome order."""
+def recognition_counts_job(spark: SparkSession, input_path: str, output_path: str, word: str, labels: bool = True) -> None:
+    """Write ``outcome<TAB>n`` lines for a word's clean drawings, in outcome order (``n`` alone without ``labels``)."""
     counts = drawing_jobs.recognition_counts(read_drawings(spark, input_path), word)
-    write_counts(counts, "outcome", output_path)
+    write_counts(counts, "outcome", output_path, keys=labels)
 
 
 def country_counts_job(spark: SparkSession, input_path: str, output_path: str, word: str, distance: float, clean: bool = False) -> None:
@@ -62,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = ap.add_subparsers(dest="job", required=True)
     p = sub.add_parser("recognition-counts")
     p.add_argument("input"); p.add_argument("output"); p.add_argument("word")
+    p.add_argument("--numbers-only", action="store_true")
     p = sub.add_parser("country-counts")
     p.add_argument("input"); p.add_argument("output"); p.add_argument("word"); p.add_argument("distance", type=float)
     p.add_argument("--clean", action="store_true")
@@ -77,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"sketchrank-{args.job}").getOrCreate()
     try:
         if args.job == "recognition-counts":
-            recognition_counts_job(spark, args.input, args.output, args.word)
+            recognition_counts_job(spark, args.input, args.output, args.word, not args.numbers_only)
         elif args.job == "country-counts":
             country_counts_job(spark, args.input, args.output, args.word, args.distance, args.clean)
         elif args.job == "avg-strokes":

@@ -17,6 +17,8 @@ def test_drawing_jobs_write_tab_lines(spark, workdir):
     src = write_text(workdir, "d.ndjson", DRAWINGS_NDJSON)
     jobs.recognition_counts_job(spark, src, os.path.join(workdir, "rc"), "kite")
     assert read_part(os.path.join(workdir, "rc")) == "Recognized\t3\nnotRecognized\t2\n"
+    jobs.recognition_counts_job(spark, src, os.path.join(workdir, "numbers"), "kite", labels=False)
+    assert read_part(os.path.join(workdir, "numbers")) == "3\n2\n"
     jobs.country_counts_job(spark, src, os.path.join(workdir, "cc"), "kite", 100)
     assert read_part(os.path.join(workdir, "cc")) == "DE\t2\nFR\t1\nU5\t1\nUS\t2\n"
 

@@ -16,6 +16,7 @@ from sketchrank.plans.batches import (
     ingest_lines,
     write_partitioned_by_date,
 )
+from sketchrank.plans.history import DrawingHistory, load_report
 from sketchrank.sources.drawings import RECORD_COLUMNS
 from sketchrank.sources.tables import ARRIVAL, read_table
 
@@ -81,6 +82,18 @@ def drawings_by_date_partition(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.schema(clean.schema).parquet(path)
 
 
+def drawing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each drawing, with the batches during which it was current."""
+    history = DrawingHistory(spark, scratch_path(spark, "drawing-history"))
+    history.apply(read_table(spark, tables_dir, "drawing_batches"))
+    return history.read()
+
+
+def batch_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of each batch: the lines it rejected and the drawings it added, changed or left alone."""
+    return load_report(read_table(spark, tables_dir, "drawing_batches"))
+
+
 # Equivalent DuckDB statements.
 DRAWINGS_BY_DATE_PARTITION_SQL = f"""
 SELECT key_id, word, countrycode, "timestamp", {RECOGNIZED} AS recognized, drawing, {DRAWING_DATE} AS drawing_date
@@ -96,17 +109,44 @@ _LINE_FLAG = (
     "WHEN 'VARCHAR' THEN CASE lower(line ->> '$.recognized') WHEN 'true' THEN true WHEN 'false' THEN false END END"
 )
 
-INGEST_DRAWING_LINES_SQL = f"""
-WITH p AS (
+_PARSED_LINES = f"""
   SELECT {_LINE_KEY} AS key_id, {_FIELD_TEXT.format(f="word")} AS word,
          {_FIELD_TEXT.format(f="countrycode")} AS countrycode, {_FIELD_TEXT.format(f="timestamp")} AS "timestamp",
-         {_LINE_FLAG} AS recognized, TRY_CAST(line -> '$.drawing' AS INTEGER[][][]) AS drawing
-  FROM drawing_lines
-  WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
-)
-SELECT *, coalesce(regexp_full_match(word, '[ A-Za-z]+'), false)
-          AND coalesce(regexp_full_match(countrycode, '[A-Z]{{2}}'), false)
-          AND coalesce(regexp_full_match(key_id, '[0-9]{{16}}'), false)
-          AND recognized IS NOT NULL AS clean
-FROM p
+         {_LINE_FLAG} AS recognized, TRY_CAST(line -> '$.drawing' AS INTEGER[][][]) AS drawing"""
+_IS_OBJECT = "NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'"
+_PARSED_CLEAN = """coalesce(regexp_full_match(word, '[ A-Za-z]+'), false)
+          AND coalesce(regexp_full_match(countrycode, '[A-Z]{2}'), false)
+          AND coalesce(regexp_full_match(key_id, '[0-9]{16}'), false)
+          AND recognized IS NOT NULL"""
+
+INGEST_DRAWING_LINES_SQL = f"""
+WITH p AS ({_PARSED_LINES} FROM drawing_lines WHERE {_IS_OBJECT})
+SELECT *, {_PARSED_CLEAN} AS clean FROM p
+"""
+
+# The last clean line of each key and batch, and what the key held before.
+_BATCH_RECORDS = f"""
+WITH p AS ({_PARSED_LINES}, batch, line_no, line FROM drawing_batches WHERE {_IS_OBJECT}),
+r AS (SELECT key_id, batch, {{'w': word, 'c': countrycode, 't': "timestamp", 'r': recognized, 'd': drawing}} AS v
+      FROM p WHERE {_PARSED_CLEAN}
+      QUALIFY row_number() OVER (PARTITION BY key_id, batch ORDER BY line_no DESC, line DESC) = 1),
+b AS (SELECT *, lag(v) OVER k AS before, row_number() OVER k = 1 AS added FROM r WINDOW k AS (PARTITION BY key_id ORDER BY batch))
+"""
+
+DRAWING_HISTORY_SQL = f"""{_BATCH_RECORDS}
+SELECT key_id, batch AS valid_from, lead(batch) OVER (PARTITION BY key_id ORDER BY batch) AS valid_to,
+       v.w AS word, v.c AS countrycode, v.t AS "timestamp", v.r AS recognized, v.d AS drawing
+FROM b WHERE added OR v IS DISTINCT FROM before
+"""
+
+BATCH_LOAD_REPORT_SQL = f"""{_BATCH_RECORDS},
+k AS (SELECT batch, count_if(added) AS inserted, count_if(NOT added AND v IS DISTINCT FROM before) AS updated,
+             count_if(NOT added AND v IS NOT DISTINCT FROM before) AS unchanged FROM b GROUP BY batch),
+c AS (SELECT batch, count(*) AS objects, count_if({_PARSED_CLEAN}) AS clean FROM p GROUP BY batch),
+l AS (SELECT batch, count(*) AS lines, count_if(regexp_full_match(line, '\\s*')) AS blank FROM drawing_batches GROUP BY batch)
+SELECT batch, lines, blank, lines - blank - coalesce(objects, 0) AS quarantined,
+       coalesce(objects, 0) - coalesce(clean, 0) AS unclean, coalesce(clean, 0) AS clean, coalesce(inserted, 0) AS inserted,
+       coalesce(updated, 0) AS updated, coalesce(unchanged, 0) AS unchanged,
+       coalesce(sum(inserted) OVER (ORDER BY batch), 0) AS current_keys
+FROM l LEFT JOIN c USING (batch) LEFT JOIN k USING (batch)
 """

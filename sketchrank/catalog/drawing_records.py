@@ -18,6 +18,7 @@ from sketchrank.operators.cleaning import (
 )
 from sketchrank.operators.drawings import filter_word, with_origin_distance
 from sketchrank.operators.duplicates import conflicting_keys, duplicate_rows
+from sketchrank.operators.ink import word_ink
 from sketchrank.operators.ordering import latest_per_key
 from sketchrank.operators.sampling import bernoulli_sample
 from sketchrank.sources.drawings import RECORD_COLUMNS
@@ -292,3 +293,24 @@ WITH s AS (
 )
 SELECT word, count(*) AS strokes, sum(len) / count(*) AS avg_length FROM l GROUP BY word
 """
+
+
+def word_ink_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average image of each word: the share of its clean drawings with ink in each 8 by 8 cell."""
+    return word_ink(clean_records(_drawings(spark, tables_dir)))
+
+
+WORD_INK_MAP_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS id, word, drawing FROM drawings WHERE {CLEAN}),
+s AS (SELECT id, word, unnest(drawing) AS st FROM d),
+i AS (SELECT *, unnest(range(1, 1 + least(len(st[1]), len(st[2])))) AS i FROM s),
+p AS (SELECT id, word, st[1][i] AS x, st[2][i] AS y, i < least(len(st[1]), len(st[2])) AS joined,
+             CASE WHEN joined THEN st[1][i + 1] - st[1][i] ELSE 0 END AS dx,
+             CASE WHEN joined THEN st[2][i + 1] - st[2][i] ELSE 0 END AS dy FROM i),
+k AS (SELECT *, greatest(abs(dx), abs(dy), 1) AS n, unnest(range(greatest(abs(dx), abs(dy), 1))) AS k FROM p),
+c AS (SELECT DISTINCT id, word, CAST(floor(floor(x + k * dx / n + 0.5) / 8) AS INTEGER) AS cell_x,
+             CAST(floor(floor(y + k * dy / n + 0.5) / 8) AS INTEGER) AS cell_y FROM k),
+w AS (SELECT word, count(DISTINCT id) AS drawn FROM p GROUP BY word)
+SELECT word, cell_x, cell_y, count(*) AS inked, count(*) / any_value(drawn) AS share
+FROM c JOIN w USING (word) GROUP BY word, cell_x, cell_y
+"""

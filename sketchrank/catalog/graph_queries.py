@@ -227,6 +227,17 @@ def top_ranked_pages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
     return top_n(ranks, n, [F.col("rank").desc(), F.col("page").asc()]).select("position", "page", "rank")
 
 
+def pagerank_top_movers(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` pages whose rank changed most from the first to the last step, with their in-links."""
+    edges = _edges(spark, tables_dir)
+    order = [F.abs("change").desc(), F.col("page").asc()]
+    # Only n rows, so they can be sent to the edges.
+    top = F.broadcast(top_n(pr.rank_changes(edges), n, order))
+    inlinks = edges.join(top.select(F.col("page").alias("dst")), "dst").groupBy("dst").agg(F.count("*").alias("inlinks"))
+    return top.join(inlinks, F.col("page") == F.col("dst"), "left").select(
+        "position", "page", "first_rank", "last_rank", "change", F.coalesce("inlinks", F.lit(0)).alias("inlinks"))
+
+
 def pagerank_convergence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step: the largest rank change and the pages that moved less than the tolerance."""
     result = _run(spark, tables_dir)
@@ -316,6 +327,15 @@ TOP_RANKED_PAGES_SQL = (
     + "FROM final QUALIFY position <= 20"
 )
 
+PAGERANK_TOP_MOVERS_SQL = (
+    _unrolled_steps_sql(100) + _CONVERGENCE_SQL
+    + f""", m AS (SELECT f.page, r1.rank AS first_rank, f.rank AS last_rank, {q5("f.rank - r1.rank")} AS change
+              FROM final f JOIN r1 ON f.page = r1.page)
+SELECT CAST(row_number() OVER (ORDER BY abs(change) DESC, page COLLATE C) AS INTEGER) AS position, page, first_rank,
+       last_rank, change, (SELECT count(*) FROM e WHERE e.dst = m.page) AS inlinks
+FROM m QUALIFY position <= 20"""
+)
+
 _RESUME_START = [
     "saved AS (SELECT trim(k.page) AS page, k.rank, k.step FROM rank_snapshots k JOIN d ON trim(k.page) = d.src)",
     "per_step AS (SELECT step, count(DISTINCT page) AS n FROM saved GROUP BY step)",

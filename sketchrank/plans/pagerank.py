@@ -240,6 +240,20 @@ def pagerank_fixed_steps(edges: DataFrame, steps: int, damping: float = DAMPING,
     return iterate(layout, start, 1, damping, max_step=steps, test_convergence=False).ranks
 
 
+def rank_changes(edges: DataFrame, damping: float = DAMPING, tol: float = 0.5, max_iter: int = 100) -> DataFrame:
+    """``page, first_rank, last_rank, change`` from the first step to the last one of a converged run."""
+    layout, first = prepare_links(edges), []
+
+    def keep_first(step_no: int, ranks: DataFrame) -> None:
+        if step_no == 1:
+            first.append(layout.store.save_plain(ranks.toDF("page", "first_rank"), "first-ranks"))
+
+    start = layout.pages.withColumn("rank", F.lit(1.0))
+    last = iterate(layout, start, 1, damping, tol, max_iter, on_step=keep_first).ranks
+    change = q5(F.col("last_rank") - F.col("first_rank")).alias("change")
+    return last.toDF("page", "last_rank").join(first[0], "page").select("page", "first_rank", "last_rank", change)
+
+
 def resume_start(layout: LinkLayout, snapshots: DataFrame) -> tuple[DataFrame, int]:
     """Starting ranks and step number for a resumed run.
 

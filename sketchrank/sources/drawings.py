@@ -46,8 +46,8 @@ def read_drawings(spark: SparkSession, path: str, strict: bool = False) -> DataF
     if strict:
         return spark.read.schema(DRAWING_RECORD_SCHEMA).option("mode", "FAILFAST").json(path)
     line = F.col("line")
-    record = F.when(_is_object(line), raw_record(line))
-    return read_drawings_ndjson_lines(spark, path).where(~_is_blank(line)).select(record.alias("_r")).select("_r.*")
+    record = F.when(is_object(line), raw_record(line))
+    return read_drawings_ndjson_lines(spark, path).where(~is_blank(line)).select(record.alias("_r")).select("_r.*")
 
 
 def read_drawings_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,11 +55,11 @@ def read_drawings_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def _is_blank(line: Column) -> Column:
+def is_blank(line: Column) -> Column:
     return line.rlike(r"\A\s*\z")
 
 
-def _is_object(line: Column) -> Column:
+def is_object(line: Column) -> Column:
     # json_object_keys reads the first object only; as an array's first item, the line must be all of it.
     alone = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
     return F.coalesce(F.json_object_keys(line).isNotNull() & alone, F.lit(False))
@@ -89,7 +89,7 @@ def parse_drawing_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     rec = raw_record(line)
     extra = [c for c in lines.columns if c != line_col]
     parsed = (
-        lines.where(~_is_blank(line) & _is_object(line))
+        lines.where(~is_blank(line) & is_object(line))
         .select(*extra, rec.alias("_r"))
         .select(
             *extra,
@@ -118,10 +118,10 @@ def is_clean_raw(struct_col: str) -> Column:
 def quarantined_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that are neither blank nor a JSON object, with their raw text."""
     line = F.col(line_col)
-    return lines.where(~_is_blank(line) & ~_is_object(line))
+    return lines.where(~is_blank(line) & ~is_object(line))
 
 
 __all__ = [
-    "DRAWING_RECORD_SCHEMA", "RECORD_COLUMNS", "STROKES", "is_clean_raw", "parse_drawing_lines",
+    "DRAWING_RECORD_SCHEMA", "RECORD_COLUMNS", "STROKES", "is_blank", "is_clean_raw", "is_object", "parse_drawing_lines",
     "quarantined_lines", "read_drawings", "read_drawings_ndjson_lines",
 ]

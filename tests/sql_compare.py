@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-TABLES = ["drawings", "drawing_lines", "drawing_shapes", "drawing_stats", "link_lines", "rank_snapshots"]
+TABLES = ["drawings", "drawing_lines", "drawing_shapes", "drawing_stats", "link_lines", "rank_snapshots",
+          "drawing_batches"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -13,6 +13,7 @@ from sketchrank.catalog import batches
 from sketchrank.functions.dates import drawing_date
 from sketchrank.operators.cleaning import clean_records
 from sketchrank.plans.batches import DrawingStore, country_counts, write_partitioned_by_date
+from sketchrank.plans.history import DrawingHistory
 from sketchrank.sources.drawings import parse_drawing_lines, quarantined_lines
 from sketchrank.sources.tables import ARRIVAL, read_table
 from tests.conftest import tables
@@ -177,3 +178,17 @@ def test_leftovers_of_a_crashed_batch_are_invisible(spark, workdir):
     assert store.current().where("word = 'never committed'").count() == 0
     store.apply(lines, 1, F.col(ARRIVAL))
     assert merged_dict(store.current()) == expected_merge()
+
+
+def test_history_is_the_same_in_several_runs(spark, workdir):
+    lines = read_table(spark, tables("odd"), "drawing_batches")
+    whole = batches.drawing_history(spark, tables("odd"))
+    path = os.path.join(workdir, "history")
+    for upto in (3, 4, 8, 8):  # every run opens the history anew; the last one has nothing to do
+        DrawingHistory(spark, path).apply(lines.where(F.col("batch") <= upto))
+    got = DrawingHistory(spark, path).read()
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, whole.collect()))
+    assert got.where("valid_to IS NULL").count() == got.select("key_id").distinct().count()
+    quarantined = spark.read.parquet(f"{path}/quarantine")
+    report = batches.batch_load_report(spark, tables("odd")).collect()
+    assert quarantined.count() == sum(r.quarantined + r.unclean for r in report)

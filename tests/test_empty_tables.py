@@ -9,7 +9,8 @@ from sketchrank.catalog import batches, drawing_counts, drawing_records, graph_q
 from tests.conftest import tables
 from tests.sql_compare import duck, rows_of_duck, rows_of_spark, same_rows
 
-TABLES = ["drawings", "drawing_lines", "drawing_shapes", "drawing_stats", "link_lines", "rank_snapshots"]
+TABLES = ["drawings", "drawing_lines", "drawing_shapes", "drawing_stats", "link_lines", "rank_snapshots",
+          "drawing_batches"]
 MODULES = [drawing_records, drawing_counts, stats_queries, graph_queries, batches, streams]
 # Learning needs at least one labelled drawing, so the classifier is not run here.
 SKIP = {"recognition_classifier"}

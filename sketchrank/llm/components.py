@@ -13,6 +13,14 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that hangs under another hangs under that one only and holds none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where(
+        "hangs + holds > 1 AND hangs > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) of every node with an edge (``a``, ``b``).
 
@@ -23,13 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     folder = scratch_path(edges.sparkSession, "components")
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before, step = _stored(edges, folder, "edges"), None, 0
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        before, step = state, step + 1
+    edges, step = _stored(edges, folder, "edges"), 0
+    while not _are_stars(edges):
+        step += 1
         both = edges.union(edges.select("b", "a"))
         least = _stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), folder, f"large-{step}")
         edges = _stored(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -37,3 +41,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = _stored(edges.groupBy("a").agg(F.min("b").alias("least")), folder, f"small-{step}")
         edges = _stored(edges.join(least, "a").select(F.greatest("b", "least").alias("a"), "least").where("a <> least")
                         .union(least).toDF("a", "b").distinct(), folder, f"edges-{step}")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

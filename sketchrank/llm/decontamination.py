@@ -1,9 +1,11 @@
 """Finds benchmark questions in a corpus, also where their numbers, names or units were changed.
 
-Texts are reduced to templates: numbers, units and names within sentences become typed
-placeholders. Windows of template words are hashed and joined with those of the benchmark.
-For each pair found this way, the words behind the placeholders are compared: a question
-with new parameters replaces each old value by the same new one throughout.
+Texts are reduced to templates: numbers, units and names within sentences become
+placeholders. Names are told by their capitals, so a second template keeps them as plain
+words: it meets copies in other capitals. Windows of both templates are hashed and joined
+with those of the benchmark. For each pair found this way, the words behind the placeholders
+are compared: a question with new parameters replaces each old value by the same new one
+throughout.
 """
 
 from __future__ import annotations
@@ -11,33 +13,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Template words per window, and how many of them must be plain words rather than placeholders.
+#: Template words per window, and how many of them must be plain words for others to stand behind the placeholders.
 WINDOW_WORDS, PLAIN_WORDS = 8, 5
-#: A leak shares so many consecutive template words, or half of the item's windows if it is shorter.
+#: A leak shares so many consecutive words, or half of the item's windows if it is shorter.
 LEAST_SHARED_WORDS = 13
 #: Only every third window of a document is looked up: enough to meet any leak of the least length.
 STRIDE = 3
 #: Benchmarks with at most so many bytes of text are sent to all executors; larger ones are shuffled.
 BROADCAST_BYTES = 16 << 20
 
-NUMBER, NAME, UNIT = "0", "1", "2"
+VALUE, UNIT = "0", "2"
 UNITS = ("mm|cm|m|km|mg|g|kg|ml|l|s|ms|min|h|mph|kmh|hours?|minutes?|seconds?|days?|weeks?|months?|years?|meters?|metres?|"
          "kilometers?|kilometres?|miles?|feet|inches|grams?|kilograms?|pounds?|liters?|litres?|dollars?|euros?|cents?|percent|"
          "degrees?|watts?|volts?")
-SPACES = r"[\x20\x09-\x0D]"
+#: Stands before each name while a text is taken apart.
+MARK = "\x01"
 
 
-def plain_words(text: Column) -> Column:
-    """The words of ``text`` in lower case without punctuation."""
-    return F.split(F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}\x20\x09-\x0D]+", ""), SPACES + "+")
+def marked_words(text: Column) -> Column:
+    """``text`` in lower case without punctuation, with single spaces and a mark before each name within a sentence."""
+    text = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("")), r"(?<=[\p{L}\p{N},;:]\x20)(?=\p{Lu})", MARK)
+    text = F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{MARK}\x20\x09-\x0D]+", "")
+    return F.btrim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
-def template_words(text: Column) -> Column:
-    """As ``plain_words``, one for one, with placeholders for numbers, names and units."""
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:]\x20)\p{Lu}[^\x20\x09-\x0D]*+", NAME)
-    text = F.regexp_replace(text, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\d]*+\d[^\x20\x09-\x0D]*+", NUMBER)
-    text = F.regexp_replace(text, rf"(?i)(?<=\d\x20)(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
-    return plain_words(text)
+def with_units(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, rf"(?<=0\x20)(?:{UNITS})(?!\S)", UNIT), " ")
+
+
+def with_templates(texts: DataFrame, key: str) -> DataFrame:
+    """Three arrays for each text, word for word: its ``words``, and these with placeholders.
+
+    ``numbered`` has them for numbers and units only, and so depends on the words alone;
+    ``named`` has them for names too.
+    """
+    unmarked = lambda name: F.replace(F.col(name), F.lit(MARK), F.lit(""))
+    return (texts.select(key, marked_words(F.col("text")).alias("marked"))
+            .select(key, "marked", F.regexp_replace("marked", r"(?<!\S)[^\x20\d]*+\d\S*+", VALUE).alias("values"))
+            .select(key, F.split(unmarked("marked"), " ").alias("words"), with_units(unmarked("values")).alias("numbered"),
+                    with_units(F.regexp_replace("values", rf"{MARK}\S*+", VALUE)).alias("named")))
 
 
 def window_starts(words: Column, stride: int = 1) -> Column:
@@ -46,21 +60,22 @@ def window_starts(words: Column, stride: int = 1) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
 
 
-def window_hash(template: Column, start: Column) -> Column:
-    return F.xxhash64(F.slice(template, start, WINDOW_WORDS))
+def window_at(words: str, start: Column) -> Column:
+    return F.slice(words, start, WINDOW_WORDS)
 
 
 def is_placeholder(word: Column) -> Column:
-    return word.isin(NUMBER, NAME, UNIT)
+    return word.isin(VALUE, UNIT)
 
 
 def all_windows(texts: DataFrame, key: str) -> DataFrame:
-    """Every window of each text: its ``start``, template ``window`` hash, ``words`` and ``template``."""
-    parts = texts.select(key, plain_words(F.col("text")).alias("plain"), template_words(F.col("text")).alias("filled"))
-    windows = F.transform(window_starts(F.col("filled")), lambda i: F.struct(
-        i.alias("start"), window_hash(F.col("filled"), i).alias("window"),
-        F.slice("plain", i, WINDOW_WORDS).alias("words"), F.slice("filled", i, WINDOW_WORDS).alias("template")))
-    return parts.select(key, F.explode_outer(windows).alias("w")).select(key, "w.*")
+    """Every window of each text: its ``start`` and ``words``, and its ``template`` of either kind with its ``window`` hash."""
+    windows = F.transform(window_starts(F.col("words")), lambda i: F.struct(
+        i.alias("start"), window_at("words", i).alias("words"),
+        F.array_distinct(F.array(window_at("numbered", i), window_at("named", i))).alias("templates")))
+    return (with_templates(texts, key).select(key, F.explode(windows).alias("w"))
+            .select(key, "w.start", "w.words", F.explode("w.templates").alias("template"))
+            .withColumn("window", F.xxhash64("template")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,9 +93,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     plain = F.size(F.filter("template", lambda word: ~is_placeholder(word)))
     items = all_windows(benchmark, "item_id").where(plain >= PLAIN_WORDS)
-    looked_up = (docs.select("doc_id", template_words(F.col("text")).alias("filled"))
-                 .select("doc_id", F.explode_outer(F.transform(
-                     window_starts(F.col("filled"), STRIDE), lambda i: window_hash(F.col("filled"), i))).alias("window")))
+    hashes = lambda name: F.transform(window_starts(F.col(name), STRIDE), lambda i: F.xxhash64(window_at(name, i)))
+    looked_up = with_templates(docs, "doc_id").select(
+        "doc_id", F.explode(F.array_union(hashes("numbered"), hashes("named"))).alias("window"))
     suspects = looked_up.join(sent(items.select("window").distinct()), "window", "left_semi").select("doc_id").distinct()
 
     slots = F.filter(
@@ -93,7 +108,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
               .select("doc_id", "item_id", "item_start", slots.alias("slots")))
     pairs = F.array_distinct(F.flatten(F.collect_set("slots")))
     found = (shared.groupBy("doc_id", "item_id").agg(F.count_distinct("item_start").alias("shared_windows"), pairs.alias("pairs"))
-             .join(sent(items.groupBy("item_id").agg(F.count("*").alias("item_windows"))), "item_id")
+             .join(sent(items.groupBy("item_id").agg(F.count_distinct("start").alias("item_windows"))), "item_id")
              .select("doc_id", "item_id", "shared_windows", "item_windows",
                      F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["old"]))).alias("slots"),
                      F.size("pairs").alias("replacements"),

@@ -210,6 +210,19 @@ def test_leaks_are_found_with_changed_parameters(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def found_leaks(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+
+
+def test_leaks_are_found_in_other_capitals(spark):
+    # A made-up question with a name in nearly every window.
+    question = "When does Anna from Lisbon meet her friend Bruno near the old Harbour so that Carla can still see Porto by 7"
+    texts = [question.upper(), question.lower(), question.title(), question.upper().replace("7", "9"), question.replace("Anna", "Dora")]
+    assert found_leaks(spark, texts, [question]) == {(i, 0) for i in range(5)}
+
+
 def test_toxic_words_are_learned_and_found_when_disguised(spark):
     # Made-up labels: the invented word "grubnok" stands for an insult.
     rows = [(i, f"you are a grubnok number {i}" if i % 4 == 0 else f"you are a friend number {i}", int(i % 4 == 0)) for i in range(80)]

@@ -3,14 +3,14 @@
 Texts are reduced to templates: numbers, units and names within sentences become
 placeholders. Names are told by their capitals, so a second template keeps them as plain
 words: it meets copies in other capitals. Windows of both templates are hashed and joined
-with those of the benchmark. For each pair found this way, the words behind the placeholders
+with those of the benchmark. For each copy found this way, the words behind the placeholders
 are compared: a question with new parameters replaces each old value by the same new one
-throughout.
+throughout. A copy with enough unchanged windows needs no such check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Template words per window, and how many of them must be plain words for others to stand behind the placeholders.
@@ -22,6 +22,9 @@ STRIDE = 3
 #: Benchmarks with at most so many bytes of text are sent to all executors; larger ones are shuffled.
 BROADCAST_BYTES = 16 << 20
 
+#: Numbers the copies of an item in a document from zero on; this one stands for the whole document.
+WHOLE = -1
+
 VALUE, UNIT = "0", "2"
 UNITS = ("mm|cm|m|km|mg|g|kg|ml|l|s|ms|min|h|mph|kmh|hours?|minutes?|seconds?|days?|weeks?|months?|years?|meters?|metres?|"
          "kilometers?|kilometres?|miles?|feet|inches|grams?|kilograms?|pounds?|liters?|litres?|dollars?|euros?|cents?|percent|"
@@ -82,7 +85,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Pairs of ``doc_id`` and ``item_id`` where the document holds the benchmark item or a variant of it.
 
     ``shared_windows`` counts the item's windows found, ``slots`` the distinct values behind
-    its placeholders there, and ``changed_slots`` those that the document replaces. Null
+    its placeholders there, and ``changed_slots`` those that the document replaces, all in the
+    closest copy if there are several. Null
     texts and ids are never part of a leak; nor are items shorter than a window. Repeated
     rows give one pair, and empty tables an empty result.
     """
@@ -105,18 +109,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     shared = (all_windows(docs.join(suspects, "doc_id", "left_semi"), "doc_id")
               .join(sent(items.select("item_id", "window", F.col("start").alias("item_start"),
                                       F.col("words").alias("item_words"))), "window")
-              .select("doc_id", "item_id", "item_start", slots.alias("slots")))
-    pairs = F.array_distinct(F.flatten(F.collect_set("slots")))
-    found = (shared.groupBy("doc_id", "item_id").agg(F.count_distinct("item_start").alias("shared_windows"), pairs.alias("pairs"))
-             .join(sent(items.groupBy("item_id").agg(F.count_distinct("start").alias("item_windows"))), "item_id")
-             .select("doc_id", "item_id", "shared_windows", "item_windows",
-                     F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["old"]))).alias("slots"),
-                     F.size("pairs").alias("replacements"),
-                     F.size(F.filter("pairs", lambda pair: pair["old"] != pair["new"])).alias("changed_slots")))
+              .select("doc_id", "item_id", "item_start", (F.col("start") - F.col("item_start")).alias("shift"),
+                      (F.col("words") == F.col("item_words")).alias("same"), slots.alias("slots")))
+    # Windows of one copy lie about as far from each other as in the item; each copy is judged alone, and the document as a whole.
+    merged = lambda name: F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
+    sizes = items.groupBy("item_id").agg(F.count_distinct("start").alias("item_windows"))
+    along = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    apart = F.col("shift") - F.lag("shift").over(along) > (F.col("item_windows") + WINDOW_WORDS) / 2
+    copies = (shared.groupBy("doc_id", "item_id", "shift")
+              .agg(F.collect_set("item_start").alias("found"), F.collect_set(F.when(F.col("same"), F.col("item_start"))).alias("unchanged"),
+                   F.array_distinct(F.flatten(F.collect_set("slots"))).alias("pairs"))
+              .join(sent(sizes), "item_id").withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+              .withColumn("copy", F.sum("apart").over(along)).withColumn("copy", F.explode(F.array("copy", F.lit(WHOLE))))
+              .groupBy("doc_id", "item_id", "item_windows", "copy").agg(merged("found"), merged("unchanged"), merged("pairs"))
+              .select("doc_id", "item_id", "item_windows", F.size("found").alias("shared_windows"), F.size("unchanged").alias("unchanged"),
+                      F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["old"]))).alias("slots"),
+                      F.size("pairs").alias("replacements"),
+                      F.size(F.filter("pairs", lambda pair: pair["old"] != pair["new"])).alias("changed_slots")))
     enough = F.least(F.lit(LEAST_SHARED_WORDS - WINDOW_WORDS + 1), F.ceil(F.col("item_windows") / 2))
     consistent = 4 * (F.col("replacements") - F.col("slots")) <= F.col("slots")  # few values with two replacements
-    return (found.where((F.col("shared_windows") >= enough) & consistent)
-            .select("doc_id", "item_id", "shared_windows", "slots", "changed_slots"))
+    closest = F.max_by(F.struct("shared_windows", "slots", "changed_slots"), F.struct("shared_windows", -F.col("changed_slots")))
+    return (copies.where((F.col("unchanged") >= enough) | (F.col("shared_windows") >= enough) & consistent)
+            .groupBy("doc_id", "item_id").agg(closest.alias("copy"))
+            .select("doc_id", "item_id", F.col("copy.shared_windows").cast("bigint").alias("shared_windows"), "copy.slots", "copy.changed_slots"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -223,6 +223,13 @@ def test_leaks_are_found_in_other_capitals(spark):
     assert found_leaks(spark, texts, [question]) == {(i, 0) for i in range(5)}
 
 
+def test_a_verbatim_item_is_a_leak_beside_its_variants(spark):
+    # Made-up exercises from one template.
+    question = "A train leaves the old station at 7 with 120 people and stops after 35 km so how many people are left on it"
+    variants = [question, question.replace("7", "9").replace("120", "300"), question.replace("7", "4").replace("120", "80")]
+    assert found_leaks(spark, [". ".join(variants)], variants[:2]) == {(0, 0), (0, 1)}
+
+
 def test_toxic_words_are_learned_and_found_when_disguised(spark):
     # Made-up labels: the invented word "grubnok" stands for an insult.
     rows = [(i, f"you are a grubnok number {i}" if i % 4 == 0 else f"you are a friend number {i}", int(i % 4 == 0)) for i in range(80)]

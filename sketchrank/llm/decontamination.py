@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 WINDOW_WORDS, PLAIN_WORDS = 8, 5
 #: A leak shares so many consecutive words, or half of the item's windows if it is shorter.
 LEAST_SHARED_WORDS = 13
-#: Only every third window of a document is looked up: enough to meet any leak of the least length.
-STRIDE = 3
+#: Documents are searched by parts of windows: every third part of six words, one of which lies in any window of eight.
+PART_WORDS, STRIDE = 6, 3
 #: Benchmarks with at most so many bytes of text are sent to all executors; larger ones are shuffled.
 BROADCAST_BYTES = 16 << 20
 
@@ -52,33 +52,43 @@ def with_templates(texts: DataFrame, key: str) -> DataFrame:
     """
     unmarked = lambda name: F.replace(F.col(name), F.lit(MARK), F.lit(""))
     return (texts.select(key, marked_words(F.col("text")).alias("marked"))
+            .where(F.col("marked") != "")
             .select(key, "marked", F.regexp_replace("marked", r"(?<!\S)[^\x20\d]*+\d\S*+", VALUE).alias("values"))
             .select(key, F.split(unmarked("marked"), " ").alias("words"), with_units(unmarked("values")).alias("numbered"),
                     with_units(F.regexp_replace("values", rf"{MARK}\S*+", VALUE)).alias("named")))
 
 
-def window_starts(words: Column, stride: int = 1) -> Column:
-    """One-based starts of the windows in an array of words (none if it is shorter than one)."""
-    last = F.size(words) - WINDOW_WORDS + 1
+def window_starts(words: Column, length: int | Column, stride: int = 1) -> Column:
+    """One-based starts of the windows of ``length`` in an array of words (none if it is shorter than one)."""
+    last = F.size(words) - length + 1
     return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
 
 
-def window_at(words: str, start: Column) -> Column:
-    return F.slice(words, start, WINDOW_WORDS)
+def window_hashes(words: str, length: int, stride: int = 1) -> Column:
+    return F.transform(window_starts(F.col(words), length, stride), lambda i: F.xxhash64(F.slice(words, i, length)))
 
 
-def is_placeholder(word: Column) -> Column:
-    return word.isin(VALUE, UNIT)
+def has_plain_words(template: Column) -> Column:
+    """Whether a window has enough plain words for others to stand behind its placeholders."""
+    return F.size(F.filter(template, lambda word: ~word.isin(VALUE, UNIT))) >= PLAIN_WORDS
 
 
-def all_windows(texts: DataFrame, key: str) -> DataFrame:
-    """Every window of each text: its ``start`` and ``words``, and its ``template`` of either kind with its ``window`` hash."""
-    windows = F.transform(window_starts(F.col("words")), lambda i: F.struct(
-        i.alias("start"), window_at("words", i).alias("words"),
-        F.array_distinct(F.array(window_at("numbered", i), window_at("named", i))).alias("templates")))
-    return (with_templates(texts, key).select(key, F.explode(windows).alias("w"))
+def all_windows(texts: DataFrame, key: str, lengths: Column) -> DataFrame:
+    """Every window of the ``lengths`` (an array) in each text: its ``start``, ``words`` and ``template`` of either kind.
+
+    The ``window`` hash is that of the template where it is ``open`` to other values: at full
+    length and with enough plain words. Others must be met word for word.
+    """
+    length = F.col("length")
+    named = lambda i: F.slice("named", i, length)
+    numbered = lambda i: F.slice("numbered", i, length)
+    windows = F.transform(window_starts(F.col("words"), length), lambda i: F.struct(
+        i.alias("start"), F.slice("words", i, length).alias("words"),
+        F.array_distinct(F.array(numbered(i), F.when(has_plain_words(named(i)), named(i)).otherwise(numbered(i)))).alias("templates")))
+    return (with_templates(texts, key).select("*", F.explode(lengths).alias("length")).select(key, F.explode(windows).alias("w"))
             .select(key, "w.start", "w.words", F.explode("w.templates").alias("template"))
-            .withColumn("window", F.xxhash64("template")))
+            .withColumn("open", (F.size("words") == WINDOW_WORDS) & has_plain_words(F.col("template")))
+            .withColumn("window", F.when(F.col("open"), F.xxhash64("template")).otherwise(F.xxhash64("words"))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,49 +97,55 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``shared_windows`` counts the item's windows found, ``slots`` the distinct values behind
     its placeholders there, and ``changed_slots`` those that the document replaces, all in the
     closest copy if there are several. Null
-    texts and ids are never part of a leak; nor are items shorter than a window. Repeated
-    rows give one pair, and empty tables an empty result.
+    texts and ids are never part of a leak; items shorter than a window are found word for
+    word. Repeated rows give one pair, and empty tables an empty result.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).dropna()
     benchmark = benchmark.select("item_id", F.col("text").cast("string").alias("text")).dropna()
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sent = F.broadcast if size <= BROADCAST_BYTES else (lambda df: df)
 
-    plain = F.size(F.filter("template", lambda word: ~is_placeholder(word)))
-    items = all_windows(benchmark, "item_id").where(plain >= PLAIN_WORDS)
-    hashes = lambda name: F.transform(window_starts(F.col(name), STRIDE), lambda i: F.xxhash64(window_at(name, i)))
-    looked_up = with_templates(docs, "doc_id").select(
-        "doc_id", F.explode(F.array_union(hashes("numbered"), hashes("named"))).alias("window"))
-    suspects = looked_up.join(sent(items.select("window").distinct()), "window", "left_semi").select("doc_id").distinct()
+    items = all_windows(benchmark, "item_id", F.array(F.least(F.size("words"), F.lit(WINDOW_WORDS))))
+    lengths = [WINDOW_WORDS, *(row[0] for row in items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW_WORDS).distinct().collect())]
+    parts = F.when(F.size("words") < WINDOW_WORDS, F.array("window")).otherwise(window_hashes("template", PART_WORDS))
+    looked_up = with_templates(docs, "doc_id").select("doc_id", F.explode(F.array_distinct(F.concat(
+        window_hashes("numbered", PART_WORDS, STRIDE), window_hashes("named", PART_WORDS, STRIDE),
+        *(window_hashes("words", length) for length in lengths[1:])))).alias("part"))
+    suspects = looked_up.join(sent(items.select(F.explode(parts).alias("part")).distinct()), "part", "left_semi").select("doc_id").distinct()
 
     slots = F.filter(
-        F.transform("template", lambda word, k: F.when(is_placeholder(word), F.struct(
+        F.transform("template", lambda word, k: F.when(word.isin(VALUE, UNIT), F.struct(
             F.get("item_words", k).alias("old"), F.get("words", k).alias("new")))),
         lambda slot: slot.isNotNull())
-    shared = (all_windows(docs.join(suspects, "doc_id", "left_semi"), "doc_id")
+    shared = (all_windows(docs.join(suspects, "doc_id", "left_semi"), "doc_id", F.array(*map(F.lit, lengths)))
               .join(sent(items.select("item_id", "window", F.col("start").alias("item_start"),
                                       F.col("words").alias("item_words"))), "window")
-              .select("doc_id", "item_id", "item_start", (F.col("start") - F.col("item_start")).alias("shift"),
+              .select("doc_id", "item_id", "item_start", (F.col("start") - F.col("item_start")).alias("shift"), "open",
                       (F.col("words") == F.col("item_words")).alias("same"), slots.alias("slots")))
     # Windows of one copy lie about as far from each other as in the item; each copy is judged alone, and the document as a whole.
     merged = lambda name: F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
-    sizes = items.groupBy("item_id").agg(F.count_distinct("start").alias("item_windows"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("start").alias("item_windows"),
+                                           F.count_distinct(F.when(F.col("open"), F.col("start"))).alias("open_windows"))
     along = Window.partitionBy("doc_id", "item_id").orderBy("shift")
     apart = F.col("shift") - F.lag("shift").over(along) > (F.col("item_windows") + WINDOW_WORDS) / 2
     copies = (shared.groupBy("doc_id", "item_id", "shift")
               .agg(F.collect_set("item_start").alias("found"), F.collect_set(F.when(F.col("same"), F.col("item_start"))).alias("unchanged"),
+                   F.collect_set(F.when(F.col("open"), F.col("item_start"))).alias("alike"),
                    F.array_distinct(F.flatten(F.collect_set("slots"))).alias("pairs"))
               .join(sent(sizes), "item_id").withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
               .withColumn("copy", F.sum("apart").over(along)).withColumn("copy", F.explode(F.array("copy", F.lit(WHOLE))))
-              .groupBy("doc_id", "item_id", "item_windows", "copy").agg(merged("found"), merged("unchanged"), merged("pairs"))
-              .select("doc_id", "item_id", "item_windows", F.size("found").alias("shared_windows"), F.size("unchanged").alias("unchanged"),
+              .groupBy("doc_id", "item_id", "item_windows", "open_windows", "copy")
+              .agg(*map(merged, ("found", "unchanged", "alike", "pairs")))
+              .select("doc_id", "item_id", "item_windows", "open_windows", F.size("found").alias("shared_windows"),
+                      F.size("unchanged").alias("unchanged"), F.size("alike").alias("alike"),
                       F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["old"]))).alias("slots"),
                       F.size("pairs").alias("replacements"),
                       F.size(F.filter("pairs", lambda pair: pair["old"] != pair["new"])).alias("changed_slots")))
-    enough = F.least(F.lit(LEAST_SHARED_WORDS - WINDOW_WORDS + 1), F.ceil(F.col("item_windows") / 2))
+    enough = lambda of: F.least(F.lit(LEAST_SHARED_WORDS - WINDOW_WORDS + 1), F.ceil(F.col(of) / 2))
     consistent = 4 * (F.col("replacements") - F.col("slots")) <= F.col("slots")  # few values with two replacements
     closest = F.max_by(F.struct("shared_windows", "slots", "changed_slots"), F.struct("shared_windows", -F.col("changed_slots")))
-    return (copies.where((F.col("unchanged") >= enough) | (F.col("shared_windows") >= enough) & consistent)
+    return (copies.where((F.col("unchanged") >= enough("item_windows"))
+                         | (F.col("alike") > 0) & (F.col("alike") >= enough("open_windows")) & consistent)
             .groupBy("doc_id", "item_id").agg(closest.alias("copy"))
             .select("doc_id", "item_id", F.col("copy.shared_windows").cast("bigint").alias("shared_windows"), "copy.slots", "copy.changed_slots"))
 

@@ -230,6 +230,13 @@ def test_a_verbatim_item_is_a_leak_beside_its_variants(spark):
     assert found_leaks(spark, [". ".join(variants)], variants[:2]) == {(0, 0), (0, 1)}
 
 
+def test_short_items_are_found_at_any_position(spark):
+    # Made-up questions of 3, 8 and 9 words, and one of numbers.
+    items = ["Who wrote it?", "what is the name of the longest river", "how many legs does a very old spider have", "1 2 3 5 8 13 21 34 55"]
+    texts = ["so " * k + item + " and more" for item in items for k in range(3)]
+    assert found_leaks(spark, [*texts, "1 2 3 5 8 13 22 35 56", "who wrote this", ""], [*items, "", " ?"]) == {(i, i // 3) for i in range(12)}
+
+
 def test_toxic_words_are_learned_and_found_when_disguised(spark):
     # Made-up labels: the invented word "grubnok" stands for an insult.
     rows = [(i, f"you are a grubnok number {i}" if i % 4 == 0 else f"you are a friend number {i}", int(i % 4 == 0)) for i in range(80)]

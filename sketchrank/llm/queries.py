@@ -8,6 +8,8 @@ from sketchrank.llm import (
     byte_bpe,
     decontamination,
     language_model,
+    lexical_search,
+    license_notices,
     near_duplicates,
     quality,
     repeated_passages,
@@ -79,3 +81,13 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes decoded from them."""
     return byte_bpe.token_digests(_table(spark, tables, "documents"))
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Which licence notices each document has, word for word or with small changes."""
+    return license_notices.find_notices(_table(spark, tables, "documents"))
+
+
+def best_documents_per_item(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by the words they share."""
+    return lexical_search.best_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

@@ -34,6 +34,9 @@ DRAWING_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+#: Only what the JSON standard allows; lines that break it are kept in the column ``_corrupt``.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+
 RECORD_COLUMNS = [f.name for f in DRAWING_RECORD_SCHEMA.fields]
 
 
@@ -59,23 +62,39 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A\s*\z")
 
 
+def _parse(line: Column, fields: str) -> Column:
+    return F.from_json(line, f"{fields}, _corrupt STRING", STRICT_JSON)
+
+
 def is_object(line: Column) -> Column:
-    # json_object_keys reads the first object only; as an array's first item, the line must be all of it.
+    """Whether the line is one JSON object and nothing else, by the JSON standard."""
+    found = _parse(line, "key_id STRING")
+    # The parser stops after the first object; as an array's first item, the line must be all of it.
     alone = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    return F.coalesce(F.json_object_keys(line).isNotNull() & alone, F.lit(False))
+    return F.coalesce(found.isNotNull() & found["_corrupt"].isNull() & alone, F.lit(False))
 
 
 def raw_record(line: Column) -> Column:
     """The record in a JSON line, each text field null unless its JSON value is a string.
 
-    A key may also be an integer, and ``recognized`` a boolean; both arrive as text.
+    A key may also be an integer, and ``recognized`` a boolean; both arrive as text. Fields
+    that are not part of a record are ignored, also where they repeat.
     """
-    record, value = F.from_json(line, DRAWING_RECORD_SCHEMA), F.try_parse_json(line)
-    kind = lambda name: F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
-    allowed = {"key_id": ["STRING", "BIGINT"], "word": ["STRING"], "countrycode": ["STRING"], "timestamp": ["STRING"]}
-    return F.struct(*(
-        (F.when(kind(name).isin(allowed[name]), record[name]) if name in allowed else record[name]).alias(name)
-        for name in RECORD_COLUMNS))
+    texts = _parse(line, "key_id VARIANT, word VARIANT, countrycode VARIANT, timestamp VARIANT, recognized VARIANT")
+    key = _parse(line, "key_id STRING")["key_id"]
+    # A wrongly typed drawing would void fields read in the same call.
+    drawing = _parse(line, f"drawing {STROKES.simpleString()}")["drawing"]
+    kind = lambda name: F.schema_of_variant(texts[name])
+    text = lambda name, *kinds: F.when(kind(name).isin(*kinds), F.try_variant_get(texts[name], "$", "string"))
+    values = {
+        "key_id": F.when((kind("key_id") == "STRING") | key.rlike(r"\A-?[0-9]+\z"), key),
+        "word": text("word", "STRING"),
+        "countrycode": text("countrycode", "STRING"),
+        "timestamp": text("timestamp", "STRING"),
+        "recognized": text("recognized", "STRING", "BOOLEAN"),
+        "drawing": drawing,
+    }
+    return F.struct(*(values[name].alias(name) for name in RECORD_COLUMNS))
 
 
 def parse_drawing_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -80,6 +80,37 @@ def test_parse_lines_and_quarantine(spark):
     assert sorted(r.line for r in quarantined_lines(lines).collect()) == ["[1, 2]", "{not json"]
 
 
+STRICT_LINES = {
+    # Lines made up for the test, each with the record it holds (None: no JSON object).
+    '{"key_id":"1234567890123456","word":"kite","countrycode":"US","recognized":true,"x":1,"x":2}': ("1234567890123456", "kite", True),
+    '{"key_id":12345678901234567890,"word":"kite","recognized":"False"}': ("12345678901234567890", "kite", False),
+    '{"key_id":123456789012345678901234567890123456789012,"drawing":[[[1],[2]]]}': ("123456789012345678901234567890123456789012", None, None),
+    '{"key_id":1.0,"word":"kite","drawing":"oops","recognized":1}': (None, "kite", None),
+    '{"key_id":{"a":1},"word":["kite"],"recognized":null}': (None, None, None),
+    "{'key_id':'1234567890123456','word':'kite'}": None,
+    '{"word":"ki\tte"}': None,
+    '{"word":"kite"} tail': None,
+    '{"word":"kite"}{"word":"kite"}': None,
+    '{"x":NaN}': None,
+}
+
+
+def test_lines_are_read_strictly_everywhere(spark, workdir):
+    lines = spark.createDataFrame([(l, 1, i) for i, l in enumerate(STRICT_LINES)], "line string, batch int, line_no bigint")
+    expected = sorted([r for r in STRICT_LINES.values() if r], key=repr)
+    record = lambda r: (r.key_id, r.word, r.recognized)
+    assert sorted(map(record, parse_drawing_lines(lines).collect()), key=repr) == expected
+    bad = [l for l, r in STRICT_LINES.items() if r is None]
+    assert sorted(r.line for r in quarantined_lines(lines).collect()) == sorted(bad)
+    store = DrawingStore(spark, os.path.join(workdir, "store"))
+    store.create(read_table(spark, tables(SCALE), "drawings", arrival=True).limit(0), F.col(ARRIVAL))
+    store.apply(lines, 1, F.struct(F.lit("").alias("file"), F.col("line_no").alias("row")), os.path.join(workdir, "q"))
+    assert [record(r) for r in store.current().collect()] == [("1234567890123456", "kite", True)]
+    history = DrawingHistory(spark, os.path.join(workdir, "history"))
+    history.apply(lines)
+    assert [(r.key_id, r.word, r.recognized) for r in history.read().collect()] == [("1234567890123456", "kite", True)]
+
+
 def test_ingest_counts_every_object_line(spark):
     got = batches.ingest_drawing_lines(spark, tables(SCALE))
     lines = [r["line"] for r in pq.read_table(f"{tables(SCALE)}/drawing_lines.parquet").to_pylist()]

@@ -1,21 +1,25 @@
 """Batch ingestion of raw NDJSON lines and upserts into the drawing table.
 
-The drawing table is kept merge-on-read: a base table plus one appended partition of
-clean records per applied batch (``batch_id=<n>``), each row carrying its order. The
-current table is the latest record per key, computed with ``max_by`` (partial
-aggregation, so a hot key stays cheap). Applying a batch writes only that batch's rows,
-so its cost does not grow with the table, and re-applying the same batch id overwrites
-the same partition, so a restart never applies a batch twice. A batch counts once Spark's
-``_SUCCESS`` marker is in its partition, also where a rename is a copy.
-
-Country counts are stored with the batch up to which they hold, and brought up to date
-from the keys of later batches. Compaction folds everything applied so far into ``compacted/upto=<n>``: one current row
-per key, with its order. A compaction counts once Spark's ``_SUCCESS`` marker is written;
-readers then start from the newest such compaction and add only the batches after it.
+The drawing table is kept merge-on-read: a base table plus the clean records of each applied
+batch (``batch_id=<n>``), each row carrying its order. The current table is the latest record
+per key, computed with ``max_by`` (partial aggregation, so a hot key stays cheap). Applying a
+batch writes only that batch's rows, so its cost does not grow with the table, and re-applying
+the same batch id overwrites the same folder, so a restart never applies a batch twice. A batch
+counts once Spark's ``_SUCCESS`` marker is in its folder, also where a rename is a copy.
+
+Keys are dealt to buckets, and the table is stored by bucket. A manifest names the folder that
+holds each bucket and the batch up to which it does. Compaction rewrites only buckets that
+later batches changed and then commits a new manifest; all other buckets stay where they are.
+Country counts are stored with the batch up to which they hold. Bringing them up to date reads
+only the buckets that later batches touch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,9 @@ from sketchrank.sources.drawings import RECORD_COLUMNS, parse_drawing_lines, qua
 # Order of a record: (from_batch, batch number, position inside its source).
 ORDER = "record_order"
 
+# Stands for the last batch in the base, which holds none.
+BEFORE_BATCHES = -1
+
 
 def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse raw lines: ``(records with a clean flag, quarantined raw lines)``."""
@@ -84,7 +91,12 @@ def update_country_counts(counts: DataFrame, replaced: DataFrame, added: DataFra
 
 
 class DrawingStore:
-    """A merge-on-read drawing table at ``path``: ``base/`` and ``batches/batch_id=<n>/``."""
+    """A merge-on-read drawing table at ``path``.
+
+    ``base/bucket=<k>/`` holds the records it was created with, ``batches/batch_id=<n>/`` those
+    of each batch and ``compacted/upto=<n>/bucket=<k>/`` buckets rewritten since. The newest
+    committed ``manifests/upto=<n>/`` says where each bucket is.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -98,45 +110,86 @@ class DrawingStore:
     def batches_path(self) -> str:
         return f"{self.path}/batches"
 
-    def create(self, drawings: DataFrame, order: F.Column) -> None:
-        """Store the clean records of the table as the base (refuses an existing store)."""
-        clean_table_records(drawings, order).write.mode("errorifexists").parquet(self.base_path)
+    def create(self, drawings: DataFrame, order: F.Column, buckets: int | None = None) -> None:
+        """Store the clean records of the table as the base (refuses an existing store).
 
-    @property
-    def compacted_path(self) -> str:
-        return f"{self.path}/compacted"
+        The number of ``buckets`` is fixed from then on: the number of shuffle partitions unless given.
+        """
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        records = clean_table_records(drawings, order).withColumn("bucket", _bucket(buckets))
+        _write_buckets(records, self.base_path, "errorifexists")
+        records.limit(0).write.parquet(f"{self.path}/columns")  # an empty table that keeps their types
+        self._commit({k: ("base", BEFORE_BATCHES) for k in range(buckets)}, BEFORE_BATCHES)
+
+    def _commit(self, places: dict[int, tuple[str, int]], upto: int) -> None:
+        rows = [(bucket, folder, last) for bucket, (folder, last) in places.items()]
+        self.spark.createDataFrame(rows, "bucket INT, folder STRING, upto BIGINT").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/manifests/upto={upto}")
+
+    def _places(self, upto: int) -> dict[int, tuple[str, int]]:
+        """Per bucket, its folder and the last batch that this holds (one row per bucket)."""
+        manifest = self.spark.read.parquet(f"{self.path}/manifests/upto={upto}")
+        return {r["bucket"]: (r["folder"], r["upto"]) for r in manifest.collect()}
 
     def compactions(self) -> list[int]:
-        """Batch ids up to which a committed compaction exists, oldest first."""
-        return sorted(_committed(self.spark, self.compacted_path, "upto"))
+        """Batch ids at which a compaction was committed, oldest first."""
+        return sorted(_committed(self.spark, f"{self.path}/manifests", "upto") - {BEFORE_BATCHES})
 
-    def records(self, before: int | None = None) -> DataFrame:
-        """Every record that can still be current: the newest compaction (or the base) and
-        the batches applied after it; with ``before``, as they were before that batch."""
+    def records(self, before: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """Every record that can still be current; with ``before``, as they were before that batch.
+
+        With ``buckets``, only records of these buckets are read.
+        """
         included = lambda b: before is None or b < before
-        upto = max(filter(included, self.compactions()), default=None)
-        start = self.spark.read.parquet(
-            f"{self.compacted_path}/upto={upto}" if upto is not None else self.base_path
-        )
-        later = sorted(b for b in self.applied_batches() if included(b) and (upto is None or b > upto))
-        return start.unionByName(self.batch(*later)) if later else start
+        places = self._places(max(filter(included, self.compactions()), default=BEFORE_BATCHES))
+        if buckets is not None:
+            places = {k: places[k] for k in buckets}
+        schema = self.spark.read.parquet(f"{self.path}/columns").schema
+        stored = []
+        for folder in sorted({folder for folder, _ in places.values()}):
+            own = [k for k, place in places.items() if place[0] == folder]
+            stored.append(self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").where(F.col("bucket").isin(own)))
+        later = self._later(places, sorted(filter(included, self.applied_batches())))
+        return reduce(DataFrame.unionByName, [*stored, *later], self.spark.createDataFrame([], schema))
+
+    def _later(self, places: dict[int, tuple[str, int]], batches: list[int]) -> list[DataFrame]:
+        """The records of ``batches`` that the folders in ``places`` do not hold yet."""
+        parts = []
+        for low, high in pairwise([*sorted({upto for _, upto in places.values()}), float("inf")]):
+            ids, own = [b for b in batches if low < b <= high], [k for k, (_, upto) in places.items() if upto <= low]
+            if ids:
+                parts.append(self.batch(*ids).where(F.col("bucket").isin(own)))
+        return parts
 
     def batch(self, *batch_ids: int) -> DataFrame:
         """The clean records of applied batches."""
         return self.spark.read.parquet(*[f"{self.batches_path}/batch_id={b}" for b in batch_ids])
 
-    def compact(self) -> int | None:
-        """Fold all applied batches into a new compaction; returns its batch id bound."""
-        applied = self.applied_batches()
+    def compact(self, least_share: float = 0.0) -> int | None:
+        """Rewrite buckets so that they hold all applied batches; returns the last batch's id.
+
+        Only buckets are rewritten whose batches since make up more than ``least_share`` of their
+        records, so small batches need not rewrite large buckets. None if nothing was rewritten.
+        """
+        applied, done = self.applied_batches(), self.compactions()
         if not applied:
             return None
         upto = max(applied)
-        if upto in self.compactions():
+        if upto in done:
             return upto
-        keep = RECORD_COLUMNS[1:] + ["from_batch", ORDER]
-        latest_per_key(self.records(), "key_id", ORDER, keep).select(*RECORD_COLUMNS, "from_batch", ORDER).write.mode(
-            "overwrite"
-        ).parquet(f"{self.compacted_path}/upto={upto}")
+        places = self._places(max(done, default=BEFORE_BATCHES))
+        later = reduce(DataFrame.unionByName, self._later(places, sorted(applied)))
+        changed = later.groupBy("bucket").agg(F.count("*").alias("changed"))
+        if least_share:
+            sizes = self.records().groupBy("bucket").agg(F.count("*").alias("n"))
+            changed = changed.join(sizes, "bucket").where(F.col("changed") > least_share * F.col("n"))
+        stale = [r["bucket"] for r in changed.collect()]  # a row per bucket
+        if not stale:
+            return None
+        folder, keep = f"compacted/upto={upto}", RECORD_COLUMNS[1:] + ["from_batch", ORDER, "bucket"]
+        newest = latest_per_key(self.records(buckets=stale), "key_id", ORDER, keep)
+        _write_buckets(newest, f"{self.path}/{folder}", "overwrite")
+        self._commit(places | {k: (folder, upto) for k in stale}, upto)
         return upto
 
     def current(self) -> DataFrame:
@@ -166,7 +219,8 @@ class DrawingStore:
         counts = self.spark.read.parquet(f"{path}/batch_id={counted}")
         for batch_id in sorted(b for b in self.applied_batches() if b > counted):
             added = current_records(self.batch(batch_id), columns)
-            touched = self.records(before=batch_id).join(added.select("key_id"), "key_id", "left_semi")
+            buckets = [r["bucket"] for r in self.batch(batch_id).select("bucket").distinct().collect()]
+            touched = self.records(batch_id, buckets).join(added.select("key_id"), "key_id", "left_semi")
             counts = store(update_country_counts(counts, current_records(touched, columns), added), batch_id)
         return counts
 
@@ -195,12 +249,22 @@ class DrawingStore:
                 )
                 _overwrite_batch(bad, quarantine_path, batch_id)
             rows = clean_batch_records(parsed, batch_id if sequence is None else sequence, F.col("_order"))
-            _overwrite_batch(rows, self.batches_path, batch_id)
+            buckets = self.spark.read.parquet(f"{self.path}/manifests/upto={BEFORE_BATCHES}").count()
+            _overwrite_batch(rows.withColumn("bucket", _bucket(buckets)), self.batches_path, batch_id)
         finally:
             parsed.unpersist()
         return self.batch(batch_id)
 
 
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("key_id"), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(records: DataFrame, path: str, mode: str) -> None:
+    """Write records by bucket; large buckets are split, so files follow the data's size."""
+    records.hint("rebalance", F.col("bucket")).write.mode(mode).partitionBy("bucket").parquet(path)
+
+
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 

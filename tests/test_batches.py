@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sketchrank.catalog import batches
 from sketchrank.functions.dates import drawing_date
 from sketchrank.operators.cleaning import clean_records
-from sketchrank.plans.batches import DrawingStore, country_counts, write_partitioned_by_date
+from sketchrank.plans.batches import DrawingStore, country_counts, current_records, write_partitioned_by_date
 from sketchrank.plans.history import DrawingHistory
 from sketchrank.sources.drawings import parse_drawing_lines, quarantined_lines
 from sketchrank.sources.tables import ARRIVAL, read_table
@@ -46,7 +46,15 @@ def parse_line(line):
     rec = obj.get("recognized")
     rec = rec if isinstance(rec, bool) else text_flag(rec)
     return {"key_id": key, "word": obj.get("word"), "countrycode": obj.get("countrycode"),
-            "timestamp": obj.get("timestamp"), "recognized": rec}
+            "timestamp": obj.get("timestamp"), "recognized": rec, "drawing": strokes(obj.get("drawing"))}
+
+
+def strokes(v, depth=3):
+    """``v`` as nested tuples if it is an array of arrays of integer arrays, else None."""
+    if depth == 0:
+        return v if isinstance(v, int) and not isinstance(v, bool) else "bad"
+    inner = [strokes(x, depth - 1) for x in v] if isinstance(v, list) else ["bad"]
+    return (None if depth == 3 else "bad") if "bad" in inner else tuple(inner)
 
 
 def expected_merge(scale=SCALE):
@@ -54,16 +62,16 @@ def expected_merge(scale=SCALE):
     for r in pq.read_table(f"{tables(scale)}/drawings.parquet").to_pylist():
         rec = text_flag(r["recognized"])
         if is_clean(r["word"], r["countrycode"], r["key_id"], rec):
-            current[r["key_id"]] = (r["word"], r["countrycode"], r["timestamp"], rec, False)
+            current[r["key_id"]] = (r["word"], r["countrycode"], r["timestamp"], rec, strokes(r["drawing"]), False)
     for r in pq.read_table(f"{tables(scale)}/drawing_lines.parquet").to_pylist():
         p = parse_line(r["line"]) if r["line"].strip() else None
         if p and is_clean(p["word"], p["countrycode"], p["key_id"], p["recognized"]):
-            current[p["key_id"]] = (p["word"], p["countrycode"], p["timestamp"], p["recognized"], True)
+            current[p["key_id"]] = (p["word"], p["countrycode"], p["timestamp"], p["recognized"], p["drawing"], True)
     return current
 
 
 def merged_dict(df):
-    return {r.key_id: (r.word, r.countrycode, r.timestamp, r.recognized, r.from_batch) for r in df.collect()}
+    return {r.key_id: (r.word, r.countrycode, r.timestamp, r.recognized, strokes(r.drawing), r.from_batch) for r in df.collect()}
 
 
 def test_parse_lines_and_quarantine(spark):
@@ -141,7 +149,7 @@ def test_reapplying_a_batch_changes_nothing(spark, workdir):
 def test_incremental_counts_equal_counts_from_scratch(spark):
     got = {r.countrycode: (r.drawings, r.recognized) for r in batches.incremental_country_counts(spark, tables(SCALE)).collect()}
     want = {}
-    for word, country, ts, rec, _ in expected_merge().values():
+    for word, country, ts, rec, *_ in expected_merge().values():
         d, r = want.get(country, (0, 0))
         want[country] = (d + 1, r + int(rec))
     assert got == want
@@ -195,6 +203,38 @@ def test_compaction_keeps_the_current_table(spark, workdir):
     assert store.compact() == 2 and merged_dict(store.current()) == expected_merge()
 
 
+def buckets_read(df):
+    """The bucket folders whose files ``df`` reads; all others are left out when the scan is planned."""
+    scans = re.findall(r"PartitionFilters: \[(.*?)\]", df._jdf.queryExecution().executedPlan().toString())
+    assert any("bucket" in filters for filters in scans)
+    files = df.select(F.input_file_name().alias("f")).distinct().collect()
+    return {int(b) for r in files for b in re.findall(r"bucket=(\d+)", r.f)}
+
+
+def test_batches_read_and_rewrite_only_their_buckets(spark, workdir):
+    store = DrawingStore(spark, os.path.join(workdir, "store"))
+    store.create(read_table(spark, tables(SCALE), "drawings", arrival=True), F.col(ARRIVAL), buckets=16)
+    store.count_countries()
+    lines = read_table(spark, tables(SCALE), "drawing_lines", arrival=True)
+    few = lines.where(F.col("line").rlike('"key_id": ?"[0-9]{14}(00|37)"'))
+    store.apply(few, 1, F.col(ARRIVAL))
+    touched = {r.bucket for r in store.batch(1).select("bucket").distinct().collect()}
+    assert 0 < len(touched) < 16
+    assert buckets_read(store.records(buckets=touched)) == touched
+    assert sorted(map(tuple, store.count_countries().collect())) == sorted(map(tuple, country_counts(store.current()).collect()))
+
+    before = merged_dict(store.current())
+    assert store.compact(least_share=0.9) is None and store.compact() == 1
+    rewritten = {int(d.split("=")[1]) for d in os.listdir(f"{store.path}/compacted/upto=1") if d.startswith("bucket=")}
+    assert rewritten == touched and merged_dict(store.current()) == before
+    # The rest still comes from the base, and later batches land on both.
+    assert buckets_read(store.records()) == set(range(16))
+    store.apply(lines, 2, F.col(ARRIVAL))
+    assert merged_dict(store.current()) == expected_merge()
+    assert merged_dict(current_records(store.records(before=2))) == before
+    assert store.compact() == 2 and merged_dict(store.current()) == expected_merge()
+
+
 def test_leftovers_of_a_crashed_batch_are_invisible(spark, workdir):
     store = DrawingStore(spark, os.path.join(workdir, "store"))
     store.create(read_table(spark, tables(SCALE), "drawings", arrival=True), F.col(ARRIVAL))

@@ -5,13 +5,13 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from sketchrank.catalog import batches, drawing_counts, drawing_records, graph_queries, stats_queries, streams
+from sketchrank.catalog import batches, drawing_counts, drawing_records, graph_queries, link_structure, stats_queries, streams
 from tests.conftest import tables
 from tests.sql_compare import duck, rows_of_duck, rows_of_spark, same_rows
 
 TABLES = ["drawings", "drawing_lines", "drawing_shapes", "drawing_stats", "link_lines", "rank_snapshots",
           "drawing_batches"]
-MODULES = [drawing_records, drawing_counts, stats_queries, graph_queries, batches, streams]
+MODULES = [drawing_records, drawing_counts, stats_queries, graph_queries, link_structure, batches, streams]
 # Learning needs at least one labelled drawing, so the classifier is not run here.
 SKIP = {"recognition_classifier"}
 

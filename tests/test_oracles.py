@@ -2,11 +2,11 @@
 
 import pytest
 
-from sketchrank.catalog import batches, drawing_counts, drawing_records, graph_queries, stats_queries, streams
+from sketchrank.catalog import batches, drawing_counts, drawing_records, graph_queries, link_structure, stats_queries, streams
 from tests.conftest import tables
 from tests.sql_compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
 
-MODULES = [drawing_records, drawing_counts, stats_queries, graph_queries, streams, batches]
+MODULES = [drawing_records, drawing_counts, stats_queries, graph_queries, link_structure, streams, batches]
 
 
 def _cases():

@@ -7,17 +7,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchrank.catalog.sql_rules import CLEAN, DRAWING_DATE, RECOGNIZED
+from sketchrank.catalog.sql_rules import CLEAN, DRAWING_DATE, EVENT_TIME, RECOGNIZED
 from sketchrank.config import scratch_path
-from sketchrank.functions.dates import drawing_date
+from sketchrank.functions.dates import drawing_date, event_time
+from sketchrank.functions.geometry import n_strokes
+from sketchrank.functions.validation import is_clean, recognized_from_text
 from sketchrank.operators.cleaning import clean_records
+from sketchrank.plans.as_of import latest_as_of
 from sketchrank.plans.batches import (
     DrawingStore,
     ingest_lines,
     write_partitioned_by_date,
 )
 from sketchrank.plans.history import DrawingHistory, load_report
-from sketchrank.sources.drawings import RECORD_COLUMNS
+from sketchrank.sources.drawings import RECORD_COLUMNS, parse_drawing_lines
 from sketchrank.sources.tables import ARRIVAL, read_table
 
 BATCH_ID = 1
@@ -89,6 +92,30 @@ def drawing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.read()
 
 
+def drawings_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each row of the shape listing, the drawing as it stood on the day of the export.
+
+    Versions are the clean records of the drawing table and of all batches that have an event
+    time. At equal times batches win, then the later line or row.
+    """
+    def versions(records: DataFrame, recognized: F.Column, source: int, position: F.Column) -> DataFrame:
+        time = event_time("timestamp")
+        return records.where(time.isNotNull()).select(
+            "key_id", drawing_date("timestamp").alias("day"), F.struct(time, F.lit(source), position).alias("age"),
+            F.struct("word", "countrycode", recognized.alias("recognized"), time.alias("drawn_at"),
+                     n_strokes("drawing").alias("strokes")).alias("version"))
+
+    table = read_table(spark, tables_dir, "drawings", arrival=True).where(is_clean())
+    lines = parse_drawing_lines(read_table(spark, tables_dir, "drawing_batches")).where("clean")
+    line = F.struct(F.lit("").alias("file"), F.col("line_no").alias("row"))
+    known = versions(table, recognized_from_text("recognized"), 0, F.col(ARRIVAL)).union(
+        versions(lines, F.col("recognized"), 1, line))
+    shapes = read_table(spark, tables_dir, "drawing_shapes").select("key_id", "collected_on")
+    day = F.when(F.length("collected_on") == 10, drawing_date("collected_on")).alias("day")
+    found = latest_as_of(shapes.select("*", day), known, "key_id", "age")
+    return found.select("key_id", "collected_on", *(f"version.{c}" for c in ("word", "countrycode", "recognized", "drawn_at", "strokes")))
+
+
 def batch_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of each batch: the lines it rejected and the drawings it added, changed or left alone."""
     return load_report(read_table(spark, tables_dir, "drawing_batches"))
@@ -150,3 +177,15 @@ SELECT batch, lines, blank, lines - blank - coalesce(objects, 0) AS quarantined,
        coalesce(sum(inserted) OVER (ORDER BY batch), 0) AS current_keys
 FROM l LEFT JOIN c USING (batch) LEFT JOIN k USING (batch)
 """
+
+DRAWINGS_AS_OF_SQL = f"""
+WITH p AS ({_PARSED_LINES}, line_no FROM drawing_batches WHERE {_IS_OBJECT}),
+v AS (SELECT key_id, {EVENT_TIME} AS drawn_at, 1 AS source, line_no AS pos, word, countrycode, recognized, drawing FROM p WHERE {_PARSED_CLEAN}
+      UNION ALL SELECT key_id, {EVENT_TIME}, 0, pos, word, countrycode, {RECOGNIZED}, drawing
+      FROM (SELECT *, row_number() OVER () AS pos FROM drawings) WHERE {CLEAN}),
+s AS (SELECT *, row_number() OVER () AS id, CASE WHEN regexp_full_match(collected_on, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             THEN try_strptime(collected_on, '%Y-%m-%d') END AS day FROM drawing_shapes)
+SELECT s.key_id, collected_on, v.word, v.countrycode, v.recognized, v.drawn_at, CAST(len(v.drawing) AS INTEGER) AS strokes
+FROM s LEFT JOIN v ON v.key_id = s.key_id AND v.drawn_at < s.day + INTERVAL 1 DAY
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY v.drawn_at DESC NULLS LAST, v.source DESC, v.pos DESC) = 1
+"""

@@ -15,6 +15,7 @@ from sketchrank.operators.drawings import count_by, recognition_split
 from sketchrank.operators.ordering import top_n, top_n_per_group
 from sketchrank.operators.sketches import approx_distinct, frequent_items
 from sketchrank.plans import drawing_jobs
+from sketchrank.plans.country_sketches import countries_until, daily_sketches
 from sketchrank.config import scratch_path
 from sketchrank.sources.sinks import numbered_lines, write_lines
 from sketchrank.sources.tables import read_table
@@ -268,6 +269,19 @@ def approx_distinct_countries_per_word(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def countries_over_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word and day, about how many countries drew it in the 7 and 28 days up to then, and so far.
+
+    One summary per word and day is stored; all periods are answered from these.
+    """
+    clean = _clean(spark, tables_dir).select("word", "countrycode", drawing_date("timestamp").alias("drawing_date"))
+    path = scratch_path(spark, "country-sketches")
+    daily_sketches(clean).write.parquet(path)
+    return spark.read.parquet(path).select(
+        "word", "drawing_date", countries_until(7).alias("countries_7"), countries_until(28).alias("countries_28"),
+        countries_until().alias("countries_so_far"))
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.015) -> DataFrame:
     """Frequent words among clean drawings from one bounded-memory pass.
 

@@ -10,6 +10,7 @@ from sketchrank.catalog.sql_rules import CLEAN, DISTANCE, DRAWING_DATE, RECOGNIZ
 from sketchrank.functions.dates import day_name, drawing_date, event_time, is_weekend
 from sketchrank.functions.geometry import bbox, n_points, n_strokes, stroke_lengths
 from sketchrank.functions.validation import is_clean
+from sketchrank.operators import copies
 from sketchrank.operators.cleaning import (
     clean_records,
     failure_counts,
@@ -295,6 +296,12 @@ SELECT word, count(*) AS strokes, sum(len) / count(*) AS avg_length FROM l GROUP
 """
 
 
+def similar_drawings(spark: SparkSession, tables_dir: str, least: float = 0.8) -> DataFrame:
+    """Pairs of drawings, each key's newest clean one, that ink nearly the same cells of the canvas."""
+    clean = _drawings(spark, tables_dir, arrival=True).where(is_clean())
+    return copies.similar_drawings(latest_per_key(clean, "key_id", ARRIVAL, ["word", "drawing"]), least)
+
+
 def word_ink_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average image of each word: the share of its clean drawings with ink in each 8 by 8 cell."""
     return word_ink(clean_records(_drawings(spark, tables_dir)))

@@ -20,6 +20,12 @@ DRAWING_DATE = (
     " THEN try_strptime(substr(\"timestamp\", 1, 10), '%Y-%m-%d')::DATE END"
 )
 
+# Event time: exactly yyyy-MM-dd HH:mm:ss[.f{1,6}] UTC.
+EVENT_TIME = (
+    "CASE WHEN regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})? UTC')"
+    " THEN TRY_CAST(replace(\"timestamp\", ' UTC', '') AS TIMESTAMP) END"
+)
+
 # Start point and its distance from the origin.
 X0 = "CASE WHEN drawing[1][2][1] IS NOT NULL THEN drawing[1][1][1] END"
 Y0 = "CASE WHEN drawing[1][1][1] IS NOT NULL THEN drawing[1][2][1] END"

@@ -42,12 +42,6 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    hpath, fs = _fs_path(spark, path)
-    return fs.exists(hpath)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a file."""
     hpath, fs = _fs_path(spark, path)

@@ -4,9 +4,9 @@
     python -m sketchrank.jobs country-counts <input.ndjson> <output> <word> <distance> [--clean]
     python -m sketchrank.jobs avg-strokes <word> <shapes.csv> <stats.csv>
     python -m sketchrank.jobs unrecognized-by-country <word> <max_strokes> <shapes.csv> <stats.csv>
-    python -m sketchrank.jobs pagerank <edges> <output> [--tol 0.5] [--max-iter 100]
+    python -m sketchrank.jobs pagerank <edges> <output> [--tol 0.5] [--max-iter 100] [--resume]
 
-Output folders are refused when they already exist. The CSV jobs print their lines to
+Output folders are refused when they already exist, except by ``--resume``, which continues there. The CSV jobs print their lines to
 standard output.
 """
 
@@ -20,8 +20,9 @@ from pyspark.sql import SparkSession
 from sketchrank.functions.numeric import fixed5
 from sketchrank.operators.graph import parse_link_lines
 from sketchrank.plans import drawing_jobs
-from sketchrank.plans.pagerank import pagerank
+from sketchrank.plans.pagerank import pagerank, pagerank_resume
 from sketchrank.sources import count_report, read_drawings, read_edge_lines, read_header_csv, write_counts
+from sketchrank.sources.ranks import read_saved_steps
 
 
 def recognition_counts_job(spark: SparkSession, input_path: str, output_path: str, word: str, labels: bool = True) -> None:
@@ -50,11 +51,17 @@ def unrecognized_by_country_job(spark: SparkSession, word: str, max_strokes: flo
     return [r.line for r in count_report(counts).orderBy("position").collect()]
 
 
-def pagerank_job(spark: SparkSession, edges_path: str, output_path: str, tol: float = 0.5, max_iter: int = 100) -> bool:
-    """Iterate to convergence, writing each step's ``page,rank`` lines under ``output/step=<n>``."""
-    result = pagerank(parse_link_lines(read_edge_lines(spark, edges_path)), tol=tol, max_iter=max_iter,
-                      ranks_output=output_path)
-    return result.converged
+def pagerank_job(spark: SparkSession, edges_path: str, output_path: str, tol: float = 0.5, max_iter: int = 100,
+                 resume: bool = False) -> bool:
+    """Iterate to convergence, writing each step's ``page,rank`` lines under ``output/step=<n>``.
+
+    With ``resume``, go on from the newest step that an earlier run wrote there, up to step ``max_iter``.
+    """
+    edges = parse_link_lines(read_edge_lines(spark, edges_path))
+    if resume:
+        saved = read_saved_steps(spark, output_path)
+        return pagerank_resume(edges, saved, tol=tol, max_step=max_iter, ranks_output=output_path).converged
+    return pagerank(edges, tol=tol, max_iter=max_iter, ranks_output=output_path).converged
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -73,6 +80,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("pagerank")
     p.add_argument("edges"); p.add_argument("output")
     p.add_argument("--tol", type=float, default=0.5); p.add_argument("--max-iter", type=int, default=100)
+    p.add_argument("--resume", action="store_true")
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"sketchrank-{args.job}").getOrCreate()
@@ -86,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "unrecognized-by-country":
             print("\n".join(unrecognized_by_country_job(spark, args.word, args.max_strokes, args.shapes, args.stats)))
         elif args.job == "pagerank":
-            if not pagerank_job(spark, args.edges, args.output, args.tol, args.max_iter):
+            if not pagerank_job(spark, args.edges, args.output, args.tol, args.max_iter, args.resume):
                 print("pagerank: step limit reached before convergence", file=sys.stderr)
                 return 2
     finally:

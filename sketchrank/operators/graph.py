@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from sketchrank.functions.numeric import q5
 
 DAMPING = 0.85
+
+# A source is heavy when it holds more than 1 / (HEAVY_FACTOR * partitions) of all edges. At most
+# HEAVY_FACTOR * partitions sources are, so a table with a row for each can be broadcast.
+HEAVY_FACTOR = 4
+
 TOKEN_PATTERN = r"\S+"
 
 
@@ -82,18 +87,34 @@ def init_ranks(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("page")).distinct().withColumn("rank", F.lit(1.0))
 
 
+def _heavy_share(edges: DataFrame) -> F.Column:
+    """The number of edges above which a source is heavy."""
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.agg((F.count(F.lit(1)) / F.lit(HEAVY_FACTOR * partitions)).alias("n")).scalar()
+
+
 def with_out_degree(edges: DataFrame) -> DataFrame:
-    """``src, dst, out_degree``: each edge with its source's out-degree."""
-    return edges.join(out_degrees(edges), "src")
+    """``src, dst, out_degree``: each edge with its source's out-degree.
+
+    Edges of heavy sources stay where they are and are sent their few out-degrees instead.
+    """
+    degrees = out_degrees(edges)
+    heavy = F.broadcast(degrees.where(F.col("out_degree") > _heavy_share(edges)))
+    light = edges.join(heavy.select("src"), "src", "left_anti").join(degrees, "src")
+    return light.unionByName(edges.join(heavy, "src"))
 
 
 def attach_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
     """``src, dst, out_degree, rank``: each link with its source's current rank.
 
-    Sources without a rank drop out. The planner picks the join strategy from the sizes
-    it sees at run time.
+    Sources without a rank drop out. Links of heavy sources stay where they are and are sent
+    the ranks of those few sources instead.
     """
-    return links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
+    ranks = ranks.select(F.col("page").alias("src"), "rank")
+    is_heavy = F.col("out_degree") > _heavy_share(links)
+    heavy = links.where(is_heavy)
+    heavy_ranks = ranks.join(F.broadcast(heavy.select("src").distinct()), "src", "left_semi")
+    return links.where(~is_heavy).join(ranks, "src").unionByName(heavy.join(F.broadcast(heavy_ranks), "src"))
 
 
 def spread_rank(ranked_links: DataFrame) -> DataFrame:

@@ -29,12 +29,9 @@ from pyspark.sql import functions as F
 
 from sketchrank.config import scratch_path
 from sketchrank.functions.numeric import q5
-from sketchrank.operators.graph import DAMPING, out_degrees
+from sketchrank.operators.graph import DAMPING, HEAVY_FACTOR, out_degrees
 from sketchrank.sources.sinks import write_ranks
 
-# A source is heavy when it holds more than 1 / (HEAVY_FACTOR * partitions) of all edges.
-HEAVY_FACTOR = 4
-
 
 class BucketedTables:
     """Tables bucketed by one column, stored under a fresh folder of the checkpoint
@@ -209,7 +206,8 @@ def iterate(
         ranks = stepped.select("page", "rank")
         store.release("ranks", keep=1)
         if ranks_output:
-            write_ranks(ranks, f"{ranks_output.rstrip('/')}/step={step_no}")
+            # A step that failed halfway left no more than temporary files in its folder.
+            write_ranks(ranks, f"{ranks_output.rstrip('/')}/step={step_no}", "errorifexists" if first_step == 1 else "append")
         if on_step is not None:
             on_step(step_no, ranks)
         if test_convergence and stats.settled == stats.pages:
@@ -286,12 +284,14 @@ def pagerank_resume(
     max_step: int = 100,
     save_to: str | None = None,
     partitions: int | None = None,
+    ranks_output: str | None = None,
 ) -> RunResult:
     """Continue a stopped run from its saved ranks until convergence or ``max_step``.
 
     ``snapshots``: ``page, rank, step``. With ``save_to``, every new step is appended as
     a ``step=<n>`` partition of a Parquet table there; passing the union of the
-    given snapshots and that table to a later call resumes again.
+    given snapshots and that table to a later call resumes again. With ``ranks_output``, new
+    steps are also written as ``page,rank`` text under ``step=<n>``.
     """
     from sketchrank.functions.stats_typing import trimmed
 
@@ -303,4 +303,4 @@ def pagerank_resume(
         if save_to:
             ranks.write.mode("overwrite").parquet(f"{save_to.rstrip('/')}/step={step_no}")
 
-    return iterate(layout, start, start_step + 1, damping, tol, max_step, True, None, save)
+    return iterate(layout, start, start_step + 1, damping, tol, max_step, True, ranks_output, save)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sketchrank.config import child_names
 from sketchrank.functions.stats_typing import trimmed
 
 
@@ -14,6 +15,17 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     return df.select(trimmed("page").alias("page"), "rank")
 
 
+def read_saved_steps(spark: SparkSession, path: str) -> DataFrame:
+    """``page, rank, step`` of every step written as a whole under ``path/step=<n>``."""
+    steps = [f"{path}/{name}" for name in child_names(spark, path)
+             if name.startswith("step=") and "_SUCCESS" in child_names(spark, f"{path}/{name}")]
+    schema = "page string, rank double, step int"
+    if not steps:
+        return spark.createDataFrame([], schema)
+    saved = spark.read.option("basePath", path).csv(steps, schema=schema)
+    return saved.select(trimmed("page").alias("page"), "rank", "step")
+
+
 def snapshot_step(snapshots: DataFrame, which: str = "min") -> DataFrame:
     """Ranks of the smallest (``min``) or largest (``max``) step, page trimmed.
 

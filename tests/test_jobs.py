@@ -38,6 +38,15 @@ def test_pagerank_job_writes_every_step(spark, workdir):
     assert sorted(read_part(os.path.join(out, "step=3")).split()) == ["a,0.99798", "b,0.50123", "c,1.58812", "d,0.15000"]
 
 
+def test_stopped_pagerank_job_resumes_from_its_output(spark, workdir):
+    out, edges = os.path.join(workdir, "ranks"), write_text(workdir, "e.txt", EDGES_TEXT)
+    assert not jobs.pagerank_job(spark, edges, out, max_iter=1)
+    os.makedirs(os.path.join(out, "step=2", "_temporary"))  # made up: what a step leaves that failed halfway
+    assert jobs.pagerank_job(spark, edges, out, resume=True)
+    assert sorted(os.listdir(out)) == ["step=1", "step=2", "step=3"]
+    assert sorted(read_part(os.path.join(out, "step=3")).split()) == ["a,0.99798", "b,0.50123", "c,1.58812", "d,0.15000"]
+
+
 def test_command_line_help_runs():
     done = subprocess.run([sys.executable, "-m", "sketchrank.jobs", "--help"], capture_output=True, text=True,
                           cwd=os.path.dirname(os.path.dirname(__file__)))

@@ -178,21 +178,23 @@ def read_records(index: DataFrame) -> DataFrame:
     return columns.mapInArrow(read, f"{INDEX_COLUMNS}, token_ids BINARY")
 
 
-def with_starts(index: DataFrame) -> DataFrame:
-    """Add ``start``: the ids of all documents before this one, over all files in id order.
+def with_starts(rows: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Add ``start``: the ids of all documents before this one, over all files of ``index`` (``rows`` unless given) in id order.
 
-    Only one row per file is ordered in a single task.
+    ``rows`` has ``file`` and ``first_token``. One row per file is ordered in a single task and
+    sent to all others; a file holds a partition of the corpus, so these are few.
     """
-    totals = index.groupBy("file").agg(F.min("doc_id").alias("least"), F.count("doc_id").alias("n_ids"),
+    totals = (index or rows).groupBy("file").agg(F.min("doc_id").alias("least"), F.count("doc_id").alias("n_ids"),
                                        F.sum("n_tokens").alias("held"))
     before = Window.orderBy(F.col("n_ids") > 0, "least", "file").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("file", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("file_start"))
-    return index.join(starts, "file").withColumn("start", F.col("file_start") + F.col("first_token"))
+    return rows.join(F.broadcast(starts), "file").withColumn("start", F.col("file_start") + F.col("first_token"))
 
 
 def record_digests(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Write the corpus as records, read them back, and give each document's place and checksum."""
     index = write_records(docs, scratch_path(spark, "token-records"), tokenizer_path)
-    return with_starts(read_records(index)).select(
-        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+    digests = read_records(index).select(
+        "file", "doc_id", "first_token", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"))
+    return with_starts(digests, index).select("doc_id", "start", "n_tokens", "ids_crc32")

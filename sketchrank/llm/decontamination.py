@@ -153,4 +153,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any others) that hold no benchmark item."""
     leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaking, docs["doc_id"] == F.col("leaking_id"), "left_anti")
+    return docs.join(leaking, docs["doc_id"] == leaking["leaking_id"], "left_anti")

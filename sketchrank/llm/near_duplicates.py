@@ -228,4 +228,4 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any others) without all but one document of each group."""
     dropped = find_components(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

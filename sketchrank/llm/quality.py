@@ -216,15 +216,15 @@ def judge_texts(texts: list[bytes], field: ContentField) -> dict[str, np.ndarray
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    carry: bool = False) -> DataFrame:
-    """One row of counts and a decision (``kept``) per document.
+                    carry: bool = False, only_kept: bool = False) -> DataFrame:
+    """One row of counts and a decision (``kept``) per document, or per document kept with ``only_kept``.
 
     A null or empty text has no words and is not kept. Repeated rows are judged alike, each
     with its row. ``labels`` (doc_id, quality) train the line model; where they are missing
-    or all alike, a fixed plain model is used. ``carry`` adds the input rows as ``row``.
+    or all alike, a fixed plain model is used. ``carry`` adds the input rows (see ``rows_of``).
     """
     texts = texts_of(docs, id_col, text_col, carry)
     field = learn_field(texts.select("doc_id", "text"), labels)
     return map_texts(texts, lambda: lambda batch: judge_texts(batch, field),
                      "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, "
-                     "base_failed BOOLEAN, kept BOOLEAN, content_share DOUBLE")
+                     "base_failed BOOLEAN, kept BOOLEAN, content_share DOUBLE", "kept" if only_kept else None)

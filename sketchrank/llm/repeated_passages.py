@@ -331,7 +331,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     smaller id, judged on the input. Null texts are empty; shorter texts are left as they are, and
     so are rows with a null id. Repeated rows of one id do not count as earlier than each other.
     With ``characters``, a character stays unless all its bytes go, so that the rest is valid
-    UTF-8; ``carry`` adds the input rows as ``row``.
+    UTF-8; ``carry`` adds the input rows (see ``rows_of``).
     """
     texts = texts_of(docs, id_col, text_col, carry)
     kept = [name for name in texts.columns if name != "text"]

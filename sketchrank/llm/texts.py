@@ -1,7 +1,7 @@
 """Running a Python function over the texts of a corpus in bounded slices.
 
 Documents are any DataFrame with a whole-number id column and a text column; other columns
-are never read, so their names cannot clash with those a job adds. A null text counts as
+are at most carried along as one, so their names cannot clash with those a job adds. A null text counts as
 an empty one. Texts reach Python as UTF-8 bytes.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,16 +25,27 @@ SLICE_BYTES = 4 << 20
 def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """The columns ``doc_id`` (bigint) and ``text`` (binary, never null) of ``docs``.
 
-    ``carry`` adds ``row``, a struct of all columns of ``docs``, which results then have too:
-    a filter needs no join to get back to its input rows.
+    ``carry`` adds ``row``, a struct of all other columns of ``docs``, which results then have
+    too: a filter needs no join to get back to its input rows (see ``rows_of``).
     """
+    others = [docs[name] for name in docs.columns if name != text_col]
     return docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"),
         F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"),
-        *([F.struct(*(docs[name] for name in docs.columns)).alias("row")] if carry else []),
+        *([F.struct(docs[text_col].isNull().alias("no_text"), F.struct(*others).alias("others")).alias("row")] if carry else []),
     )
 
 
+def rows_of(docs: DataFrame, text: Column | None = None, text_col: str = "text", **changed: Column) -> list[Column]:
+    """The columns of ``docs``, read from results that carry its rows.
+
+    ``text`` replaces the text (as bytes); null texts stay null. ``changed`` replaces other columns.
+    """
+    text = F.col("text") if text is None else text
+    values = {text_col: F.when(~F.col("row.no_text"), text.cast("string")).cast(docs.schema[text_col].dataType), **changed}
+    return [(values[name] if name in values else F.col("row.others").getField(name)).alias(name) for name in docs.columns]
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the values of a binary column stay within ``limit`` bytes."""
@@ -51,13 +62,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], dict]],
-              columns: str) -> DataFrame:
-    """``doc_id`` (and ``row``, if carried) and computed ``columns`` (a DDL string) for each document.
+              columns: str, only: str | None = None) -> DataFrame:
+    """``doc_id`` (with ``text`` and ``row``, if carried) and computed ``columns`` (a DDL string) for each document.
 
     ``start`` runs once in every task and returns the function that turns a list of texts
-    into one list of values per column.
+    into one list of values per column. With ``only``, documents for which this column is
+    false are left out.
     """
-    kept = ["doc_id", *(["row"] if "row" in docs.columns else [])]
+    kept = ["doc_id", *(["text", "row"] if "row" in docs.columns else [])]
     new = StructType.fromDDL(columns)
     schema = StructType([*docs.select(*kept).schema, *new])
     arrow, types = to_arrow_schema(schema), to_arrow_schema(new)
@@ -66,10 +78,11 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], dict]
         compute = start()
         for part in slices(batches):
             values = compute(part.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
+            rows = pa.RecordBatch.from_arrays(
                 [*map(part.column, kept), *(pa.array(values[f.name], f.type) for f in types)], names=arrow.names)
+            yield rows.filter(rows.column(only)) if only else rows
 
-    return docs.select(*kept, "text").mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(run, schema)
 
 
 def hash_words(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:

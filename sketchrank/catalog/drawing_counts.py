@@ -282,6 +282,39 @@ def countries_over_any_period(spark: SparkSession, tables_dir: str) -> DataFrame
         countries_until().alias("countries_so_far"))
 
 
+def recognition_alerts(spark: SparkSession, tables_dir: str, least: float = 3.0) -> DataFrame:
+    """Per word and day, whether the recognition rate breaks from that of the 28 days before.
+
+    ``score`` compares the two rates by a test for equal shares: how many standard errors they
+    are apart. Days are counted before they are compared, so a word has one row per day at most.
+    """
+    day = drawing_date("timestamp").alias("drawing_date")
+    days = _clean(spark, tables_dir).select("word", day, "recognized").where("drawing_date IS NOT NULL").groupBy(
+        "word", "drawing_date").agg(F.count("*").alias("drawings"), F.count_if("recognized").alias("r"))
+    before = lambda column: F.expr(
+        f"sum({column}) OVER (PARTITION BY word ORDER BY drawing_date RANGE BETWEEN INTERVAL '28' DAY PRECEDING AND INTERVAL '1' DAY PRECEDING)")
+    n, r, N, R = map(F.col, ("drawings", "r", "n_before", "r_before"))
+    p = (r + R) / (n + N)
+    score = F.when((p > 0) & (p < 1), F.round((F.col("rate") - F.col("baseline_rate")) / F.sqrt(p * (1 - p) * (1 / n + 1 / N)), 6)).otherwise(0.0)
+    return (days.withColumns({"n_before": before("drawings"), "r_before": before("r")}).where("n_before > 0")
+            .withColumns({"rate": r / n, "baseline_rate": R / N}).withColumn("score", score)
+            .select("word", "drawing_date", "drawings", "rate", "baseline_rate", "score", (F.abs("score") >= least).alias("alert")))
+
+
+RECOGNITION_ALERTS_SQL = f"""
+WITH d AS (SELECT word, {DRAWING_DATE} AS drawing_date, count(*) AS n, count_if({RECOGNIZED}) AS r FROM drawings
+           WHERE {CLEAN} AND {DRAWING_DATE} IS NOT NULL GROUP BY ALL),
+w AS (SELECT d.word, d.drawing_date, d.n, d.r, sum(o.n) AS nb, sum(o.r) AS rb
+      FROM d JOIN d o ON o.word = d.word AND o.drawing_date BETWEEN d.drawing_date - 28 AND d.drawing_date - 1
+      GROUP BY d.word, d.drawing_date, d.n, d.r),
+b AS (SELECT *, (r + rb) / (n + nb) AS p FROM w)
+SELECT word, drawing_date, n AS drawings, r / n AS rate, rb / nb AS baseline_rate,
+       CASE WHEN p > 0 AND p < 1 THEN round((r / n - rb / nb) / sqrt(p * (1 - p) * (1 / n + 1 / nb)), 6) ELSE 0.0 END AS score,
+       abs(score) >= 3 AS alert
+FROM b
+"""
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.015) -> DataFrame:
     """Frequent words among clean drawings from one bounded-memory pass.
 

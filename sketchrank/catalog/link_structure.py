@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sketchrank.catalog.sql_rules import EDGES
 from sketchrank.operators import related, triangles
 from sketchrank.operators.graph import parse_link_lines
-from sketchrank.plans import circles
+from sketchrank.plans import circles, hubs
 from sketchrank.sources.tables import read_table
 
 
@@ -47,6 +47,11 @@ FROM (SELECT src AS page FROM e UNION SELECT dst FROM e) p LEFT JOIN n ON n.a =
 """
 
 
+def hubs_and_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's score as an authority that good hubs link to, and as a hub that links to good authorities."""
+    return hubs.hubs_and_authorities(_edges(spark, tables_dir))
+
+
 def rank_traps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The groups of pages that link in a circle, and whether rank can leave them."""
     return circles.rank_traps(_edges(spark, tables_dir))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sketchrank.config import scratch_path
 from sketchrank.functions.numeric import q5
 
 DAMPING = 0.85
@@ -200,7 +201,10 @@ def graph_profile(lines: DataFrame, line: str = "line") -> DataFrame:
     )
     edges = parse_link_lines(lines, line)
     # Per distinct (src, dst): multiplicity; aggregated partially before the shuffle.
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    # Stored once, as several counts read them.
+    path = scratch_path(lines.sparkSession, "link-pairs")
+    edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).write.parquet(path)
+    pairs = lines.sparkSession.read.parquet(path)
     edge_counts = pairs.agg(
         F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("edges"),
         F.count(F.lit(1)).alias("distinct_edges"),

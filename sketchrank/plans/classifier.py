@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ NUMERIC_FEATURES = [
 ]
 
 
+#: Words are hashed into this many features; words that share one share its weight.
+WORD_FEATURES = 1 << 12
+
+
 def drawing_features(records: DataFrame) -> DataFrame:
     """Numeric stroke features per record (nulls as 0) next to the input columns."""
     b = bbox("drawing")
@@ -51,14 +55,14 @@ def held_out(key: str = "key_id", fraction: float = 0.2, seed: int = 11) -> F.Co
 
 
 def build_pipeline(model: str = "logistic") -> Pipeline:
-    indexer = StringIndexer(inputCol="word", outputCol="word_index", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=["word_index"], outputCols=["word_vec"], handleInvalid="keep")
+    # Hashing needs no list of all words, which would have to fit on the driver.
+    hasher = FeatureHasher(inputCols=["word"], outputCol="word_vec", numFeatures=WORD_FEATURES)
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["word_vec"], outputCol="features")
     if model == "gbt":
         clf = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=3)
     else:
         clf = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01, standardization=True)
-    return Pipeline(stages=[indexer, encoder, assembler, clf])
+    return Pipeline(stages=[hasher, assembler, clf])
 
 
 def train_and_score(clean: DataFrame, model: str = "logistic") -> tuple[PipelineModel, DataFrame]:

@@ -132,23 +132,24 @@ def prepare_links(edges: DataFrame, partitions: int | None = None) -> LinkLayout
     return LinkLayout(light, heavy, heavy_sources, pages, n, n_pages, store)
 
 
+def along_links(layout: LinkLayout, scores: DataFrame) -> DataFrame:
+    """``page, score, out_degree``: every link's target with its source's score and out-degree.
+
+    ``scores`` has ``page`` and ``score``, bucketed by page.
+    """
+    r, columns = scores.select(F.col("page").alias("src"), "score"), [F.col("dst").alias("page"), "score", "out_degree"]
+    sent = layout.light.join(r, "src").select(*columns)
+    if layout.heavy is None:
+        return sent
+    # Scores of the heavy sources only: at most HEAVY_FACTOR * partitions rows.
+    heavy_scores = r.join(layout.heavy_sources, "src")
+    return sent.unionByName(layout.heavy.join(F.broadcast(heavy_scores), "src").select(*columns))
+
+
 def step(layout: LinkLayout, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``page, rank, old_rank``: one update of ``ranks`` (bucketed by page)."""
-    r = ranks.select(F.col("page").alias("src"), "rank")
-    parts = [
-        layout.light.join(r, "src").select(
-            F.col("dst").alias("page"), (F.col("rank") / F.col("out_degree")).alias("c")
-        )
-    ]
-    if layout.heavy is not None:
-        # Ranks of the heavy sources only: at most HEAVY_FACTOR * partitions rows.
-        heavy_ranks = r.join(layout.heavy_sources, "src")
-        parts.append(
-            layout.heavy.join(F.broadcast(heavy_ranks), "src").select(
-                F.col("dst").alias("page"), (F.col("rank") / F.col("out_degree")).alias("c")
-            )
-        )
-    contrib = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    contrib = along_links(layout, ranks.withColumnRenamed("rank", "score")).select(
+        "page", (F.col("score") / F.col("out_degree")).alias("c"))
     totals = contrib.groupBy("page").agg(F.sum("c").alias("total"))
     new = ranks.join(totals, "page", "left").select(
         "page",

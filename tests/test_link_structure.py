@@ -1,5 +1,6 @@
 """Likeness, circles and triangles of small random graphs against plain searches."""
 
+import math
 import random
 from itertools import combinations
 
@@ -7,7 +8,9 @@ import pytest
 
 from sketchrank.operators.related import related_pages
 from sketchrank.operators.triangles import link_triangles
+from sketchrank.plans import pagerank
 from sketchrank.plans.circles import circular_groups, rank_traps
+from sketchrank.plans.hubs import hubs_and_authorities
 
 
 def frame(spark, edges):
@@ -66,6 +69,31 @@ def test_circles_equal_a_plain_search(spark, n_edges):
         assert r.trap == (r.exits == 0) and r.group_pages == list(expected.values()).count(r.group_id)
 
 
+@pytest.mark.parametrize("heavy_factor", [4, 100])  # by the second, some sources and targets are heavy
+def test_hubs_and_authorities_equal_a_plain_iteration(spark, monkeypatch, heavy_factor):
+    monkeypatch.setattr(pagerank, "HEAVY_FACTOR", heavy_factor)
+    rng = random.Random(3)
+    edges = [(f"p{int(rng.paretovariate(0.7)) % 40}", f"p{int(rng.paretovariate(0.7)) % 50}") for _ in range(200)] + [("a", "p1"), ("p1", "b")]
+    pages = sorted({p for e in edges for p in e})
+    authority, hub = dict.fromkeys(pages, 1.0), dict.fromkeys(pages, 1.0)
+
+    def scaled(values):
+        length = math.sqrt(sum(v * v for v in values.values()))
+        return {p: v / length for p, v in values.items()}
+
+    for steps in range(1, 101):
+        last = authority, hub
+        authority = scaled({p: sum(hub[s] for s, d in edges if d == p) for p in pages})
+        hub = scaled({p: sum(authority[d] for s, d in edges if s == p) for p in pages})
+        if all(abs(new[p] - old[p]) < 1e-6 for new, old in zip((authority, hub), last) for p in pages):
+            break
+    got = {r.page: r for r in hubs_and_authorities(frame(spark, edges)).collect()}
+    assert set(got) == set(pages) and {(r.iterations, r.converged) for r in got.values()} == {(steps, True)}
+    assert all(abs(r.authority - authority[p]) < 1e-9 and abs(r.hub - hub[p]) < 1e-9 for p, r in got.items())
+    assert got["a"].authority == 0 and got["b"].hub == 0
+    assert {r.iterations for r in hubs_and_authorities(frame(spark, edges), max_steps=2).collect()} == {2}
+
+
 def test_triangles_of_a_graph_with_hubs(spark):
     rng = random.Random(6)
     edges = [(str(rng.randrange(40)), str(rng.randrange(40))) for _ in range(150)] + [("hub", str(i)) for i in range(40)] + [("z", "z")]

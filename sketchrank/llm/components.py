@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps in turn hang every node under smaller ones until each
     component is a star; both only need the smallest neighbour of a node, which is
     aggregated before the shuffle, so a node with very many edges is no burden. Every
-    step is stored, so the plan does not grow.
+    half step is stored, so the plan does not grow.
     """
     folder = scratch_path(edges.sparkSession, "components")
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -35,10 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         step += 1
         both = edges.union(edges.select("b", "a"))
-        least = _stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), folder, f"large-{step}")
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         edges = _stored(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                         .where("a <> b").distinct(), folder, f"hung-{step}")
-        least = _stored(edges.groupBy("a").agg(F.min("b").alias("least")), folder, f"small-{step}")
+        least = edges.groupBy("a").agg(F.min("b").alias("least"))
         edges = _stored(edges.join(least, "a").select(F.greatest("b", "least").alias("a"), "least").where("a <> least")
                         .union(least).toDF("a", "b").distinct(), folder, f"edges-{step}")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

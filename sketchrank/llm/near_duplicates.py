@@ -124,19 +124,23 @@ def linked_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame,
 
     ``members`` has key, doc_id and component. Those outside a band's largest component are
     compared with all others, block by block: by sketch, then by their full sets, so that
-    only true links leave a task, however many members look nearly similar enough.
+    only true links leave a task, however many members look nearly similar enough. A member is
+    copied once for every block of those outside, and each of these once for every block of members.
     """
     bands = members.groupBy("key").agg(F.count("*").alias("n"), F.mode("component").alias("largest"),
                                        F.min("component").alias("low"), F.max("component").alias("high"))
     members = members.join(bands.where("low <> high"), "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     members.write.parquet(f"{folder}-members")
     members = texts.sparkSession.read.parquet(f"{folder}-members")
+    outside = members.where("component <> largest").groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asking_blocks"))
+    members = members.join(outside, "key")
     sets = stored_sets(members.select("doc_id").distinct(), texts, folder)
     mixed = members.join(sketches.join(sets, "doc_id"), "doc_id")
-    own, every = F.pmod(F.hash("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own = lambda blocks: F.pmod(F.hash("doc_id"), blocks)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
     columns = ["key", "block", "asking_block", "asks", "doc_id", "component", "sketch", "shingles"]
-    asked = mixed.withColumn("block", own).withColumn("asking_block", every).withColumn("asks", F.lit(False))
-    asking = (mixed.where("component <> largest").withColumn("asking_block", own).withColumn("block", every)
+    asked = mixed.withColumn("block", own("blocks")).withColumn("asking_block", every("asking_blocks")).withColumn("asks", F.lit(False))
+    asking = (mixed.where("component <> largest").withColumn("asking_block", own("asking_blocks")).withColumn("block", every("blocks"))
               .withColumn("asks", F.lit(True)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

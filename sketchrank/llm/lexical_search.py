@@ -36,6 +36,8 @@ SHARD_WORDS = 1 << 20
 BLOCK = 32
 #: Numbers that describe a document when similar ones are sought.
 SKETCH = 16
+#: Largest number of places in a table of words by block for each one that may be filled.
+DENSE = 32
 #: Bytes of queries searched in one pass over the documents.
 QUERY_BYTES = 64 << 20
 
@@ -118,9 +120,16 @@ class Blocks:
         place = _runs(shard.starts[self.docs], sizes)
         block = np.repeat(np.repeat(np.arange(len(self.starts)), self.sizes), sizes)
         key = block * len(shard.weights) + shard.terms[place]
-        order = np.argsort(key, kind="stable")
-        keys, first = np.unique(key[order], return_index=True)
-        self.largest = np.maximum.reduceat(shard.scores[place[order]], first)
+        if len(self.starts) * len(shard.weights) <= DENSE * max(len(key), 1000):
+            table = np.full(len(self.starts) * len(shard.weights), -1)  # quicker than sorting, unless it were mostly empty
+            np.maximum.at(table, key, shard.scores[place])
+            keys = np.flatnonzero(table >= 0)
+            self.largest = table[keys]
+        else:
+            order = np.argsort(key)
+            first = np.flatnonzero(np.diff(key[order], prepend=-1))
+            keys = key[order][first]
+            self.largest = np.maximum.reduceat(shard.scores[place[order]], first)
         self.terms = keys % len(shard.weights)
         self.first = np.searchsorted(keys, np.arange(len(self.starts)) * len(shard.weights))
 

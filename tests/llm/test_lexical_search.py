@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from sketchrank.llm import lexical_search
 from sketchrank.llm.lexical_search import best_documents
 
@@ -39,7 +41,6 @@ def made_up_texts(n, rng):
 
 def test_equals_scoring_every_document(spark, monkeypatch):
     monkeypatch.setattr(lexical_search, "SHARD_WORDS", 3000)
-    monkeypatch.setattr(lexical_search, "BLOCK", 4)
     rng = random.Random(8)
     texts = made_up_texts(600, rng)
     texts[100:140] = [texts[7]] * 40  # ties
@@ -50,6 +51,29 @@ def test_equals_scoring_every_document(spark, monkeypatch):
     assert sorted(map(tuple, found.collect()), key=repr) == score_all(docs, queries, 10)
 
 
+def test_no_block_has_a_document_above_its_ceiling(monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK", 4)
+    random_ = np.random.default_rng(5)
+    held = [np.sort(random_.choice(40, random_.integers(1, 20), replace=False)).astype("<i4") for _ in range(120)]
+    counts = random_.integers(1, 5, sum(map(len, held))).astype("<i4")
+    row = {"ids": np.arange(120, dtype="<i8").tobytes(), "lengths": np.full(120, 30, "<i8").tobytes(),
+           "sizes": np.array([len(x) for x in held], "<i4").tobytes(), "terms": np.concatenate(held).tobytes(), "counts": counts.tobytes()}
+    wanted = random_.integers(0, 3, 40)
+    seen = []
+    for dense in (32, 0):  # by a table, and by sorting
+        monkeypatch.setattr(lexical_search, "DENSE", dense)
+        shard = lexical_search.Shard(row, 120, 3600, random_.integers(1, 9000, 40) if not seen else seen[0][0])
+        score = np.add.reduceat(shard.scores * wanted[shard.terms], shard.starts)
+        ceilings = []
+        for term in range(40):
+            blocks = shard._blocks(term)
+            assert sorted(blocks.docs) == [i for i, x in enumerate(held) if term in x] and len(blocks.starts) > 1
+            assert (np.repeat(blocks.ceilings(wanted), blocks.sizes) >= score[blocks.docs]).all()
+            ceilings += blocks.ceilings(wanted).tolist()
+        seen.append((shard.weights, ceilings))
+    assert seen[0][1] == seen[1][1]
+
+
 def test_queries_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(lexical_search, "QUERY_BYTES", 200)
     rng = random.Random(2)

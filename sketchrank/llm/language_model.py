@@ -1,69 +1,146 @@
-"""An interpolated modified Kneser-Ney bigram model of a corpus, and text scores by it.
-
-Spark counts the word pairs of the training texts in buckets by their first word. The model
-is stored as sorted arrays of 64-bit hashes with their counts, a few files per bucket, which
-workers map into memory to score texts: only the pages they touch are read.
-
-The probability of a word after another is its discounted count there, plus the discounted
-mass spread by how many different words the word follows, plus the mass left there spread
-evenly. Discounts for counts of one, two and more come from the counts of counts. A text
-starts after a mark of its own and ends with a token, so that texts of all lengths compare.
+"""An interpolated modified Kneser-Ney trigram model of a corpus, and text scores by it.
+
+Spark counts the word triples of the training texts in buckets by their first two words, then
+the pairs that follow from them by their first word, then the words. Each bucket is stored as
+sorted arrays of hashes with their counts, which workers map into memory to score texts: only
+the pages they touch are read.
+
+The probability of a word after two others is its discounted count there, plus the discounted
+mass spread by its probability after the last of the two. Pairs and words are counted by how many
+different words they follow, and what the words leave is spread evenly. Discounts for counts of
+one, two and more come from the counts of counts. A text starts after a mark of its own and ends
+with a token, so that texts of all lengths compare.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sketchrank.config import scratch_path
-from sketchrank.llm.packed import add_up, bucket_of, bucket_rows, joined_array, look_up, map_array, store_array
+from sketchrank.llm.packed import add_up, bucket_of, look_up, map_array, store_array
 from sketchrank.llm.texts import hash_words, map_texts, mix, slices, texts_of
 
+#: Words of the longest n-grams.
+ORDER = 3
 #: Stand for the start and the end of a text.
 START, END = np.uint64(1), np.uint64(2)
 #: Added to every count by the plain unigram score that the model is compared with.
 ADDED = 0.1
+#: Bytes of text whose n-grams are counted together before they are shuffled.
+COUNTED_BYTES = 16 << 20
+#: Bytes of training text for each bucket: a bucket is merged in memory, so their number grows with the corpus.
+BUCKET_BYTES = 16 << 20
+
+#: What passes between the counting steps: packed n-grams, or (``part``) the description of a stored bucket.
+PACKED = "bucket BIGINT, words BINARY, places BINARY, numbers BINARY, part STRING"
 
 
-def token_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token of the texts (words, then an end): the token before it, itself, and its text."""
+def tokens_in_context(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every token of the texts (words, then an end) below the two before it, and each token's text."""
     words, counts = hash_words(texts)
     text = np.repeat(np.arange(len(texts)), counts + 1)
     ends = np.cumsum(counts + 1) - 1
-    after = np.full(len(text), END)
+    grams = np.full((ORDER, len(text)), START)
     inside = np.ones(len(text), bool)
     inside[ends] = False
-    after[inside] = words
-    before = np.concatenate([[START], after[:-1]])[:len(after)]
-    before[(ends[:-1] + 1)] = START
-    return before, after, text
+    grams[-1] = END
+    grams[-1, inside] = words
+    for row in range(ORDER - 2, -1, -1):
+        grams[row, 1:] = grams[row + 1, :-1]
+        grams[row, ends - counts] = START
+    return grams, text
 
 
 def pair_key(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(3) + mix(after))
 
 
-@dataclass
-class Model:
-    """Where the arrays of each bucket are, and the numbers that hold for the whole corpus."""
+def gram_key(grams: np.ndarray) -> np.ndarray:
+    """One hash for each n-gram (a column of word hashes); that of a single word is its own."""
+    return reduce(pair_key, grams)
 
-    shards: list[dict]  #: by bucket: paths of its arrays
-    tokens: int
-    vocabulary: int
-    pairs: int
-    discounts: tuple[float, float, float]  #: for pairs seen once, twice and more often
-    word_discounts: tuple[float, float, float]  #: for words that follow one, two and more different words
-    word_spread: float  #: the share of pairs that the word discounts free
 
-    def open(self) -> list[dict[str, np.ndarray]]:
-        kinds = {"once": "<u8", "pairs": "<u8", "counts": "<f4", "contexts": "<u8", "totals": "<f4",
-                 "words": "<u8", "seen": "<u8"}
-        return [{name: map_array(shard[name], kind) for name, kind in kinds.items()} for shard in self.shards]
+def context_key(grams: np.ndarray) -> np.ndarray:
+    """The hash that decides an n-gram's bucket: that of the words before its last, if there are any."""
+    return gram_key(grams[:-1] if len(grams) > 1 else grams)
+
+
+def distinct_grams(grams: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram once, with the sums of its numbers (a row for each kind)."""
+    if not grams.shape[1]:
+        return grams, numbers
+    keys = gram_key(grams)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return grams[:, order[first]], np.add.reduceat(numbers[:, order], first, axis=1)
+
+
+def pack(grams: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket: the words of its n-grams, their places among these words, and their numbers."""
+    context = context_key(grams)
+    order = np.argsort(context)
+    grams, numbers = grams[:, order], numbers[:, order]
+    bucket = bucket_of(context[order], buckets)
+    homes, cuts = np.unique(bucket, return_index=True)
+    rows = []
+    for start, stop in zip(cuts, [*cuts[1:], len(bucket)]):
+        words, places = np.unique(grams[:, start:stop], return_inverse=True)
+        rows.append((words.tobytes(), places.astype(_place_type(len(words))).tobytes(), numbers[:, start:stop].astype("<u8").tobytes()))
+    columns = [pa.array([row[k] for row in rows], pa.binary()) for k in range(3)]
+    return pa.RecordBatch.from_arrays([pa.array(homes, pa.int64()), *columns, pa.nulls(len(rows), pa.string())],
+                                      names=["bucket", "words", "places", "numbers", "part"])
+
+
+def unpack(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of ``size`` words in packed rows, and their numbers."""
+    grams, numbers = [np.zeros((size, 0), np.uint64)], [np.zeros((2, 0), np.int64)]
+    for row in table.select(["words", "places", "numbers"]).to_pylist():
+        words = np.frombuffer(row["words"], "<u8")
+        grams.append(words[np.frombuffer(row["places"], _place_type(len(words))).reshape(size, -1)])
+        numbers.append(np.frombuffer(row["numbers"], "<i8").reshape(2, -1))
+    return np.concatenate(grams, 1), np.concatenate(numbers, 1)
+
+
+def _place_type(words: int) -> str:
+    return "<u2" if words <= 1 << 16 else "<u4"
+
+
+def short(keys: np.ndarray) -> np.ndarray:
+    """The lower half of 64-bit hashes.
+
+    Within a bucket it tells n-grams apart but for about one unseen in a thousand, which
+    passes for a seen one; buckets do not grow with the corpus, so neither does this share.
+    """
+    return keys.astype("<u4")
+
+
+def _sorted(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(keys)
+    return [keys[order], *(np.ascontiguousarray(x[order], "<f4").reshape(-1).view("<u4") for x in values)]
+
+
+def bucket_arrays(grams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """What is stored of a bucket's n-grams of two words or more.
+
+    Hashes of those counted once; hashes and counts of the others; hashes of contexts counted
+    once; hashes of the other contexts, with their total and how many n-grams there have a
+    count of one, two and more.
+    """
+    keys, once = short(gram_key(grams)), counts == 1
+    contexts, total, *kinds = add_up(context_key(grams), counts, *(x.astype(np.int64) for x in (once, counts == 2, counts > 2)))
+    contexts, single = short(contexts), total == 1
+    return [*_sorted(keys[once]), *_sorted(keys[~once], counts[~once]), *_sorted(contexts[single]),
+            *_sorted(contexts[~single], np.stack([total, *kinds], 1)[~single])]
 
 
 def kneser_ney_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -73,130 +150,121 @@ def kneser_ney_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, flo
     return tuple(x if 0 < x < k else 0.75 * k for k, x in zip((1, 2, 3), usual))  # tiny corpora lack some counts
 
 
+@dataclass
+class Model:
+    """Where the arrays of each bucket are, and the numbers that hold for the whole corpus."""
+
+    buckets: int
+    parts: dict[int, dict[int, tuple[str, list[int]]]]  #: by words of the n-grams, then bucket: a file and the sizes of its arrays
+    tokens: int
+    vocabulary: int
+    pairs: int
+    discounts: dict[int, tuple[float, float, float]]  #: by words of the n-grams: for counts of one, two and more
+    word_spread: float  #: the share of pairs that the discounts of single words free
+
+
 def train(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Count the texts of ``docs`` and store the model in ``folder``; an empty table gives an empty model."""
     spark = docs.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts_of(docs, id_col, text_col)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            before, after, _ = token_pairs(part.column("text").to_pylist())
-            order = np.argsort(pair_key(before, after))
-            before, after = before[order], after[order]
-            first = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (after[1:] != after[:-1])]))
-            counts = np.diff(np.append(first, len(order))).astype("<u4")
-            before, after = before[first], after[first]
-            order = np.lexsort((after, before))  # neighbours then compress well: a context is stored once
-            before, after, counts = before[order], after[order], counts[order]
-            yield bucket_rows(bucket_of(before, n), before=before, after=after, counts=counts)
-
-    def merge(table: pa.Table) -> pa.Table:
-        before, after = joined_array(table, "before", "<u8"), joined_array(table, "after", "<u8")
-        counts = joined_array(table, "counts", "<u4").astype(np.int64)
-        keys = pair_key(before, after)
-        order = np.argsort(keys, kind="stable")
-        keys, before, after = keys[order], before[order], after[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, before, after, counts = keys[first], before[first], after[first], np.add.reduceat(counts[order], first)
-        contexts, totals, ones, twos, more = add_up(before, counts, *(x.astype(np.int64) for x in (counts == 1, counts == 2, counts > 2)))
-        words, seen, follows = add_up(after, counts, np.ones_like(counts))
-        once = counts == 1
-        paths = {"once": store_array(folder, "once", keys[once]), "pairs": store_array(folder, "pairs", keys[~once]),
-                 "counts": store_array(folder, "counts", counts[~once].astype("<f4")),
-                 "contexts": store_array(folder, "contexts", contexts),
-                 "totals": store_array(folder, "totals", np.stack([totals, ones, twos, more], 1).astype("<f4"))}
-        rows = bucket_rows(bucket_of(words, n), words=words, seen=seen.astype("<u8"), follows=follows.astype("<u4"))
-        numbers = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-        out = pa.Table.from_batches([rows]).to_pydict()
-        size = len(out["bucket"])
-        home = [table["bucket"][0].as_py()] + [None] * (size - 1)
-        return pa.table({**out, "home": pa.array(home, pa.int64()),
-                         **{name: pa.array([path] + [None] * (size - 1), pa.string()) for name, path in paths.items()},
-                         **{f"n{k + 1}": pa.array([x] + [0] * (size - 1), pa.int64()) for k, x in enumerate(numbers)},
-                         "all_pairs": pa.array([len(keys)] + [0] * (size - 1), pa.int64())
-                         }).rename_columns(["bucket", "word_hashes", "seen", "follows", "home", *paths,
-                                            "n1", "n2", "n3", "n4", "all_pairs"])
-
-    def merge_words(table: pa.Table) -> pa.Table:
-        words, seen, follows = add_up(joined_array(table, "word_hashes", "<u8"), joined_array(table, "seen", "<u8").astype(np.int64),
-                                      joined_array(table, "follows", "<u4").astype(np.int64))
-        return pa.table({"home": pa.array([table["bucket"][0].as_py()], pa.int64()), "words": [store_array(folder, "words", words)],
-                         "seen": [store_array(folder, "seen", np.stack([seen, follows], 1).astype("<u8"))],
-                         "tokens": pa.array([int(seen.sum())], pa.int64()), "vocabulary": pa.array([len(words)], pa.int64()),
-                         **{f"n{k}": pa.array([int((follows == k).sum())], pa.int64()) for k in (1, 2, 3, 4)}})
-
-    counted = texts_of(docs, id_col, text_col).mapInArrow(count, "bucket BIGINT, before BINARY, after BINARY, counts BINARY")
-    (counted.groupBy("bucket").applyInArrow(merge, (
-        "bucket BIGINT, word_hashes BINARY, seen BINARY, follows BINARY, home BIGINT, once STRING, pairs STRING, counts STRING, "
-        "contexts STRING, totals STRING, n1 BIGINT, n2 BIGINT, n3 BIGINT, n4 BIGINT, all_pairs BIGINT"))
-     .write.parquet(f"{folder}/pair-parts"))
-    parts = spark.read.parquet(f"{folder}/pair-parts")
-    (parts.select("bucket", "word_hashes", "seen", "follows").groupBy("bucket")
-     .applyInArrow(merge_words, "home BIGINT, words STRING, seen STRING, tokens BIGINT, vocabulary BIGINT, "
-                   "n1 BIGINT, n2 BIGINT, n3 BIGINT, n4 BIGINT")
-     .write.parquet(f"{folder}/word-parts"))
-    shards: list[dict] = [dict.fromkeys(("once", "pairs", "counts", "contexts", "totals", "words", "seen")) for _ in range(n)]
-    pair_files = parts.drop("bucket", "word_hashes", "seen", "follows").where("home IS NOT NULL").collect()
-    word_files = spark.read.parquet(f"{folder}/word-parts").collect()  # both: one row per bucket
-    for row in [*pair_files, *word_files]:
-        shards[row["home"]].update({k: v for k, v in row.asDict().items() if k in shards[0]})
-    total = lambda rows, name: sum(row[name] for row in rows)
-    tokens, vocabulary, pairs = total(word_files, "tokens"), total(word_files, "vocabulary"), total(pair_files, "all_pairs")
-    discounts = kneser_ney_discounts(*(total(pair_files, f"n{k}") for k in (1, 2, 3, 4)))
-    follows = [total(word_files, f"n{k}") for k in (1, 2, 3, 4)]
-    d1, d2, d3 = kneser_ney_discounts(*follows)
-    freed = d1 * follows[0] + d2 * follows[1] + d3 * (vocabulary - follows[0] - follows[1])
-    return Model(shards, tokens, vocabulary, pairs, discounts, (d1, d2, d3), freed / pairs if pairs else 1.0)
+        for part in slices(batches, limit=COUNTED_BYTES):
+            grams, _ = tokens_in_context(part.column("text").to_pylist())
+            yield pack(*distinct_grams(grams, np.ones((2, grams.shape[1]), np.int64)), buckets)
+
+    def merge(words: int) -> Callable[[pa.Table], pa.Table]:
+        """Store a bucket of n-grams of so many words, and pass on those without their first word.
+
+        The first number of an n-gram is its count in the model: how often it occurs, for the
+        longest and those at the start of a text, else how many words it follows. The second
+        is always how often it occurs.
+        """
+
+        def run(table: pa.Table) -> pa.Table:
+            stored = pc.is_valid(table["part"])
+            grams, numbers = distinct_grams(*unpack(table.filter(pc.invert(stored)), words))
+            counts, seen = numbers
+            arrays = bucket_arrays(grams, counts) if words > 1 else [x.astype("<u8").view("<u4") for x in (grams[0], seen, counts)]
+            part = {"words": words, "bucket": table["bucket"][0].as_py(), "sizes": list(map(len, arrays)),
+                    "path": store_array(folder, f"grams-{words}", np.concatenate(arrays)), "grams": len(counts),
+                    "tokens": int(seen.sum()), "counts": [int((counts == k).sum()) for k in (1, 2, 3, 4)]}
+            out = [table.filter(stored), pa.table({"bucket": table["bucket"][:1], "part": [json.dumps(part)]})]
+            if words > 1 and len(counts):
+                follows = np.where(grams[1] == START, counts, 1)
+                out.append(pa.Table.from_batches([pack(*distinct_grams(grams[1:], np.stack([follows, seen])), buckets)]))
+            return pa.concat_tables(out, promote_options="default").select(table.column_names)
+
+        return run
+
+    rows = texts.mapInArrow(count, PACKED)
+    for words in range(ORDER, 0, -1):
+        rows = rows.groupBy("bucket").applyInArrow(merge(words), PACKED)
+    rows.select("part").write.parquet(f"{folder}/parts")
+    parts = [json.loads(row["part"]) for row in spark.read.parquet(f"{folder}/parts").collect()]  # a row per bucket and length
+    of = {words: [part for part in parts if part["words"] == words] for words in range(1, ORDER + 1)}
+    total = lambda words, name: sum(part[name] for part in of[words])
+    counts = {words: [sum(part["counts"][k] for part in of[words]) for k in range(4)] for words in of}
+    discounts = {words: kneser_ney_discounts(*counts[words]) for words in of}
+    vocabulary, pairs = total(1, "grams"), total(2, "grams")
+    ones, twos = counts[1][:2]
+    freed = float(np.dot(discounts[1], [ones, twos, vocabulary - ones - twos]))
+    return Model(buckets, {words: {part["bucket"]: (part["path"], part["sizes"]) for part in of[words]} for words in of},
+                 total(1, "tokens"), vocabulary, pairs, discounts, freed / pairs if pairs else 1.0)
 
 
 class Scorer:
     """Scores texts by a stored model."""
 
     def __init__(self, model: Model) -> None:
-        self.model, self.shards = model, model.open()
-
-    def _in_shards(self, of: np.ndarray, look) -> None:
-        """Call ``look(shard, rows)`` with the rows whose word belongs to each bucket, in order of their word."""
-        order = np.argsort(of)
-        cuts = np.searchsorted(bucket_of(of[order], len(self.shards)), np.arange(len(self.shards) + 1))
-        for shard, start, stop in zip(self.shards, cuts[:-1], cuts[1:]):
-            if stop > start:
-                look(shard, order[start:stop])
+        self.model = model
+        self.arrays = {words: {bucket: np.split(map_array(path, "<u4"), np.cumsum(sizes)[:-1]) for bucket, (path, sizes) in parts.items()}
+                       for words, parts in model.parts.items()}
+
+    def _in_buckets(self, grams: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """The arrays of each bucket that some of the n-grams belong to, and which these are."""
+        bucket = bucket_of(context_key(grams), self.model.buckets)
+        order = np.argsort(bucket, kind="stable")
+        homes, cuts = np.unique(bucket[order], return_index=True)
+        for home, rows in zip(homes.tolist(), np.split(order, cuts[1:])):
+            if home in self.arrays[len(grams)]:
+                yield self.arrays[len(grams)][home], rows
+
+    def _discounted(self, counts: np.ndarray, words: int) -> np.ndarray:
+        return counts - np.array([0, *self.model.discounts[words]])[np.minimum(counts, 3).astype(int)]
+
+    def _chances(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probability of the last word of each n-gram after the others, given that after one word less."""
+        counts, totals = np.zeros(grams.shape[1]), np.zeros((grams.shape[1], 4))
+        for (once, many, numbers, single, contexts, kinds), rows in self._in_buckets(grams):
+            context, keys = short(context_key(grams[:, rows])), short(gram_key(grams[:, rows]))
+            totals[rows[look_up(single, context)[1]]] = 1, 1, 0, 0
+            place, found = look_up(contexts, context)
+            totals[rows[found]] = kinds.view("<f4").reshape(-1, 4)[place[found]]
+            counts[rows[look_up(once, keys)[1]]] = 1
+            place, found = look_up(many, keys)
+            counts[rows[found]] = numbers.view("<f4")[place[found]]
+        total = totals[:, 0]
+        counts = np.minimum(counts, total)  # without its context, an n-gram was not seen
+        left = totals[:, 1:] @ np.array(self.model.discounts[len(grams)])
+        return np.where(total > 0, (self._discounted(counts, len(grams)) + left * lower) / np.maximum(total, 1), lower)
 
     def score(self, texts: list[bytes]) -> dict[str, np.ndarray]:
-        before, after, text = token_pairs(texts)
-        size = len(after)
-        seen, follows = np.zeros(size), np.zeros(size)
-        totals, counts = np.zeros((size, 4)), np.zeros(size)
-
-        def words(shard: dict, rows: np.ndarray) -> None:
-            place, found = look_up(shard["words"], after[rows])
-            numbers = shard["seen"].reshape(-1, 2)[place[found]]
-            seen[rows[found]], follows[rows[found]] = numbers[:, 0], numbers[:, 1]
-
-        def pairs(shard: dict, rows: np.ndarray) -> None:
-            place, found = look_up(shard["contexts"], before[rows])
-            totals[rows[found]] = shard["totals"].reshape(-1, 4)[place[found]]
-            rows = rows[found]
-            keys = pair_key(before[rows], after[rows])
-            order = np.argsort(keys)
-            rows, keys = rows[order], keys[order]
-            counts[rows[look_up(shard["once"], keys)[1]]] = 1
-            place, found = look_up(shard["pairs"], keys)
-            counts[rows[found]] = shard["counts"][place[found]]
-
-        self._in_shards(after, words)
-        self._in_shards(before, pairs)
-        model, discounts = self.model, np.array(self.model.discounts)
+        model = self.model
+        grams, text = tokens_in_context(texts)
+        seen, follows = np.zeros(len(text)), np.zeros(len(text))
+        for (words, *numbers), rows in self._in_buckets(grams[-1:]):
+            place, found = look_up(words.view("<u8"), grams[-1, rows])
+            seen[rows[found]], follows[rows[found]] = (x.view("<u8")[place[found]] for x in numbers)
         even = 1 / (model.vocabulary + 1)  # every known word, and one place for all others
-        discount = lambda x, by: np.where(x > 0, np.array(by)[np.clip(x, 1, 3).astype(int) - 1], 0)
-        lower = (follows - discount(follows, model.word_discounts)) / max(1, model.pairs) + model.word_spread * even
-        known = np.maximum(totals[:, 0], 1)
-        left = np.where(totals[:, 0] > 0, totals[:, 1:] @ discounts / known, 1.0)
-        chance = (counts - discount(counts, discounts)) / known + left * lower
+        chance = self._discounted(follows, 1) / max(1, model.pairs) + model.word_spread * even
+        for words in range(2, ORDER + 1):
+            chance = self._chances(grams[-words:], chance)
         base = np.log10((seen + ADDED) / (model.tokens + ADDED * (model.vocabulary + 1)))
         by_text = lambda x: np.bincount(text, x, minlength=len(texts))
-        return {"n_tokens": by_text(np.ones(size)).astype(np.int64), "n_known": by_text(seen > 0).astype(np.int64),
+        return {"n_tokens": by_text(np.ones(len(text))).astype(np.int64), "n_known": by_text(seen > 0).astype(np.int64),
                 "base_score": by_text(base), "score": by_text(np.log10(chance))}
 
 

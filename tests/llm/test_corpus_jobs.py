@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -143,11 +145,41 @@ def test_damaged_records_are_noticed(tmp_path):
         token_records.read_frame(file, 0)
 
 
-def test_language_model_beats_unigrams(spark, docs):
-    model = language_model.train(docs, scratch_path(spark, "test-model"))
-    total = language_model.score_texts(docs, model).groupBy().sum("score", "base_score").first()
-    assert total[0] > total[1]
-    assert language_model.train(empty(docs), scratch_path(spark, "empty-model")).tokens == 0
+def plain_trigram_model(texts: list[str], discounts: dict) -> Callable[[str], float]:
+    """The same model by plain counting: log10 probability of a text."""
+    tokens = lambda text: ["<s>", "<s>", *text.encode().lower().split(), "</s>"]
+    counts = {3: Counter(gram for text in texts for gram in zip(*(tokens(text)[k:] for k in range(3))))}
+    for size in (2, 1):
+        counts[size] = Counter()
+        for gram, n in counts[size + 1].items():
+            counts[size][gram[1:]] += n if gram[1] == "<s>" else 1
+    contexts = {size: defaultdict(list) for size in counts}
+    for size, grams in counts.items():
+        for gram, n in grams.items():
+            contexts[size][gram[:-1]].append(n)
+
+    def chance(gram: tuple) -> float:
+        lower = chance(gram[1:]) if len(gram) > 1 else 1 / (len(counts[1]) + 1)
+        there, n, off = contexts[len(gram)][gram[:-1]], counts[len(gram)][gram], (0, *discounts[len(gram)])
+        return (n - off[min(n, 3)] + sum(off[min(x, 3)] for x in there) * lower) / sum(there) if there else lower
+
+    return lambda text: sum(math.log10(chance(gram)) for gram in zip(*(tokens(text)[k:] for k in range(3))))
+
+
+def test_language_model_matches_plain_counting(spark, docs, texts):
+    docs = docs.dropDuplicates(["doc_id"])
+    model = language_model.train(docs.where("doc_id % 3 > 0"), scratch_path(spark, "test-model"))
+    score = plain_trigram_model([text for i, text in texts.items() if i % 3], model.discounts)
+    rows = language_model.score_texts(docs, model).collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({i: score(text) for i, text in texts.items()}, rel=1e-6)
+    assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
+def test_language_model_of_no_texts(spark, docs):
+    model = language_model.train(empty(docs), scratch_path(spark, "empty-model"))
+    assert model.tokens == 0
+    assert {r.score for r in language_model.score_texts(docs, model).where("n_tokens = 1").collect()} == {0.0}
+    assert language_model.score_texts(empty(docs), model).count() == 0
 
 
 def test_url_rules_match_a_direct_search(spark):

@@ -22,6 +22,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,17 +86,33 @@ def distinct_grams(grams: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray,
     return grams[:, order[first]], np.add.reduceat(numbers[:, order], first, axis=1)
 
 
+def squeeze(values: np.ndarray, kind: str = "<u8") -> bytes:
+    """Whole numbers as compressed bytes: all lowest bytes first, then all second ones, and so on."""
+    values = values.reshape(-1).astype(kind)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unsqueeze(data: bytes, kind: str = "<u8") -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
 def pack(grams: np.ndarray, numbers: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A row for each bucket: the words of its n-grams, their places among these words, and their numbers."""
-    context = context_key(grams)
-    order = np.argsort(context)
-    grams, numbers = grams[:, order], numbers[:, order]
-    bucket = bucket_of(context[order], buckets)
-    homes, cuts = np.unique(bucket, return_index=True)
+    """A row for each bucket: the words of its n-grams, their places among these words, and their numbers.
+
+    Words and n-grams are in order, and words and first places are kept as steps from one to the next.
+    """
+    bucket = bucket_of(context_key(grams), buckets)
+    order = np.argsort(bucket, kind="stable")
+    homes, cuts = np.unique(bucket[order], return_index=True)
     rows = []
-    for start, stop in zip(cuts, [*cuts[1:], len(bucket)]):
-        words, places = np.unique(grams[:, start:stop], return_inverse=True)
-        rows.append((words.tobytes(), places.astype(_place_type(len(words))).tobytes(), numbers[:, start:stop].astype("<u8").tobytes()))
+    for own in np.split(order, cuts[1:]) if len(order) else []:
+        words, places = np.unique(grams[:, own], return_inverse=True)
+        places = places.reshape(len(grams), -1)
+        inner = np.argsort(places[0], kind="stable")
+        places = places[:, inner]
+        places[0] = np.diff(places[0], prepend=0)
+        rows.append((squeeze(np.diff(words, prepend=np.uint64(0))), squeeze(places, "<u4"), squeeze(numbers[:, own[inner]])))
     columns = [pa.array([row[k] for row in rows], pa.binary()) for k in range(3)]
     return pa.RecordBatch.from_arrays([pa.array(homes, pa.int64()), *columns, pa.nulls(len(rows), pa.string())],
                                       names=["bucket", "words", "places", "numbers", "part"])
@@ -105,16 +122,13 @@ def unpack(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of ``size`` words in packed rows, and their numbers."""
     grams, numbers = [np.zeros((size, 0), np.uint64)], [np.zeros((2, 0), np.int64)]
     for row in table.select(["words", "places", "numbers"]).to_pylist():
-        words = np.frombuffer(row["words"], "<u8")
-        grams.append(words[np.frombuffer(row["places"], _place_type(len(words))).reshape(size, -1)])
-        numbers.append(np.frombuffer(row["numbers"], "<i8").reshape(2, -1))
+        places = unsqueeze(row["places"], "<u4").reshape(size, -1).astype(np.int64)
+        places[0] = np.cumsum(places[0])
+        grams.append(np.cumsum(unsqueeze(row["words"]), dtype=np.uint64)[places])
+        numbers.append(unsqueeze(row["numbers"]).reshape(2, -1).astype(np.int64))
     return np.concatenate(grams, 1), np.concatenate(numbers, 1)
 
 
-def _place_type(words: int) -> str:
-    return "<u2" if words <= 1 << 16 else "<u4"
-
-
 def short(keys: np.ndarray) -> np.ndarray:
     """The lower half of 64-bit hashes.
 
@@ -124,23 +138,29 @@ def short(keys: np.ndarray) -> np.ndarray:
     return keys.astype("<u4")
 
 
+def as_words(numbers: np.ndarray) -> np.ndarray:
+    """Numbers as 32-bit floats, in the form of the hashes they are stored with."""
+    return numbers.astype("<f4").reshape(-1).view("<u4")
+
+
 def _sorted(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(keys)
-    return [keys[order], *(np.ascontiguousarray(x[order], "<f4").reshape(-1).view("<u4") for x in values)]
+    return [x[order] for x in (keys, *values)]
 
 
 def bucket_arrays(grams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """What is stored of a bucket's n-grams of two words or more.
 
     Hashes of those counted once; hashes and counts of the others; hashes of contexts counted
-    once; hashes of the other contexts, with their total and how many n-grams there have a
-    count of one, two and more.
+    once; hashes of the other contexts, with the place of their numbers; and these numbers,
+    which many contexts share: a total, and how many n-grams there have a count of one, two and more.
     """
     keys, once = short(gram_key(grams)), counts == 1
     contexts, total, *kinds = add_up(context_key(grams), counts, *(x.astype(np.int64) for x in (once, counts == 2, counts > 2)))
     contexts, single = short(contexts), total == 1
-    return [*_sorted(keys[once]), *_sorted(keys[~once], counts[~once]), *_sorted(contexts[single]),
-            *_sorted(contexts[~single], np.stack([total, *kinds], 1)[~single])]
+    shared, place = np.unique(np.stack([total, *kinds], 1)[~single], axis=0, return_inverse=True)
+    return [_sorted(keys[once])[0], *_sorted(keys[~once], as_words(counts[~once])), _sorted(contexts[single])[0],
+            *_sorted(contexts[~single], place.reshape(-1).astype("<u4")), as_words(shared)]
 
 
 def kneser_ney_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -238,11 +258,11 @@ class Scorer:
     def _chances(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """Probability of the last word of each n-gram after the others, given that after one word less."""
         counts, totals = np.zeros(grams.shape[1]), np.zeros((grams.shape[1], 4))
-        for (once, many, numbers, single, contexts, kinds), rows in self._in_buckets(grams):
+        for (once, many, numbers, single, contexts, kinds, shared), rows in self._in_buckets(grams):
             context, keys = short(context_key(grams[:, rows])), short(gram_key(grams[:, rows]))
             totals[rows[look_up(single, context)[1]]] = 1, 1, 0, 0
             place, found = look_up(contexts, context)
-            totals[rows[found]] = kinds.view("<f4").reshape(-1, 4)[place[found]]
+            totals[rows[found]] = shared.view("<f4").reshape(-1, 4)[kinds[place[found]]]
             counts[rows[look_up(once, keys)[1]]] = 1
             place, found = look_up(many, keys)
             counts[rows[found]] = numbers.view("<f4")[place[found]]

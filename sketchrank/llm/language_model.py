@@ -259,15 +259,17 @@ class Scorer:
         """Probability of the last word of each n-gram after the others, given that after one word less."""
         counts, totals = np.zeros(grams.shape[1]), np.zeros((grams.shape[1], 4))
         for (once, many, numbers, single, contexts, kinds, shared), rows in self._in_buckets(grams):
-            context, keys = short(context_key(grams[:, rows])), short(gram_key(grams[:, rows]))
+            context, rows = _sorted(short(context_key(grams[:, rows])), rows)  # searches in order stay within the cache
             totals[rows[look_up(single, context)[1]]] = 1, 1, 0, 0
             place, found = look_up(contexts, context)
             totals[rows[found]] = shared.view("<f4").reshape(-1, 4)[kinds[place[found]]]
+            rows = rows[totals[rows, 0] > 0]  # without its context, an n-gram was not seen
+            keys, rows = _sorted(short(gram_key(grams[:, rows])), rows)
             counts[rows[look_up(once, keys)[1]]] = 1
             place, found = look_up(many, keys)
             counts[rows[found]] = numbers.view("<f4")[place[found]]
         total = totals[:, 0]
-        counts = np.minimum(counts, total)  # without its context, an n-gram was not seen
+        counts = np.minimum(counts, total)  # a mistaken hash cannot count for more than its context
         left = totals[:, 1:] @ np.array(self.model.discounts[len(grams)])
         return np.where(total > 0, (self._discounted(counts, len(grams)) + left * lower) / np.maximum(total, 1), lower)
 

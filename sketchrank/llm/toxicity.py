@@ -38,8 +38,6 @@ HARMLESS_PHRASES = ("trash can", "trash bin", "clown fish", "pathetic fallacy",
 TRAINING_DOCUMENTS = 20_000
 #: Entries need so many toxic documents, and this much higher odds there.
 LEAST_DOCUMENTS, LEAST_WEIGHT = 3, 2.0
-#: The lexicon keeps the entries with the most toxic documents, up to this number.
-LEXICON_SIZE = 20_000
 #: Lengths of the word beginnings that may become entries.
 STEMS = (4, 5, 6)
 
@@ -57,7 +55,10 @@ def fold(text: str) -> str:
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Weights of words, and of word beginnings ending in ``*``, from rows of text and label ``toxic``."""
+    """Weights of words, and of word beginnings ending in ``*``, from rows of text and label ``toxic``.
+
+    All entries that pass the thresholds are kept; the number of labelled texts bounds them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -76,8 +77,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     counted = (labelled.select("text", "toxic").mapInArrow(count, "entry STRING, harmless BIGINT, toxic BIGINT")
                .groupBy("entry").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic")))
     kept = (counted.withColumn("weight", odds)
-            .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT))
-            .orderBy(F.desc("toxic"), "entry").limit(LEXICON_SIZE))
+            .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT)))
     return {row["entry"]: row["weight"] for row in kept.select("entry", "weight").collect()}
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from sketchrank.llm.texts import hash_windows, hash_words, map_texts, texts_of
 LEAST_WORDS, REPEATED_PERCENT, WINDOW_WORDS = 20, 30, 8
 #: Least share of a document's bytes that must be in content lines.
 CONTENT_SHARE = 0.5
-#: The model is trained on so many labelled documents at most, by the first so many lines of each.
+#: The model is trained on so many labelled documents at most, by so many lines in a row from anywhere in each.
 TRAINING_DOCUMENTS, TRAINING_LINES = 2_000, 60
 
 SYMBOLS = b"#*$%&|<>"
@@ -120,21 +121,33 @@ class ContentField:
 PLAIN_FIELD = ContentField(np.array([2.0, -1, -2, -1, -2, -2, -2, -3, 0, .5, 0, -1]), np.array([[.5, -.5], [-.5, .5]]))
 
 
-def train_field(texts: list[bytes], good: np.ndarray, steps: int = 100) -> ContentField:
-    """Fit the field by likelihood to texts whose lines all carry the text's own label.
+def training_lines(texts: list[bytes]) -> list[np.ndarray]:
+    """Features of up to ``TRAINING_LINES`` lines of each text, from a place that a hash of the text picks.
+
+    So beginnings, middles and ends of long texts are learned from alike.
+    """
+    lines = Lines.of(texts)
+    features = line_features(lines)
+    runs = []
+    for text, own in zip(texts, np.split(features, lines.first[1:])):
+        start = xxhash.xxh3_64_intdigest(text) % max(1, len(own) - TRAINING_LINES + 1)
+        runs.append(own[start:start + TRAINING_LINES])
+    return runs
+
+
+def train_field(runs: list[np.ndarray], good: np.ndarray, steps: int = 100) -> ContentField:
+    """Fit the field by likelihood to the lines (``training_lines``) of texts that all carry the text's own label.
 
     Gradient ascent on the log-likelihood; the expected features come from the forward and
-    backward sums over at most ``TRAINING_LINES`` lines of each text.
+    backward sums over the lines of each text.
     """
     if len(set(good.tolist())) < 2:
         return PLAIN_FIELD
-    lines = Lines.of(texts)
-    features, length = line_features(lines), np.diff(np.append(lines.first, len(lines.text)))
-    n_steps = min(TRAINING_LINES, int(length.max()))
-    x, mask = np.zeros((len(texts), n_steps, len(FEATURES))), np.zeros((len(texts), n_steps))
-    for t in range(n_steps):
-        has = length > t
-        x[has, t], mask[has, t] = features[lines.first[has] + t], 1
+    length = np.array(list(map(len, runs)))
+    n_steps = int(length.max())
+    x, mask = np.zeros((len(runs), n_steps, len(FEATURES))), (length[:, None] > np.arange(n_steps)).astype(float)
+    for row, run in zip(x, runs):
+        row[:len(run)] = run
     gold = mask * good[:, None]
     both = mask[:, 1:].sum(1)
     n_lines = mask.sum()
@@ -166,9 +179,14 @@ def learn_field(docs: DataFrame, labels: DataFrame, training_documents: int = TR
     labels = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
     chosen = [labels.where((F.col("quality") == label) & F.col("doc_id").isNotNull())
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents // 2) for label in (0, 1)]
-    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sample.select(F.substring("text", 1, 20_000).alias("text"), "quality").toPandas()
-    return train_field([bytes(text) for text in rows["text"]], rows["quality"].to_numpy(float))
+    chosen = F.broadcast(chosen[0].union(chosen[1]))
+
+    def start():
+        return lambda batch: {"features": [run.astype("<f4").tobytes() for run in training_lines(batch)]}
+
+    features = map_texts(docs.join(chosen.select("doc_id").distinct(), "doc_id"), start, "features BINARY")
+    rows = features.join(chosen, "doc_id").distinct().orderBy("doc_id", "quality", "features").toPandas()
+    return train_field([np.frombuffer(run, "<f4").reshape(-1, len(FEATURES)) for run in rows["features"]], rows["quality"].to_numpy(float))
 
 
 def count_repeats(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -28,6 +28,7 @@ from sketchrank.llm import (
     url_filter,
     warc,
 )
+from sketchrank.llm.texts import texts_of
 
 WORDS = ["river", "stone", "Light", "over", "quiet", "morning", "été", "train", "letter", "glass", "seven", "cloud"]
 
@@ -209,6 +210,16 @@ def test_quality_counts_match_brute_force(spark, docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_line_model_learns_from_the_ends_of_long_texts(spark):
+    # Made-up pages: the bad ones end in menus, far behind a beginning like that of the good ones.
+    prose = "The river was quiet in the morning and the train came late.\n"
+    rows = [(i, prose * (300 + i) + ("HOME | SHOP | LOGIN | $$$\n" * 3000 if i % 2 else ""), 1 - i % 2) for i in range(30)]
+    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string, quality int")
+    field = quality.learn_field(texts_of(docs), docs)
+    judged = quality.judge_texts([prose.encode() * 10, b"HOME | SHOP | LOGIN | $$$\n" * 10], field)["content_share"]
+    assert judged[0] > 0.9 and judged[1] < 0.1
+
+
 def test_archives_round_trip(spark):
     html = ["<p>one</p>", "<p>two</p>", "<p>one</p>", None, "", "<p>one</p>"]
     pages = spark.createDataFrame([(i, f"http://x/{i} \n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
@@ -276,3 +287,10 @@ def test_toxic_words_are_learned_and_found_when_disguised(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs.drop("toxic"), docs.where("doc_id < 900")).collect()}
     assert scores[900] > 0.5 > scores[901] and scores[902] < 0.5
+
+
+def test_harmless_phrases_and_word_beginnings():
+    # A made-up lexicon.
+    density = toxicity.Matcher({"trash": 3.0, "idio*": 2.0}, ("trash can",)).density
+    assert density(b"put it in the Trash Can") == 0 < density(b"the can is trash")
+    assert density("you \u0456di0ts".encode()) > 0 == density(b"an audioidiom")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sketchrank.catalog.sql_rules import CLEAN, DISTANCE, DRAWING_DATE, RECOGNIZED, X0, Y0
+from sketchrank.config import scratch_path
 from sketchrank.functions.dates import day_name, drawing_date, event_time, is_weekend
 from sketchrank.functions.geometry import bbox, n_points, n_strokes, stroke_lengths
 from sketchrank.functions.validation import is_clean
@@ -20,6 +21,7 @@ from sketchrank.operators.cleaning import (
 from sketchrank.operators.drawings import filter_word, with_origin_distance
 from sketchrank.operators.duplicates import conflicting_keys, duplicate_rows
 from sketchrank.operators.ink import word_ink
+from sketchrank.operators.lookalikes import closest_words
 from sketchrank.operators.ordering import latest_per_key
 from sketchrank.operators.sampling import bernoulli_sample
 from sketchrank.sources.drawings import RECORD_COLUMNS
@@ -321,3 +323,33 @@ w AS (SELECT word, count(DISTINCT id) AS drawn FROM p GROUP BY word)
 SELECT word, cell_x, cell_y, count(*) AS inked, count(*) / any_value(drawn) AS share
 FROM c JOIN w USING (word) GROUP BY word, cell_x, cell_y
 """
+
+
+def mistaken_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words each word's unrecognized drawings look most like, judged by the average images of recognized ones."""
+    closest = closest_words(clean_records(_drawings(spark, tables_dir)), scratch_path(spark, "word-images"))
+    return closest.groupBy("word", "looks_like").agg(F.count("*").alias("drawings"), F.avg("fit").alias("mean_fit"))
+
+
+MISTAKEN_WORDS_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS id, word, {RECOGNIZED} AS known, drawing FROM drawings WHERE {CLEAN}),
+s AS (SELECT id, word, known, unnest(drawing) AS st FROM d),
+i AS (SELECT *, unnest(range(1, 1 + least(len(st[1]), len(st[2])))) AS i FROM s),
+p AS (SELECT id, word, known, st[1][i] AS x, st[2][i] AS y, i < least(len(st[1]), len(st[2])) AS joined,
+             CASE WHEN joined THEN st[1][i + 1] - st[1][i] ELSE 0 END AS dx,
+             CASE WHEN joined THEN st[2][i + 1] - st[2][i] ELSE 0 END AS dy FROM i),
+k AS (SELECT *, greatest(abs(dx), abs(dy), 1) AS n, unnest(range(greatest(abs(dx), abs(dy), 1))) AS k FROM p),
+c AS MATERIALIZED (SELECT DISTINCT id, word, known, floor(floor(x + k * dx / n + 0.5) / 8) AS cell_x,
+             floor(floor(y + k * dy / n + 0.5) / 8) AS cell_y FROM k),
+drawn AS (SELECT word, count(DISTINCT id) AS drawn FROM c WHERE known GROUP BY word),
+image AS (SELECT word, cell_x, cell_y, count(*) / any_value(drawn) AS share
+          FROM c JOIN drawn USING (word) WHERE known GROUP BY word, cell_x, cell_y),
+size AS (SELECT word, sum(share * share) AS squares FROM image GROUP BY word),
+open AS (SELECT id, any_value(word) AS word, count(*) AS n FROM c WHERE NOT known GROUP BY id),
+total AS (SELECT id, image.word, sum(share) AS total FROM c JOIN image USING (cell_x, cell_y) WHERE NOT known GROUP BY id, image.word),
+fit AS (SELECT id, total.word AS looks_like, round(total / sqrt(n * squares), 9) AS fit
+        FROM total JOIN open USING (id) JOIN size ON size.word = total.word),
+best AS (SELECT * FROM fit WHERE fit > 0 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fit DESC, looks_like) = 1)
+SELECT word, looks_like, count(*) AS drawings, avg(coalesce(fit, 0)) AS mean_fit
+FROM open LEFT JOIN best USING (id) GROUP BY word, looks_like
+"""

@@ -25,7 +25,8 @@ BROADCAST_BYTES = 16 << 20
 #: Numbers the copies of an item in a document from zero on; this one stands for the whole document.
 WHOLE = -1
 
-VALUE, UNIT = "0", "2"
+#: Stand for numbers, names and units. No other word is like them, as every word with a digit counts as a number.
+NUMBER, NAME, UNIT = PLACEHOLDERS = "0", "1", "2"
 UNITS = ("mm|cm|m|km|mg|g|kg|ml|l|s|ms|min|h|mph|kmh|hours?|minutes?|seconds?|days?|weeks?|months?|years?|meters?|metres?|"
          "kilometers?|kilometres?|miles?|feet|inches|grams?|kilograms?|pounds?|liters?|litres?|dollars?|euros?|cents?|percent|"
          "degrees?|watts?|volts?")
@@ -41,7 +42,7 @@ def marked_words(text: Column) -> Column:
 
 
 def with_units(text: Column) -> Column:
-    return F.split(F.regexp_replace(text, rf"(?<=0\x20)(?:{UNITS})(?!\S)", UNIT), " ")
+    return F.split(F.regexp_replace(text, rf"(?<={NUMBER}\x20)(?:{UNITS})(?!\S)", UNIT), " ")
 
 
 def with_templates(texts: DataFrame, key: str) -> DataFrame:
@@ -53,9 +54,9 @@ def with_templates(texts: DataFrame, key: str) -> DataFrame:
     unmarked = lambda name: F.replace(F.col(name), F.lit(MARK), F.lit(""))
     return (texts.select(key, marked_words(F.col("text")).alias("marked"))
             .where(F.col("marked") != "")
-            .select(key, "marked", F.regexp_replace("marked", r"(?<!\S)[^\x20\d]*+\d\S*+", VALUE).alias("values"))
+            .select(key, "marked", F.regexp_replace("marked", r"(?<!\S)[^\x20\d]*+\d\S*+", NUMBER).alias("values"))
             .select(key, F.split(unmarked("marked"), " ").alias("words"), with_units(unmarked("values")).alias("numbered"),
-                    with_units(F.regexp_replace("values", rf"{MARK}\S*+", VALUE)).alias("named")))
+                    with_units(F.regexp_replace("values", rf"{MARK}\S*+", NAME)).alias("named")))
 
 
 def window_starts(words: Column, length: int | Column, stride: int = 1) -> Column:
@@ -70,7 +71,7 @@ def window_hashes(words: str, length: int, stride: int = 1) -> Column:
 
 def has_plain_words(template: Column) -> Column:
     """Whether a window has enough plain words for others to stand behind its placeholders."""
-    return F.size(F.filter(template, lambda word: ~word.isin(VALUE, UNIT))) >= PLAIN_WORDS
+    return F.size(F.filter(template, lambda word: ~word.isin(*PLACEHOLDERS))) >= PLAIN_WORDS
 
 
 def all_windows(texts: DataFrame, key: str, lengths: Column) -> DataFrame:
@@ -114,7 +115,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     suspects = looked_up.join(sent(items.select(F.explode(parts).alias("part")).distinct()), "part", "left_semi").select("doc_id").distinct()
 
     slots = F.filter(
-        F.transform("template", lambda word, k: F.when(word.isin(VALUE, UNIT), F.struct(
+        F.transform("template", lambda word, k: F.when(word.isin(*PLACEHOLDERS), F.struct(
             F.get("item_words", k).alias("old"), F.get("words", k).alias("new")))),
         lambda slot: slot.isNotNull())
     shared = (all_windows(docs.join(suspects, "doc_id", "left_semi"), "doc_id", F.array(*map(F.lit, lengths)))

@@ -266,6 +266,14 @@ def test_leaks_are_found_in_other_capitals(spark):
     assert found_leaks(spark, texts, [question]) == {(i, 0) for i in range(5)}
 
 
+def test_numbers_do_not_stand_for_names(spark):
+    # A made-up question with a name in every window, with other names, with numbers and with units in their places.
+    question = "we ask when Anna will meet her friend Bruno near the old Harbour so that all of them see Porto again"
+    names = ["Anna", "Bruno", "Harbour", "Porto"]
+    changed = lambda values: " ".join(dict(zip(names, values)).get(word, word) for word in question.split())
+    assert found_leaks(spark, [changed(["Carla", "Dora", "Castle", "Faro"]), changed("3456"), changed(["km"] * 4)], [question]) == {(0, 0)}
+
+
 def test_a_verbatim_item_is_a_leak_beside_its_variants(spark):
     # Made-up exercises from one template.
     question = "A train leaves the old station at 7 with 120 people and stops after 35 km so how many people are left on it"

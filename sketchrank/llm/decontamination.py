@@ -36,27 +36,24 @@ MARK = "\x01"
 
 def marked_words(text: Column) -> Column:
     """``text`` in lower case without punctuation, with single spaces and a mark before each name within a sentence."""
-    text = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("")), r"(?<=[\p{L}\p{N},;:]\x20)(?=\p{Lu})", MARK)
-    text = F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{MARK}\x20\x09-\x0D]+", "")
+    text = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("")), r"\x20(?=\p{Lu})(?<=[\p{L}\p{N},;:]\x20)", " " + MARK)
+    text = F.regexp_replace(F.lower(text), rf"[^a-z\x20\p{{L}}\p{{N}}{MARK}\x09-\x0D]+", "")
     return F.btrim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
-def with_units(text: Column) -> Column:
-    return F.split(F.regexp_replace(text, rf"(?<={NUMBER}\x20)(?:{UNITS})(?!\S)", UNIT), " ")
-
-
 def with_templates(texts: DataFrame, key: str) -> DataFrame:
     """Three arrays for each text, word for word: its ``words``, and these with placeholders.
 
     ``numbered`` has them for numbers and units only, and so depends on the words alone;
     ``named`` has them for names too.
     """
-    unmarked = lambda name: F.replace(F.col(name), F.lit(MARK), F.lit(""))
-    return (texts.select(key, marked_words(F.col("text")).alias("marked"))
-            .where(F.col("marked") != "")
-            .select(key, "marked", F.regexp_replace("marked", r"(?<!\S)[^\x20\d]*+\d\S*+", NUMBER).alias("values"))
-            .select(key, F.split(unmarked("marked"), " ").alias("words"), with_units(unmarked("values")).alias("numbered"),
-                    with_units(F.regexp_replace("values", rf"{MARK}\S*+", NAME)).alias("named")))
+    words = lambda name: F.split(F.replace(F.col(name), F.lit(MARK), F.lit("")), " ")
+    numbers = F.regexp_replace("marked", r"(?<!\S)[^\x20\d]*+\d\S*+", NUMBER)
+    return (texts.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+            .select(key, marked_words(F.col("text")).alias("marked"))
+            .select(key, "marked", F.regexp_replace(numbers, rf"{NUMBER}\x20{MARK}?(?:{UNITS})(?!\S)", f"{NUMBER} {UNIT}").alias("values"))
+            .select(key, words("marked").alias("words"), words("values").alias("numbered"),
+                    F.split(F.regexp_replace("values", rf"{MARK}\S*+", NAME), " ").alias("named")))
 
 
 def window_starts(words: Column, length: int | Column, stride: int = 1) -> Column:

@@ -42,6 +42,12 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a working table that the calling job itself wrote under its ``scratch_path``."""
+    hpath, fs = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a file."""
     hpath, fs = _fs_path(spark, path)

@@ -16,7 +16,8 @@ Layout, chosen once and reused by every step:
   in-degree (a hub) is combined inside each task before the shuffle.
 * Every step's ranks are written to the shared checkpoint folder: the plan does not
   grow with the number of steps and a lost executor re-reads the written step instead of
-  recomputing earlier steps. Only one small row of step statistics reaches the driver.
+  recomputing earlier steps. Once a step is stored, the one before it is deleted, so a run
+  never holds more than two. Only one small row of step statistics reaches the driver.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchrank.config import scratch_path
+from sketchrank.config import remove_scratch, scratch_path
 from sketchrank.functions.numeric import q5
 from sketchrank.operators.graph import DAMPING, HEAVY_FACTOR, out_degrees
 from sketchrank.sources.sinks import write_ranks
@@ -63,12 +64,13 @@ class BucketedTables:
         return self.spark.read.parquet(path)
 
     def release(self, label: str, keep: int = 1) -> None:
-        """Forget all but the newest ``keep`` catalog entries saved under ``label`` (the
-        files stay); tables of other labels, such as the links, are kept."""
+        """Drop all but the newest ``keep`` tables saved under ``label``, with their files;
+        tables of other labels, such as the links, are kept."""
         mine = [n for n in self.names if n.startswith(f"sketchrank_{label}_")]
         drop = mine[: max(0, len(mine) - keep)]
         for name in drop:
             self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+            remove_scratch(self.spark, f"{self.root}/{name}")
         self.names = [n for n in self.names if n not in drop]
 
 

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sketchrank.config import child_names
 from sketchrank.operators import graph
 from sketchrank.plans import pagerank as pr
 from sketchrank.sources import read_edge_lines, read_ranks, write_ranks
@@ -111,6 +112,14 @@ def test_history_and_fixed_steps(edges):
     assert ranks_of(pr.pagerank_fixed_steps(edges, 2)) == pytest.approx(EDGE_STEPS[2], abs=1e-9)
 
 
+def test_superseded_steps_are_deleted(spark, edges):
+    layout = pr.prepare_links(edges)
+    stored = set(child_names(spark, layout.store.root))
+    run = pr.iterate(layout, layout.pages.withColumn("rank", F.lit(1.0)), max_step=3, test_convergence=False)
+    assert run.ranks.count() == layout.n_pages
+    assert len(set(child_names(spark, layout.store.root)) - stored) == 1 and stored <= set(child_names(spark, layout.store.root))
+
+
 def test_resume_continues_numbering_and_is_resumable(spark, edges, workdir):
     saved = spark.createDataFrame(
         [(" a", 1.23965, 2), ("b", 0.39319, 2), ("c", 1.73312, 2), ("d", 0.15, 2), ("a", 0.85833, 1)],

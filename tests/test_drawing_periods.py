@@ -9,6 +9,7 @@ from sketchrank.catalog.drawing_counts import countries_over_any_period
 from sketchrank.catalog.drawing_records import similar_drawings
 from sketchrank.functions.dates import drawing_date
 from sketchrank.operators.cleaning import clean_records
+from sketchrank.operators import copies
 from sketchrank.operators.copies import ink_sets
 from sketchrank.operators.copies import similar_drawings as similar_rows
 from sketchrank.operators.ordering import latest_per_key
@@ -40,6 +41,16 @@ def test_copies_of_changed_drawings_are_found(spark):
     assert len(same) > 300 and same <= found.keys() and len(found) >= 0.9 * len(expected) > len(same)
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    # Made-up drawings: lines of growing length that start left of the canvas and leave it on the right, each under two keys.
+    monkeypatch.setattr(copies, "BLOCK", 3)
+    rows = spark.createDataFrame([(f"{i:02}{c}", c, [[[-90, 200 + 9 * i], [i % 3, 40]]]) for i in range(40) for c in "ab"],
+                                 "key_id string, word string, drawing array<array<array<int>>>")
+    expected = all_pairs(ink_sets(rows).collect(), 0.8)
+    found = [(r.key_a, r.key_b, r.word_a, r.word_b, r.similarity) for r in similar_rows(rows).collect()]
+    assert sorted(found) == sorted((*pair, *values) for pair, values in expected.items()) and len(found) > 100
+
+
 def test_re_sent_rows_change_no_pair(spark):
     found = similar_drawings(spark, tables("odd")).collect()
     assert all(r.key_a < r.key_b and r.similarity >= 0.8 for r in found)

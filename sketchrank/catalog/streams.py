@@ -54,7 +54,8 @@ def streaming_dedup_drawings(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = jobs.first_arrivals(_drawing_stream(spark, tables_dir), "key_id")
     firsts = _run(spark, s, ["key_id"], f"key_id string, {ARRIVAL} struct<file: string, row: bigint>", "first-arrivals")
     drawings = read_table(spark, tables_dir, "drawings", arrival=True)
-    return drawings.join(firsts, ["key_id", ARRIVAL], "left_semi").select(*RECORD_COLUMNS)
+    # An arrival is one record's only. The arrivals are hashed, so the records with their drawings are never sorted.
+    return drawings.join(firsts.select(ARRIVAL).hint("shuffle_hash"), ARRIVAL, "left_semi").select(*RECORD_COLUMNS)
 
 
 def streaming_drawing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,3 +130,9 @@ def test_continuous_run_reaches_the_batch_result(spark, workdir):
     finally:
         q.stop()
     assert as_set(sink.read()) == as_set(drawing_counts.country_counts_by_distance(spark, tables(SCALE)))
+
+
+def test_first_arrivals_are_looked_up_without_sorting_the_records(spark, capsys):
+    streams.streaming_dedup_drawings(spark, tables("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

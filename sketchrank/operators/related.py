@@ -14,6 +14,8 @@ sources that link to very many pages:
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from sketchrank.config import scratch_path
 
 #: A source with more links than this is a hub: the others make at most this many pairs per link.
 MOST_LINKS = 1000
+#: Pairs are counted in so many partitions that each has about this many, however many pairs there are.
+PAIRS = 500_000
+#: The pairs of one page are dealt to so many partitions, which pass on no more than its first ones each.
+PARTS = 4
 
 
 def _similarity(common: str, size: str, other: str) -> Column:
@@ -32,11 +38,18 @@ def _first(df: DataFrame, group: list[str], n: int, *order: Column) -> DataFrame
     return df.withColumn("position", place).where(F.col("position") <= n)
 
 
-def _pairs_by_links(links: DataFrame) -> DataFrame:
+def _partitions(links: DataFrame) -> int:
+    """How many partitions the pairs of pages that share a source in ``links`` need."""
+    count = F.col("count")
+    pairs = links.groupBy("src").count().agg(F.sum(count * (count - 1) / 2)).first()[0] or 0
+    return max(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(pairs / PAIRS))
+
+
+def _pairs_by_links(links: DataFrame, partitions: int) -> DataFrame:
     """``page, related_page`` with their sizes, hubs and the number of sources in ``links`` they share."""
     left = links.select("src", *(F.col(c).alias(f"{c}_a") for c in ("page", "size", "hubs")))
     right = links.select("src", *(F.col(c).alias(f"{c}_b") for c in ("page", "size", "hubs")))
-    pairs = left.join(right, "src").where("page_a < page_b").groupBy("page_a", "page_b").agg(
+    pairs = left.join(right, "src").where("page_a < page_b").repartition(partitions, "page_a", "page_b").groupBy("page_a", "page_b").agg(
         F.count("*").alias("shared"), *(F.first(c).alias(c) for c in ("size_a", "size_b", "hubs_a", "hubs_b")))
     common = F.col("shared") + F.size(F.array_intersect("hubs_a", "hubs_b"))
     pairs = pairs.withColumn("common_sources", common)
@@ -74,11 +87,14 @@ def related_pages(edges: DataFrame, k: int = 5, most_links: int = MOST_LINKS) ->
     sizes.join(hubs_of, "page", "left").select("page", "size", F.coalesce("hubs", F.array().cast("array<string>")).alias("hubs")
                                                ).write.parquet(f"{folder}/pages")
     pages = spark.read.parquet(f"{folder}/pages")
-    pairs = _pairs_by_links(links.join(hubs, "src", "left_anti").join(pages, "page"))
+    few = links.join(hubs, "src", "left_anti")
+    partitions = _partitions(few)
+    pairs = _pairs_by_links(few.join(pages, "page"), partitions)
     if not hubs.isEmpty():
-        # A pair may come from both; the count that has all common sources is the larger one.
-        pairs = pairs.unionByName(_pairs_by_hubs(pages, k)).groupBy("page", "related_page", "size", "other").agg(
-            F.max("common_sources").alias("common_sources"))
+        pairs = pairs.unionByName(_pairs_by_hubs(pages, k))
+    # A pair may come from both; the count that has all common sources is the larger one.
+    pairs = pairs.withColumn("part", F.pmod(F.hash("related_page"), F.lit(PARTS))).repartition(2 * partitions, "page", "part").groupBy(
+        "page", "part", "related_page", "size", "other").agg(F.max("common_sources").alias("common_sources"))
     pairs = pairs.withColumn("similarity", _similarity("common_sources", "size", "other"))
     return _first(pairs, ["page"], k, F.desc("similarity"), F.col("related_page")).select(
         "page", "position", "related_page", F.col("common_sources").cast("bigint").alias("common_sources"), "similarity")

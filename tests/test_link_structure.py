@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from sketchrank.operators import related
 from sketchrank.operators.related import related_pages
 from sketchrank.operators.triangles import link_triangles
 from sketchrank.plans import pagerank
@@ -102,3 +103,11 @@ def test_triangles_of_a_graph_with_hubs(spark):
     got = link_triangles(frame(spark, edges + edges[:9])).collect()
     assert {r.page: (r.neighbours, r.triangles) for r in got} == expected and len(got) == len(expected)
     assert all(r.clustering is None if r.neighbours < 2 else 0 <= r.clustering <= 1 for r in got)
+
+
+def test_more_pairs_are_counted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS", 10)
+    edges = spark.createDataFrame([(s, f"p{i:02}") for s in "ab" for i in range(20) if s == "a" or i % 2], "src string, dst string")
+    assert related._partitions(edges) == (190 + 45 + 9) // 10
+    found = {(r.page, r.position): (r.related_page, r.common_sources) for r in related.related_pages(edges, k=2).collect()}
+    assert len(found) == 40 and found["p01", 1] == ("p03", 2) and found["p00", 2] == ("p04", 1)

@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ from sketchrank.llm import files
 from sketchrank.llm.texts import slices, texts_of
 
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
+#: Marks that often follow a word.
+MARKS = ".,;:!?&"
 
 INDEX_COLUMNS = "file STRING, offset BIGINT, doc_id BIGINT, first_token BIGINT, n_tokens BIGINT"
 
@@ -79,33 +82,69 @@ class TextEncoder:
         before = parts.get("pre_tokenizer") or {}
         self.by_word = (parts.get("normalizer") is None and before.get("type") == "ByteLevel"
                         and before.get("use_regex", True) and not before.get("add_prefix_space"))
-        self.known: dict[str, bytes | None] = {}
+        self.spaced = np.array([(self.library.id_to_token(k) or "").startswith("\u0120")  # how such vocabularies write a space
+                                for k in range(self.library.get_vocab_size())])
+        self.known: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
+    def after_spaces(self, words: list[str]) -> list[bytes]:
+        """Ids of each word after a space, from one text of all words: only their first tokens start with a space."""
+        ids = np.frombuffer(b"".join(self.whole([" " + " ".join(words)])), np.uint32)
+        starts = np.flatnonzero(self.spaced[ids])
+        if len(starts) != len(words):  # the vocabulary has tokens of its own with spaces
+            return self.whole([" " + word for word in words])
+        data, cuts = ids.tobytes(), (4 * np.append(starts, len(ids))).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Ids of new words after a space; none for those that end in white space, which may belong to what follows.
+
+        Such vocabularies cut between a letter or digit and a mark, so words that differ only in
+        the marks at their end are encoded once.
+        """
+        stems = [word.rstrip(MARKS) for word in words]
+        stems = [stem if stem[-1:].isalnum() else word for stem, word in zip(stems, words)]
+        new = [stem for stem in dict.fromkeys(stems) if stem not in self.known and stem and not stem[-1].isspace()]
+        if new:
+            self.known.update(zip(new, self.after_spaces(new)))
+        tails = {word[len(stem):] for stem, word in zip(stems, words)}
+        tails = dict(zip(tails, self.whole(list(tails))))
+        found = [self.known.get(stem, b"") + tails[word[len(stem):]] for stem, word in zip(stems, words)]
+        self.known.update(zip(words, found))
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
-        if not self.by_word:
+        if not self.by_word or not texts:
             return self.whole(texts)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known = self.known
-        split = [text.split(" ") for text in texts]
-        new = list({word for words in split for word in words[1:] if word not in known})
-        known.update(zip(new, self.whole([" " + word for word in new])))
-        known.update((word, None) for word in new if not word or word[-1].isspace())
-        out = self.whole([words[0] for words in split])
-        left = []
-        for k, words in enumerate(split):
-            ids = [known[word] for word in words[1:]]
-            if None in ids or words[0][-1:].isspace():
-                left.append(k)
-            else:
-                out[k] += b"".join(ids)
-        for k, ids in zip(left, self.whole([texts[k] for k in left])):
-            out[k] = ids
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = split.flatten().dictionary_encode()
+        words, places, first = coded.dictionary.to_numpy(False).tolist(), coded.indices.to_numpy(), split.offsets.to_numpy()[:-1]
+        known = list(map(self.known.get, words))
+        new = [k for k, found in enumerate(known) if found is None]
+        for k, found in zip(new, self.learn([words[k] for k in new])):
+            known[k] = found
+        odd = np.fromiter(map(len, known), np.int64, len(known)) == 0
+        ids, size = np.frombuffer(b"".join(known), np.uint32), np.fromiter(map(len, known), np.int64, len(known)) // 4
+        # Put the words' ids one after another; first words have no space before them.
+        count = size[places]
+        count[first] = 0
+        end = np.cumsum(count)
+        shift = (np.cumsum(size) - size)[places] - (end - count)
+        data = ids[np.arange(end[-1]) + np.repeat(shift, count)].tobytes()
+        cuts = (4 * np.append(end[first], end[-1])).tolist()
+        heads = [text.partition(" ")[0] for text in texts]
+        out = [head + data[a:b] for head, a, b in zip(self.whole(heads), cuts, cuts[1:])]
+        whole = odd[places]
+        whole[first] = [head[-1:].isspace() for head in heads]
+        left = np.flatnonzero(np.logical_or.reduceat(whole, first)).tolist()
+        for k, found in zip(left, self.whole([texts[k] for k in left])):
+            out[k] = found
         return out
 
 

@@ -138,6 +138,21 @@ def test_token_records_round_trip(spark, docs, texts):
     assert len(rows) == len(texts)
 
 
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
+    # Made-up texts: white space, marks, letters and symbols in any order.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_records.TextEncoder(file.read())
+    draw = random.Random(5)
+    pieces = ["a", "Be", " ", "  ", "\n", "\t", "9", "é", "'s", "!", ",", "<|endoftext|>", "\u0120", "\x1f", "中", "\r\n", "\u3000", "&."]
+    odd = ["", " ", " a", "a ", *("".join(draw.choices(pieces, k=draw.randrange(1, 14))) for _ in range(5000))]
+    assert encoder.encode(odd) == encoder.whole(odd)
+    asked, after_spaces = [], encoder.after_spaces
+    monkeypatch.setattr(encoder, "after_spaces", lambda words: asked.extend(words) or after_spaces(words))
+    texts = ["The river, the river. A river!", "No river; the train?"]
+    assert encoder.encode(texts) == encoder.whole(texts)
+    assert asked.count("river") == 1 and not {"river,", "river.", "river!", "river;"} & set(asked)
+
+
 def test_damaged_records_are_noticed(tmp_path):
     data = bytearray(token_records.frame(np.arange(9), 2))
     data[15] ^= 1

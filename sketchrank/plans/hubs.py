@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sketchrank.plans.pagerank import LinkLayout, along_links, prepare_links
+from sketchrank.plans.pagerank import LinkLayout, along_links, prepare_links, shuffling_into
 
 
 def hubs_and_authorities(edges: DataFrame, tolerance: float = 1e-6, max_steps: int = 100) -> DataFrame:
@@ -23,6 +23,11 @@ def hubs_and_authorities(edges: DataFrame, tolerance: float = 1e-6, max_steps: i
     """
     forward = prepare_links(edges)
     backward = prepare_links(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    with shuffling_into(edges.sparkSession, forward.partitions):
+        return _score(edges, forward, backward, tolerance, max_steps)
+
+
+def _score(edges: DataFrame, forward: LinkLayout, backward: LinkLayout, tolerance: float, max_steps: int) -> DataFrame:
     store = forward.store
     pages = store.save(edges.select(F.explode(F.array("src", "dst")).alias("page")).distinct(), "page", "pages")
 

@@ -3,7 +3,9 @@
 Layout, chosen once and reused by every step:
 
 * Links ``src, dst, out_degree`` are stored once as a table bucketed by ``src``, and every
-  step's ranks as a table bucketed by ``page`` with the same bucket count as the shuffle.
+  step's ranks as a table bucketed by ``page``. Their number of buckets follows the number of
+  links, and the steps shuffle into as many partitions, whatever the session's setting: a
+  step is short, so with many small buckets most of its time would go into tasks and files.
   The join of links with ranks and the join of ranks with the summed contributions then
   need no exchange: only the per-target sums move. (A checkpoint would not do: under
   adaptive execution it forgets the partitioning, and the links would be shuffled again
@@ -23,6 +25,8 @@ Layout, chosen once and reused by every step:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +37,20 @@ from sketchrank.functions.numeric import q5
 from sketchrank.operators.graph import DAMPING, HEAVY_FACTOR, out_degrees
 from sketchrank.sources.sinks import write_ranks
 
+#: Links for each bucket; small graphs have a bucket for each core.
+BUCKET_LINKS = 1_000_000
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Shuffle into so many partitions meanwhile, so that results fit tables with as many buckets."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
 
 class BucketedTables:
     """Tables bucketed by one column, stored under a fresh folder of the checkpoint
@@ -106,13 +124,18 @@ class RunResult:
 def prepare_links(edges: DataFrame, partitions: int | None = None) -> LinkLayout:
     """Build and store the link layout from ``src, dst`` edges."""
     spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store = BucketedTables(spark, n)
-    degrees = store.save(out_degrees(edges), "src", "degrees")
-    totals = degrees.agg(
-        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("e"), F.count(F.lit(1)).alias("p")
-    ).first()
-    n_edges, n_pages = int(totals["e"]), int(totals["p"])
+    store = BucketedTables(spark, partitions or 1)
+    edges = store.save_plain(edges.select("src", "dst"), "edges")  # lines are taken apart once
+    n_edges = edges.count()
+    n = store.buckets = partitions or max(spark.sparkContext.defaultParallelism, n_edges // BUCKET_LINKS)
+    with shuffling_into(spark, n):
+        return _lay_out(edges, n_edges, store)
+
+
+def _lay_out(edges: DataFrame, n_edges: int, store: BucketedTables) -> LinkLayout:
+    n = store.buckets
+    degrees = store.save(out_degrees(edges), "src", "degrees", repartition=False)
+    n_pages = degrees.count()
     threshold = max(1, n_edges // (HEAVY_FACTOR * n))
     heavy_degrees = degrees.where(F.col("out_degree") > threshold)
     if heavy_degrees.limit(1).count() > 0:
@@ -140,7 +163,7 @@ def along_links(layout: LinkLayout, scores: DataFrame) -> DataFrame:
     ``scores`` has ``page`` and ``score``, bucketed by page.
     """
     r, columns = scores.select(F.col("page").alias("src"), "score"), [F.col("dst").alias("page"), "score", "out_degree"]
-    sent = layout.light.join(r, "src").select(*columns)
+    sent = layout.light.join(r.hint("shuffle_hash"), "src").select(*columns)  # spares sorting the links in every step
     if layout.heavy is None:
         return sent
     # Scores of the heavy sources only: at most HEAVY_FACTOR * partitions rows.
@@ -153,7 +176,7 @@ def step(layout: LinkLayout, ranks: DataFrame, damping: float = DAMPING) -> Data
     contrib = along_links(layout, ranks.withColumnRenamed("rank", "score")).select(
         "page", (F.col("score") / F.col("out_degree")).alias("c"))
     totals = contrib.groupBy("page").agg(F.sum("c").alias("total"))
-    new = ranks.join(totals, "page", "left").select(
+    new = ranks.join(totals.hint("shuffle_hash"), "page", "left").select(
         "page",
         q5(F.lit(1.0 - damping) + F.lit(damping) * F.coalesce(F.col("total"), F.lit(0.0))).alias("rank"),
         F.col("rank").alias("old_rank"),
@@ -192,6 +215,12 @@ def iterate(
     elsewhere. An exception in a step propagates: a failed step is never reported as
     converged.
     """
+    with shuffling_into(layout.store.spark, layout.partitions):
+        return _iterate(layout, start, first_step, damping, tol, max_step, test_convergence, ranks_output, on_step)
+
+
+def _iterate(layout: LinkLayout, start: DataFrame, first_step: int, damping: float, tol: float, max_step: int,
+             test_convergence: bool, ranks_output: str | None, on_step) -> RunResult:
     store = layout.store
     ranks = store.save(start.select("page", "rank"), "page", "ranks")
     history: list[StepStats] = []

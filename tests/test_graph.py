@@ -260,3 +260,18 @@ def test_resume_takes_the_newest_step_even_if_it_ranks_no_current_page(spark):
     saved = spark.createDataFrame([("a", 2.0, 3), ("gone", 5.0, 4)], "page string, rank double, step int")
     start, step = pr.resume_start(pr.prepare_links(edges), saved)
     assert step == 4 and {r.page: r["rank"] for r in start.collect()} == {"a": 1.0, "b": 1.0, "c": 1.0}
+
+
+def test_buckets_follow_the_links_not_the_session(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "a")], "src string, dst string")
+    expected = {row.page: row.rank for row in pr.pagerank(edges, tol=0.01).ranks.collect()}
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        layout = pr.prepare_links(edges)
+        assert layout.partitions <= spark.sparkContext.defaultParallelism
+        run = pr.iterate(layout, layout.pages.withColumn("rank", F.lit(1.0)), tol=0.01)
+        assert {row.page: row.rank for row in run.ranks.collect()} == expected
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

@@ -139,7 +139,8 @@ def train_field(runs: list[np.ndarray], good: np.ndarray, steps: int = 100) -> C
     """Fit the field by likelihood to the lines (``training_lines``) of texts that all carry the text's own label.
 
     Gradient ascent on the log-likelihood; the expected features come from the forward and
-    backward sums over the lines of each text.
+    backward sums over the lines of each text. A step that makes the likelihood worse is taken
+    back and halved, so the weights settle instead of swinging around the best ones.
     """
     if len(set(good.tolist())) < 2:
         return PLAIN_FIELD
@@ -153,6 +154,7 @@ def train_field(runs: list[np.ndarray], good: np.ndarray, steps: int = 100) -> C
     n_lines = mask.sum()
     emission, transition = np.zeros(len(FEATURES)), np.zeros((2, 2))
     gold_pairs = np.array([[((1 - good) * both).sum(), 0], [0, (good * both).sum()]])
+    rate, best, held, uphill = 1.0, -np.inf, (emission, transition), None
     for _ in range(steps):
         score = np.stack([np.zeros_like(mask), x @ emission], 2) * mask[:, :, None]
         ahead, behind = score.copy(), np.zeros_like(score)
@@ -163,15 +165,23 @@ def train_field(runs: list[np.ndarray], good: np.ndarray, steps: int = 100) -> C
             back = np.logaddexp.reduce(transition + (score + behind)[:, u + 1, None, :], axis=2)
             behind[:, u] = np.where(mask[:, u + 1, None] > 0, back, 0)
         total = np.logaddexp.reduce(ahead[:, -1], axis=1)
+        reached = (((gold * score[:, :, 1]).sum() + (gold_pairs * transition).sum() - total.sum()) / n_lines
+                   - 0.5e-4 * (emission ** 2).sum() - 0.5e-2 * (transition ** 2).sum())
+        if reached < best:
+            rate /= 2
+            emission, transition = (x + rate * way for x, way in zip(held, uphill))
+            continue
         content = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total[:, None]) * mask
         pairs = np.zeros((2, 2))
         for t in range(1, n_steps):
             both_labels = np.exp(ahead[:, t - 1, :, None] + transition + (score + behind)[:, t, None, :]
                                  - total[:, None, None])
             pairs += (both_labels * mask[:, t, None, None]).sum(0)
-        emission += 4 * (((gold - content)[:, :, None] * x).sum((0, 1)) / n_lines - 1e-4 * emission)
-        transition += (gold_pairs - pairs) / n_lines - 1e-2 * transition
-    return ContentField(emission, transition)
+        best, held = reached, (emission, transition)
+        uphill = (4 * (((gold - content)[:, :, None] * x).sum((0, 1)) / n_lines - 1e-4 * emission),
+                  (gold_pairs - pairs) / n_lines - 1e-2 * transition)
+        emission, transition = (x + rate * way for x, way in zip(held, uphill))
+    return ContentField(*held)
 
 
 def learn_field(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ContentField:

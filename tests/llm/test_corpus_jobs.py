@@ -225,6 +225,17 @@ def test_quality_counts_match_brute_force(spark, docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_line_model_settles_however_long_it_trains():
+    prose, menu = b"The river was quiet in the morning.\n" * 10, b"HOME | SHOP | LOGIN | $$$\n" * 10
+    runs, good = quality.training_lines([prose, menu] * 15 + [prose]), np.array([1.0, 0.0] * 15 + [0.0])  # one text is mislabelled
+    fields = [quality.train_field(runs, good, steps) for steps in (100, 101, 400, 401)]
+    for one, next_one in ((fields[0], fields[1]), (fields[2], fields[3])):  # a further step hardly matters
+        assert np.allclose(one.emission, next_one.emission, atol=0.05)
+    for field in fields:
+        share = quality.judge_texts([prose, menu], field)["content_share"]
+        assert share[0] > 0.9 and share[1] < 0.1
+
+
 def test_line_model_learns_from_the_ends_of_long_texts(spark):
     # Made-up pages: the bad ones end in menus, far behind a beginning like that of the good ones.
     prose = "The river was quiet in the morning and the train came late.\n"

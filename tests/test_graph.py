@@ -264,13 +264,13 @@ def test_resume_takes_the_newest_step_even_if_it_ranks_no_current_page(spark):
 
 def test_buckets_follow_the_links_not_the_session(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "a")], "src string, dst string")
-    expected = {row.page: row.rank for row in pr.pagerank(edges, tol=0.01).ranks.collect()}
+    expected = {row.page: row.rank for row in pr.pagerank(edges).ranks.collect()}
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "50")
     try:
         layout = pr.prepare_links(edges)
         assert layout.partitions <= spark.sparkContext.defaultParallelism
-        run = pr.iterate(layout, layout.pages.withColumn("rank", F.lit(1.0)), tol=0.01)
+        run = pr.iterate(layout, layout.pages.withColumn("rank", F.lit(1.0)))
         assert {row.page: row.rank for row in run.ranks.collect()} == expected
         assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
     finally:

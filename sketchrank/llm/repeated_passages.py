@@ -7,8 +7,8 @@ hash form a segment, and segments whose hash only one document has are dropped.
 
 Segments that share a hash meet in one bucket. There they are split into shards whose
 Burrows-Wheeler transforms are merged by refining their interleaving: each pass puts the
-merged order right for one more leading symbol by a stable distribution of the symbols before,
-and keeps track of which neighbours still agree. After ``LENGTH`` passes the neighbours that
+merged order right for two more leading symbols by a stable distribution of the symbols before,
+and keeps track of which neighbours still agree. Once ``LENGTH`` symbols are right, the neighbours that
 agree are the repeated strings, without having sorted the suffixes of all shards together.
 
 For each segment the smallest document id that has each of its windows is stored in sorted
@@ -38,6 +38,10 @@ GRAM = 20
 MOST_WINDOWS = 64
 #: Transforms are merged for about so many bytes of segments at once, which stay in a processor's cache.
 MERGED_BYTES = 200_000
+#: Grams of about so many bytes of text are hashed at once, for the same reason.
+CUT_BYTES = 1 << 16
+#: Bytes of text for each bucket: a bucket is merged in memory, so their number grows with the corpus.
+BUCKET_BYTES = 32 << 20
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
@@ -74,88 +78,91 @@ class Segments:
         return self.data[np.arange(len(shift)) + shift], size
 
 
-def cut_segments(texts: list[bytes]) -> Segments:
-    """All windows of the texts, as segments; texts shorter than a window have none."""
-    size = np.array([len(text) for text in texts], np.int64)
-    n, none = int(size.sum()), np.zeros(0, np.int64)
-    padded = np.frombuffer(b"".join([*texts, bytes(64)]), np.uint8)
-    if n < LENGTH:
-        return Segments(padded[:n], none, none, none.astype(np.uint64), none)
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)[:n + GRAM].copy().view(np.uint64).ravel()
+def least_grams(data: np.ndarray) -> np.ndarray:
+    """For every window that starts in ``data`` (but its last 64 bytes): the smallest hash among its grams."""
+    n = len(data) - 64
+    words = np.empty(n + 16, np.uint64)  # the eight bytes from each byte on, as one number
+    for k in range(8):
+        own = words[k::8]
+        own[:] = data[k:k + 8 * len(own)].view(np.uint64)
     least = mix(words[:n] + np.uint64(3) * mix(words[8:n + 8] + np.uint64(3) * (words[12:n + 12] >> np.uint64(32))))
     reach, span = LENGTH - GRAM + 1, 1
-    while span < reach:  # the smallest gram from each byte on, over twice as many grams each time
+    while span < reach:  # over twice as many grams each time
         step = min(span, reach - span)
         least[:-step] = np.minimum(least[:-step], least[step:])
         span += step
-    text = np.repeat(np.arange(len(texts)), size)
-    valid = np.arange(n) + LENGTH <= np.repeat(np.cumsum(size), size)
-    place = np.flatnonzero(valid)
-    key, text = mix(least[place]), text[place]
-    new = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])
-    first = np.flatnonzero(new)
-    run = np.diff(np.append(first, len(place)))
-    if run.max() > MOST_WINDOWS:  # repetitive text
-        inside = np.arange(len(place)) - np.repeat(first, run)
-        first = np.flatnonzero(inside % MOST_WINDOWS == 0)
-        run = np.diff(np.append(first, len(place)))
-    return Segments(padded[:n], place[first], run, key[first], text[first])
+    return least
 
 
-def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Start of every suffix in order, for terminated strings (0 ends one) of at most 128 symbols."""
+def cut_segments(texts: list[bytes]) -> Segments:
+    """All windows of the texts, as segments; texts shorter than a window have none."""
+    size = np.array([len(text) for text in texts], np.int64)
+    n, none, end = int(size.sum()), np.zeros(0, np.int64), np.cumsum(size)
+    padded = np.frombuffer(b"".join([*texts, bytes(64 + CUT_BYTES)]), np.uint8)
+    if n < LENGTH:
+        return Segments(padded[:n], none, none, none.astype(np.uint64), none)
+    least = np.empty(n, np.uint64)
+    for start in range(0, n, CUT_BYTES):  # the last windows of a piece need the bytes after it
+        stop = min(n, start + CUT_BYTES)
+        least[start:stop] = least_grams(padded[start:stop + 128])[:stop - start]
+    new = np.ones(n, bool)
+    new[1:] = least[1:] != least[:-1]
+    new[(end - size)[size > 0]] = True
+    short = end[:, None] - np.arange(1, LENGTH)  # no window starts in the last bytes of a text
+    new[short[short >= (end - size)[:, None]]] = False
+    first = np.flatnonzero(new)
+    text = np.searchsorted(end, first, side="right")
+    run = np.minimum(np.append(first[1:], n), end[text] - LENGTH + 1) - first
+    key = mix(least[first])
+    if len(run) and run.max() > MOST_WINDOWS:  # repetitive text
+        pieces = -(-run // MOST_WINDOWS)
+        before = MOST_WINDOWS * (np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        first, run, key, text = (np.repeat(x, pieces) for x in (first, run, key, text))
+        first, run = first + before, np.minimum(run - before, MOST_WINDOWS)
+    return Segments(padded[:n], first, run, key, text)
+
+
+def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """Start of every suffix, in the order of its first ``depth`` symbols at least; the last is followed by the first."""
     n = len(symbols)
-    padded = np.concatenate([symbols, np.zeros(8, np.uint8)])
-    # Eight symbols as one number; nothing after a terminator counts.
-    packed, open_ = np.zeros(n, np.uint64), np.ones(n, bool)
-    for k in range(8):
-        symbol = padded[k:n + k]
-        packed = packed << np.uint64(8) | np.where(open_, symbol, 0).astype(np.uint64)
-        open_ &= symbol > 0
-    span = 8
-    order = np.argsort(packed, kind="stable")
-    while True:
+    around = np.resize(symbols, n + 8)
+    packed = np.zeros(n, np.uint64)
+    for k in range(8):  # eight symbols as one number
+        packed = packed << np.uint64(8) | around[k:n + k]
+    span, order = 8, np.argsort(packed)
+    while span < depth:
         ordered = packed[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
-        if span >= 128:
-            return order
-        later = np.zeros(n, np.int64)
-        later[:-span] = rank[span:] + 1 if n > span else 0
-        later[~open_] = 0
-        still = np.zeros(n, bool)
-        still[:-span] = open_[span:] if n > span else False
-        packed, open_, span = (rank << 32 | later).astype(np.uint64), open_ & still, 2 * span
-        order = np.argsort(packed, kind="stable")
+        rank = np.empty(n, np.uint64)
+        rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
+        packed, span = rank << np.uint64(32) | np.roll(rank, -span), 2 * span
+        order = np.argsort(packed)
+    return order
 
 
 def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the suffix orders of shards of terminated strings by refining their interleaving.
+    """Merge the suffix orders of shards of terminated strings (0 ends one) by refining their interleaving.
 
     Returns the place (in the shards put one after another) of each suffix in merged order, and
     a number that is equal for neighbours with the same first ``depth`` symbols.
     """
-    orders = [sort_suffixes(shard) for shard in shards]
-    # The transform of a shard: the symbol before each suffix, 0 at the start of a string.
-    transforms = [np.concatenate([[np.uint8(0)], shard[:-1]])[order] for shard, order in zip(shards, orders)]
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(shard) for shard in shards])
-    ends = np.repeat(np.arange(len(shards), dtype=np.uint8), [int((shard == 0).sum()) for shard in shards])
-    block = np.zeros(len(source), np.int32)
-    before = np.empty(len(source), np.uint8)
-    for _ in range(depth):
-        for k, transform in enumerate(transforms):
-            before[source == k] = transform
-        moved = np.argsort(before, kind="stable")[len(ends):]
-        symbol, old = before[moved], block[moved]
-        source = np.concatenate([ends, source[moved]])
+    orders = [sort_suffixes(shard, depth) for shard in shards]
+    size = [len(shard) for shard in shards]
+    source = np.repeat(np.arange(len(shards), dtype=np.uint8), size)
+    block, before = np.zeros(len(source), np.int32), np.empty(len(source), np.uint16)
+    # The transform of a shard: the symbols before each suffix, two at a time, so that half as many passes do.
+    ones = [np.roll(shard, 1).astype(np.uint16) for shard in shards]
+    twos = [np.roll(one, 1) << 8 | one for one in ones]
+    one, two = (np.concatenate([x[order] for x, order in zip(step, orders)]) for step in (ones, twos))
+    for transforms in [one] * (depth % 2) + [two] * (depth // 2):
+        before[np.argsort(source, kind="stable")] = transforms
+        moved = np.argsort(before, kind="stable")
+        symbols, old, source = before.take(moved), block.take(moved), source.take(moved)
         fresh = np.ones(len(moved), bool)
-        fresh[1:] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
-        block[:len(ends)] = 0
-        block[len(ends):] = np.cumsum(fresh)
-    place, offset = np.empty(len(source), np.int64), 0
-    for k, order in enumerate(orders):
-        place[source == k] = order + offset
-        offset += len(order)
+        fresh[1:] = (symbols[1:] != symbols[:-1]) | (old[1:] != old[:-1])
+        np.cumsum(fresh, out=block)
+    place = np.empty(len(source), np.int64)
+    place[np.argsort(source, kind="stable")] = np.concatenate([
+        order + start for order, start in zip(orders, np.cumsum([0, *size[:-1]]))])
     return place, block
 
 
@@ -231,7 +238,8 @@ FILES = {"hashes": "<u8", "first_run": "<i8", "runs": "<i8", "run_windows": "<i8
 def find_repeats(texts: DataFrame, folder: str) -> list[dict[str, str]]:
     """Store which windows of the corpus an earlier document has; returns the files of each bucket."""
     spark = texts.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

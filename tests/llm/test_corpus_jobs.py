@@ -103,11 +103,28 @@ def test_repeated_passages_match_brute_force(docs, texts):
     assert repeated_passages.removal_digests(empty(docs)).count() == 0
 
 
+def test_texts_shorter_than_a_passage_stay_whole(spark):
+    docs = spark.createDataFrame([(i, "all of these are short") for i in range(5)], "doc_id long, text string").coalesce(1)
+    assert {(r.n_bytes, r.n_removed) for r in repeated_passages.removal_digests(docs).collect()} == {(22, 0)}
+
+
+def test_segments_do_not_depend_on_the_texts_around(monkeypatch):
+    rng = random.Random(2)
+    texts = [bytes(rng.choice(b"abc") for _ in range(size)) for size in (0, 49, 50, 700, 3, 400)] + [b"ab" * 300]
+    cut = lambda some: [(s.key.tolist(), s.windows.tolist()) for s in map(repeated_passages.cut_segments, some)]
+    alone = cut([text] for text in texts)
+    monkeypatch.setattr(repeated_passages, "CUT_BYTES", 64)
+    (keys, windows), = cut([texts])
+    assert keys == [key for own, _ in alone for key in own] and windows == [run for _, own in alone for run in own]
+    assert sum(windows) == sum(max(0, len(text) - 49) for text in texts) and max(windows) <= repeated_passages.MOST_WINDOWS
+
+
 def test_merged_transforms_give_suffix_order():
     rng = random.Random(1)
     parts = [[bytes(rng.choice(b"ab") for _ in range(rng.randrange(1, 30))) for _ in range(9)] for _ in range(3)]
     shards = [np.frombuffer(b"\0".join([*part, b""]), np.uint8) for part in parts]
     place, block = repeated_passages.merge_transforms(shards, 12)
+    assert len(set(repeated_passages.merge_transforms(shards, 13)[1].tolist())) > len(set(block.tolist()))
     whole = b"".join(shard.tobytes() for shard in shards)
     heads = [whole[k:k + 12].split(b"\0")[0] for k in place]
     assert heads == sorted(heads) and sorted(place) == list(range(len(whole)))

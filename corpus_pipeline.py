@@ -20,8 +20,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
     Null and empty texts go.
     """
-    labels = spark.read.parquet(f"{tables}/labels.parquet")
-    return quality.judge_documents(docs, labels, carry=True, only_kept=True).select(*rows_of(docs))
+    return quality.without_low_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

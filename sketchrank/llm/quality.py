@@ -7,14 +7,16 @@ content. Plain counts (repeated windows and lines, symbols, length) reject the w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sketchrank.llm.texts import hash_windows, hash_words, map_texts, texts_of
+from sketchrank.llm.texts import hash_windows, hash_words, map_texts, slices, texts_of
 
 #: Fewest words, and the largest share of words in repeated windows (of so many words), to keep a text.
 LEAST_WORDS, REPEATED_PERCENT, WINDOW_WORDS = 20, 30, 8
@@ -243,16 +245,32 @@ def judge_texts(texts: list[bytes], field: ContentField) -> dict[str, np.ndarray
     }
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    carry: bool = False, only_kept: bool = False) -> DataFrame:
-    """One row of counts and a decision (``kept``) per document, or per document kept with ``only_kept``.
+def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of counts and a decision (``kept``) per document.
 
     A null or empty text has no words and is not kept. Repeated rows are judged alike, each
     with its row. ``labels`` (doc_id, quality) train the line model; where they are missing
-    or all alike, a fixed plain model is used. ``carry`` adds the input rows (see ``rows_of``).
+    or all alike, a fixed plain model is used.
     """
-    texts = texts_of(docs, id_col, text_col, carry)
-    field = learn_field(texts.select("doc_id", "text"), labels)
+    texts = texts_of(docs, id_col, text_col)
+    field = learn_field(texts, labels)
     return map_texts(texts, lambda: lambda batch: judge_texts(batch, field),
                      "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, "
-                     "base_failed BOOLEAN, kept BOOLEAN, content_share DOUBLE", "kept" if only_kept else None)
+                     "base_failed BOOLEAN, kept BOOLEAN, content_share DOUBLE")
+
+
+def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any others) that ``judge_documents`` keeps.
+
+    Python workers get the texts alone and send back only the decisions, however wide the rows are.
+    """
+    field = learn_field(texts_of(docs), labels)
+
+    @F.arrow_udf("boolean")
+    def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = slices([pa.RecordBatch.from_arrays([batch], names=["text"])])
+            found = [judge_texts(part.column("text").to_pylist(), field)["kept"] for part in parts]
+            yield pa.array(np.concatenate([np.zeros(0, bool), *found]))
+
+    return docs.where(kept(F.coalesce(docs["text"].cast("string").cast("binary"), F.lit(b""))))

@@ -50,3 +50,10 @@ def test_stages_on_odd_and_no_documents(spark, tables, name, stage):
     got = {r.doc_id: r.text for r in stage(spark, docs, tables).collect()}
     assert got == ({} if name == "quality rules" else {12: None, 13: "", 14: "too short"})
     assert stage(spark, docs.limit(0), tables).count() == 0
+
+
+def test_quality_rules_send_only_texts_to_python(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, tables)
+    assert kept.schema == docs.schema
+    assert "MapInArrow" not in kept._jdf.queryExecution().executedPlan().toString()

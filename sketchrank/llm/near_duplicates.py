@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sketchrank.config import scratch_path
 from sketchrank.llm.components import connected_components
-from sketchrank.llm.packed import look_up, rows_with_ids
+from sketchrank.llm.packed import id_filter, rows_with_ids
 from sketchrank.llm.texts import hash_windows, hash_words, map_texts, mix, texts_of
 
 SHINGLE_WORDS = 5
@@ -85,9 +86,8 @@ def describe_texts(texts: list[bytes]) -> dict[str, list]:
 
 def stored_sets(ids: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """``doc_id`` and ``shingles`` (sorted hashes) of the documents named in ``ids``."""
-    sets = map_texts(rows_with_ids(texts, ids, f"{folder}-ids"),
-                     lambda: lambda batch: {"shingles": [np.sort(x.view(np.int64)) for x in shingle_sets(batch)]},
-                     "shingles ARRAY<BIGINT>")
+    sets = map_texts(texts, lambda: lambda batch: {"shingles": [np.sort(x.view(np.int64)) for x in shingle_sets(batch)]},
+                     "shingles ARRAY<BIGINT>", id_filter(ids, f"{folder}-ids"))
     sets.dropDuplicates(["doc_id"]).write.parquet(folder)
     return texts.sparkSession.read.parquet(folder)
 
@@ -122,23 +122,24 @@ def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
 def linked_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """Similar pairs (``a``, ``b``) of band members that are still in different components.
 
-    ``members`` has key, doc_id and component. Those outside a band's largest component are
-    compared with all others, block by block: by sketch, then by their full sets, so that
-    only true links leave a task, however many members look nearly similar enough. A member is
+    ``members`` has key, doc_id and component, ``sketches`` doc_id, bands and sketch. Members outside
+    a band's largest component are compared with all others, block by block: by sketch, then by their
+    full sets, so that only true links leave a task, however many members look nearly similar enough.
+    Two members of several bands meet in all of them, but are compared in the first only. A member is
     copied once for every block of those outside, and each of these once for every block of members.
     """
-    bands = members.groupBy("key").agg(F.count("*").alias("n"), F.mode("component").alias("largest"),
-                                       F.min("component").alias("low"), F.max("component").alias("high"))
-    members = members.join(bands.where("low <> high"), "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    members.write.parquet(f"{folder}-members")
+    bands = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members.join(bands.where("low <> high").select("key"), "key").write.parquet(f"{folder}-members")
     members = texts.sparkSession.read.parquet(f"{folder}-members")
+    bands = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.mode("component").alias("largest"))
+    members = members.join(bands, "key")
     outside = members.where("component <> largest").groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asking_blocks"))
     members = members.join(outside, "key")
     sets = stored_sets(members.select("doc_id").distinct(), texts, folder)
     mixed = members.join(sketches.join(sets, "doc_id"), "doc_id")
     own = lambda blocks: F.pmod(F.hash("doc_id"), blocks)
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    columns = ["key", "block", "asking_block", "asks", "doc_id", "component", "sketch", "shingles"]
+    columns = ["key", "block", "asking_block", "asks", "doc_id", "component", "bands", "sketch", "shingles"]
     asked = mixed.withColumn("block", own("blocks")).withColumn("asking_block", every("asking_blocks")).withColumn("asks", F.lit(False))
     asking = (mixed.where("component <> largest").withColumn("asking_block", own("asking_blocks")).withColumn("block", every("blocks"))
               .withColumn("asks", F.lit(True)))
@@ -165,16 +166,27 @@ def linked_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame,
 def _links(block: pa.Table) -> pa.RecordBatch:
     """Links between the asking and the other rows of one block."""
     asks, doc, component = (block[c].to_numpy() for c in ("asks", "doc_id", "component"))
+    key, bands = block["key"][0].as_py(), pc.list_flatten(block["bands"]).to_numpy().reshape(-1, BANDS)
     sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
-    sets = [block["shingles"][i].values.to_numpy() for i in range(len(doc))]
-    size, others, found = np.array([len(x) for x in sets]), np.flatnonzero(~asks), [np.zeros((2, 0), np.int64)]
+    size, others = pc.list_value_length(block["shingles"]).to_numpy(), np.flatnonzero(~asks)
+    candidates = {}
     for i in np.flatnonzero(asks).tolist():
         alike = others[component[others] != component[i]]
         alike = alike[(100 * np.minimum(size[alike], size[i]) >= SIMILAR_PERCENT * np.maximum(size[alike], size[i]))]
+        alike = alike[bands[i, (bands[alike] == bands[i]).argmax(1)] == key]
         alike = alike[(sketch[alike] == sketch[i]).sum(1) >= LEAST_EQUAL]
         if len(alike):
-            inside = look_up(sets[i], np.concatenate([sets[k] for k in alike]))[1]
-            both = np.add.reduceat(inside.astype(np.int64), np.cumsum(size[alike]) - size[alike])
+            candidates[i] = alike
+    found = [np.zeros((2, 0), np.int64)]
+    if candidates:
+        # Numbered shingles make it a matter of marking those of one set and counting marks in the others.
+        needed = np.unique(np.concatenate([np.array(list(candidates)), *candidates.values()]))
+        values, numbers = np.unique(pc.list_flatten(block["shingles"].take(pa.array(needed))).to_numpy(), return_inverse=True)
+        sets, marked = dict(zip(needed.tolist(), np.split(numbers, np.cumsum(size[needed])[:-1]))), np.zeros(len(values), bool)
+        for i, alike in candidates.items():
+            marked[sets[i]] = True
+            both = np.array([np.count_nonzero(marked[sets[k]]) for k in alike.tolist()])
+            marked[sets[i]] = False
             alike = alike[100 * both >= SIMILAR_PERCENT * (size[alike] + size[i] - both)]
             found.append(np.stack([np.minimum(doc[alike], doc[i]), np.maximum(doc[alike], doc[i])]))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1)
@@ -217,7 +229,7 @@ def find_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = connected_components(links)
 
     members = _with_component(chosen, components).select("doc_id", "component", F.explode("bands").alias("key"))
-    rest = stored(linked_in_blocks(members, chosen.select("doc_id", "sketch"), texts, f"{folder}/rest-sets"), "rest")
+    rest = stored(linked_in_blocks(members, chosen, texts, f"{folder}/rest-sets"), "rest")
     if not rest.isEmpty():
         components = connected_components(links.union(rest))
 

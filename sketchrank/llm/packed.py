@@ -7,7 +7,7 @@ are stored in shared files, which workers map into memory and search.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -67,13 +67,13 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place, keys[place] == wanted
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame, folder: str) -> DataFrame:
-    """The ``rows`` whose ``doc_id`` is among ``ids`` (one column of that name, no nulls).
+def id_filter(ids: DataFrame, folder: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function for tasks that keeps the rows of a batch whose ``doc_id`` is among ``ids`` (one column of that name, no nulls).
 
     The ids are stored as sorted files in ``folder`` and looked up there, so that wide rows,
     such as whole texts, are never shuffled, however many ids there are.
     """
-    spark = rows.sparkSession
+    spark = ids.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def store(table: pa.Table) -> pa.Table:
@@ -82,15 +82,22 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, folder: str) -> DataFrame:
     (ids.select("doc_id", F.pmod("doc_id", F.lit(n)).cast("bigint").alias("bucket")).groupBy("bucket")
      .applyInArrow(store, "bucket BIGINT, ids STRING").write.parquet(f"{folder}/ids"))
     paths = {row["bucket"]: row["ids"] for row in spark.read.parquet(f"{folder}/ids").collect()}  # a row per bucket
+    known: dict[int, np.ndarray] = {}  # filled in each task, by the buckets it meets
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        valid = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+        doc, chosen = batch.column("doc_id").fill_null(0).to_numpy(), np.zeros(batch.num_rows, bool)
+        for bucket in np.unique(doc % n).tolist():
+            if bucket not in known:
+                known[bucket] = map_array(paths.get(bucket), "<i8")
+            own = np.flatnonzero(doc % n == bucket)
+            chosen[own] = look_up(known[bucket], doc[own])[1]
+        return batch.filter(pa.array(chosen & valid))
+
+    return choose
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {bucket: map_array(path, "<i8") for bucket, path in paths.items()}
-        for batch in batches:
-            valid = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-            doc, chosen = batch.column("doc_id").fill_null(0).to_numpy(), np.zeros(batch.num_rows, bool)
-            for bucket in np.unique(doc % n).tolist():
-                own = np.flatnonzero(doc % n == bucket)
-                chosen[own] = look_up(known.get(bucket, doc[:0]), doc[own])[1]
-            yield batch.filter(pa.array(chosen & valid))
-
-    return rows.mapInArrow(choose, rows.schema)
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, folder: str) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is among ``ids``, found by an ``id_filter`` kept in ``folder``."""
+    choose = id_filter(ids, folder)
+    return rows.mapInArrow(lambda batches: map(choose, batches), rows.schema)

@@ -62,11 +62,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], dict]],
-              columns: str) -> DataFrame:
+              columns: str, choose: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None) -> DataFrame:
     """``doc_id`` (with ``text`` and ``row``, if carried) and computed ``columns`` (a DDL string) for each document.
 
     ``start`` runs once in every task and returns the function that turns a list of texts
-    into one list of values per column.
+    into one list of values per column. ``choose`` keeps only some documents of a batch, in
+    the same Python worker, so the others are neither sent back nor worked on.
     """
     kept = ["doc_id", *(["text", "row"] if "row" in docs.columns else [])]
     new = StructType.fromDDL(columns)
@@ -75,7 +76,7 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[bytes]], dict]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for part in slices(batches):
+        for part in slices(map(choose, batches) if choose else batches):
             values = compute(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*map(part.column, kept), *(pa.array(values[f.name], f.type) for f in types)], names=arrow.names)

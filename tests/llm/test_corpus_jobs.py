@@ -10,6 +10,7 @@ from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
@@ -86,6 +87,17 @@ def test_every_sketch_coordinate_is_filled():
     assert (sketches < np.uint64(2**64 - 1)).all()
 
 
+def test_alike_texts_are_compared_in_their_first_common_band_only():
+    words = [f"word{k}" for k in range(200)]
+    found = near_duplicates.describe_texts([" ".join(words).encode(), " ".join([*words[:-1], "other"]).encode()])
+    sets = near_duplicates.shingle_sets([" ".join(words).encode(), " ".join([*words[:-1], "other"]).encode()])
+    common = [key for key in found["bands"][0].tolist() if key in found["bands"][1].tolist()]
+    links = {key: near_duplicates._links(pa.table({
+        "key": [key] * 2, "asks": [False, True], "doc_id": [1, 2], "component": [1, 2], "bands": found["bands"],
+        "sketch": found["sketch"], "shingles": [np.sort(x.view(np.int64)) for x in sets]})).to_pylist() for key in common}
+    assert len(common) > 1 and links == {key: [{"a": 1, "b": 2}] if key == common[0] else [] for key in common}
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     seen, expected = set(), {}
     for i in sorted(texts):

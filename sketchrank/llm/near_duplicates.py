@@ -131,7 +131,8 @@ def linked_in_blocks(members: DataFrame, sketches: DataFrame, texts: DataFrame,
     bands = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     members.join(bands.where("low <> high").select("key"), "key").write.parquet(f"{folder}-members")
     members = texts.sparkSession.read.parquet(f"{folder}-members")
-    bands = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.mode("component").alias("largest"))
+    bands = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+                                       F.mode("component", True).alias("largest"))  # the same one each time it is worked out
     members = members.join(bands, "key")
     outside = members.where("component <> largest").groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asking_blocks"))
     members = members.join(outside, "key")
